@@ -55,8 +55,21 @@ class Lexicon:
             lexicon_tokens(text), F.lit(0.0),
             lambda acc, tok: acc + F.coalesce(F.try_element_at(valences, tok), F.lit(0.0)))
 
-    def score(self, text: Column) -> Column:
-        return normalize_score(self.raw_sum(text))
+    def with_score(self, df: DataFrame, text: str, when: Column | None = None,
+                   name: str = "score") -> DataFrame:
+        """Add the score of column ``text`` (only where ``when`` holds, else null).
+
+        The raw sum is projected first and normalised in a second projection:
+        the normalisation uses the sum three times, and Spark keeps an
+        expensive expression that is used more than once in its own
+        projection instead of inlining it, so each text is tokenised once.
+        """
+        raw = self.raw_sum(F.col(text))
+        if when is not None:
+            raw = F.when(when, raw)
+        return (df.withColumn("_raw_score", raw)
+                .withColumn(name, normalize_score(F.col("_raw_score")))
+                .drop("_raw_score"))
 
 
 def lexicon_scores_by_join(texts: DataFrame, key: str, text: str,

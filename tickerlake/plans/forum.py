@@ -46,8 +46,7 @@ def scored_mentions(comments: DataFrame, dictionary: TickerDictionary,
     comment, before the rows are exploded per stock.
     """
     matched = mops.with_mentions(comments, dictionary)
-    scored = matched.withColumn(
-        "score", F.when(F.size("_mentions") > 0, lexicon.score(F.col("body"))))
+    scored = lexicon.with_score(matched, "body", when=F.size("_mentions") > 0)
     rows = mops.explode_mentions(scored, keep=keep + ["score"])
     return rows.withColumn("mentions", F.col("mentions").cast("int")).distinct()
 
@@ -89,7 +88,7 @@ def comment_sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lexicon score in [-1, 1] of every comment's whole body."""
     comments = mops.real_comments(read_forum_comments(spark, data_dir))
     lexicon = _lexicon(spark, data_dir)
-    return comments.select("comment_id", lexicon.score(F.col("body")).alias("score")).distinct()
+    return lexicon.with_score(comments, "body").select("comment_id", "score").distinct()
 
 
 def daily_stock_sentiment(spark: SparkSession, data_dir: str, forum: str = "stocks",
