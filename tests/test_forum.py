@@ -206,3 +206,91 @@ def test_lookback_excluded_mentions(spark, case):
     got = {(r.date, r.stock): [r.comments, r.mentions]
            for r in jobs.lookback_excluded_mentions(spark, data_dir).collect()}
     assert got == dict(want)
+
+
+def test_comment_thread_depth(spark, case):
+    data_dir, ref = case
+    parent = {}
+    post = {}
+    for c in ref.comments:
+        parent[c["comment_id"]] = c["parent_id"]
+        post[c["comment_id"]] = c["post_id"]
+    want = {}
+    for cid in parent:
+        seen, cur, depth = set(), cid, 1
+        root = None
+        while True:
+            if cur in seen:
+                depth = None
+                break
+            seen.add(cur)
+            p = parent[cur]
+            if p is None:
+                root = cur
+                break
+            if p not in parent:
+                depth = None
+                break
+            cur, depth = p, depth + 1
+        want[cid] = (post[cid], depth, root if depth is not None else None)
+    got = {r.comment_id: (r.post_id, r.depth, r.root_comment_id)
+           for r in jobs.comment_thread_depth(spark, data_dir).collect()}
+    assert got == want
+
+
+def test_comment_thread_depth_cycles_and_orphans(spark):
+    # Made-up reply tree: a chain, a two-comment loop, a self-loop and an orphan.
+    from tickerlake.operators.forum import comment_thread_depth
+    rows = [(1, 9, None), (2, 9, 1), (3, 9, 2), (4, 9, 3), (5, 9, 4),
+            (10, 9, 11), (11, 9, 10), (12, 9, 12), (20, 9, 999), (21, 9, 20),
+            (3, 9, 2)]
+    df = spark.createDataFrame(rows, "comment_id bigint, post_id bigint, parent_id bigint")
+    got = {r.comment_id: (r.depth, r.root_comment_id)
+           for r in comment_thread_depth(df).collect()}
+    assert got == {1: (1, 1), 2: (2, 1), 3: (3, 1), 4: (4, 1), 5: (5, 1),
+                   10: (None, None), 11: (None, None), 12: (None, None),
+                   20: (None, None), 21: (None, None)}
+
+
+def test_sentiment_lead_correlation(spark, case):
+    data_dir, ref = case
+    from tickerlake.plans import prices
+    daily = {(r.date, r.stock): r.average_sentiment
+             for r in jobs.daily_stock_sentiment(spark, data_dir).collect()}
+    quotes = defaultdict(list)
+    for r in prices.daily_price_changes(spark, data_dir).collect():
+        quotes[r.ticker].append((r.date, r.change_percent))
+    pairs = defaultdict(list)
+    for (d, s), avg in daily.items():
+        later = sorted(q for q in quotes.get(s, []) if q[0] > d)
+        if later:
+            pairs[s].append((avg, later[0][1]))
+    got = {r.stock: (r.pairs, r.correlation)
+           for r in jobs.sentiment_lead_correlation(spark, data_dir).collect()}
+    assert set(got) == set(pairs)
+    for s, ps in pairs.items():
+        n, corr = got[s]
+        assert n == len(ps)
+        xs, ys = [p[0] for p in ps], [p[1] for p in ps]
+        if n < 3 or len(set(xs)) == 1 or len(set(ys)) == 1:
+            assert corr is None
+        else:
+            mx, my = sum(xs) / n, sum(ys) / n
+            sxy = sum((x - mx) * (y - my) for x, y in ps)
+            sxx = sum((x - mx) ** 2 for x in xs)
+            syy = sum((y - my) ** 2 for y in ys)
+            assert _close(corr, sxy / math.sqrt(sxx * syy), 1e-6)
+
+
+def test_sentiment_vs_price_change(spark, case):
+    data_dir, ref = case
+    from tickerlake.plans import prices
+    daily = {(r.date, r.stock): (r.average_sentiment, r.comment_count)
+             for r in jobs.daily_stock_sentiment(spark, data_dir).collect()}
+    quotes = {(r.date, r.ticker): (r.current_price, r.change_percent)
+              for r in prices.daily_price_changes(spark, data_dir).collect()}
+    want = {k: daily[k] + quotes[k] for k in daily.keys() & quotes.keys()}
+    got = {(r.date, r.ticker): (r.average_sentiment, r.comment_count, r.current_price,
+                                r.change_percent)
+           for r in jobs.sentiment_vs_price_change(spark, data_dir).collect()}
+    assert got == want

@@ -69,3 +69,51 @@ def forum_activity_daily(comments: DataFrame, posts: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("comments"),
                  F.count_distinct("author").alias("commenters"),
                  F.count_distinct("post_id").alias("threads")))
+
+
+def comment_thread_depth(comments: DataFrame) -> DataFrame:
+    """Depth and top-level ancestor of every comment in its reply tree.
+
+    A comment without ``parent_id`` has depth 1 and is its own root.  The tree
+    is resolved by pointer jumping: every unresolved comment points at an
+    ancestor ``hops`` levels up, and each round it adopts its ancestor's
+    pointer (doubling the jump) or, when that ancestor is resolved, its root
+    and depth.  A chain of length L resolves in about log2(L) rounds, each a
+    distributed join; no tree is ever gathered in one task.  A chain that
+    reaches a missing comment, or loops (its jump outgrows the number of
+    comments), gets null depth and root.  Each round's state is checkpointed
+    to the session's checkpoint folder to cut the lineage.
+    """
+    from tickerlake.session import checkpoint_root
+    checkpoint_root(comments.sparkSession)
+    nodes = comments.select("comment_id", "post_id", "parent_id").distinct()
+    top = F.col("parent_id").isNull()
+    state = nodes.select(
+        "comment_id", "post_id",
+        F.col("parent_id").alias("ptr"),
+        F.lit(1).cast("long").alias("hops"),
+        F.when(top, F.col("comment_id")).alias("root"),
+        F.when(top, F.lit(1).cast("long")).alias("depth"),
+        top.alias("done")).checkpoint()
+    total = state.count()
+    while state.where(~F.col("done")).limit(1).count() > 0:
+        pending = state.where(~F.col("done")).alias("p")
+        target = state.select(F.col("comment_id").alias("t_id"), F.col("ptr").alias("t_ptr"),
+                              F.col("hops").alias("t_hops"), F.col("root").alias("t_root"),
+                              F.col("depth").alias("t_depth"), F.col("done").alias("t_done"))
+        j = pending.join(target, F.col("ptr") == F.col("t_id"), "left")
+        missing = F.col("t_id").isNull()
+        resolved = ~missing & F.col("t_done")
+        hops = F.col("hops") + F.col("t_hops")
+        looping = ~missing & ~F.col("t_done") & (hops > F.lit(total))
+        advanced = j.select(
+            "comment_id", "post_id",
+            F.when(missing | resolved | looping, F.lit(None).cast("long"))
+            .otherwise(F.col("t_ptr")).alias("ptr"),
+            F.when(missing | resolved | looping, F.col("hops")).otherwise(hops).alias("hops"),
+            F.when(resolved, F.col("t_root")).alias("root"),
+            F.when(resolved, F.col("t_depth") + F.col("hops")).alias("depth"),
+            (missing | resolved | looping).alias("done"))
+        state = state.where(F.col("done")).unionByName(advanced).checkpoint()
+    return state.select("comment_id", "post_id", F.col("depth").cast("int").alias("depth"),
+                        F.col("root").alias("root_comment_id"))

@@ -78,6 +78,24 @@ def recent_post_comments(spark: SparkSession, data_dir: str, forum: str = "stock
             .distinct())
 
 
+# The default look-back instant in SQL: the end of the newest post's UTC day.
+_AS_OF_SQL = "(SELECT (floor(max(created_utc) / 86400) + 1) * 86400 FROM forum_posts)"
+_ASCII_LOWER_SQL = "translate({}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+RECENT_FORUM_POSTS_SQL = f"""
+SELECT DISTINCT post_id, forum, created_utc, title FROM forum_posts
+WHERE {_ASCII_LOWER_SQL.format('forum')} = 'stocks'
+  AND created_utc >= {_AS_OF_SQL} - 30 * 86400
+"""
+
+RECENT_POST_COMMENTS_SQL = f"""
+SELECT DISTINCT comment_id, post_id, parent_id, created_utc, author, body
+FROM forum_comments
+WHERE kind = 'comment'
+  AND post_id IN (SELECT post_id FROM ({RECENT_FORUM_POSTS_SQL}))
+"""
+
+
 def comment_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which dictionary stocks each comment mentions, and how often."""
     return mops.comment_mentions(read_forum_comments(spark, data_dir),
@@ -91,6 +109,22 @@ def comment_sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return lexicon.with_score(comments, "body").select("comment_id", "score").distinct()
 
 
+COMMENT_SENTIMENT_SCORES_SQL = f"""
+WITH c AS (
+  SELECT DISTINCT comment_id, body FROM forum_comments
+  WHERE kind = 'comment' AND body IS NOT NULL),
+t AS (
+  SELECT comment_id,
+         unnest(regexp_extract_all({_ASCII_LOWER_SQL.format('body')}, '[a-z]+')) AS token
+  FROM c),
+s AS (
+  SELECT t.comment_id, sum(l.valence) AS s FROM t JOIN lexicon l ON l.token = t.token
+  GROUP BY t.comment_id),
+r AS (SELECT c.comment_id, coalesce(s.s, 0.0) AS s FROM c LEFT JOIN s USING (comment_id))
+SELECT comment_id, round_even(s / sqrt(s * s + 15) * 10000, 0) / 10000 + 0.0 AS score FROM r
+"""
+
+
 def daily_stock_sentiment(spark: SparkSession, data_dir: str, forum: str = "stocks",
                           as_of: float | None = None, days: float = 30) -> DataFrame:
     """Mention-weighted sentiment and comment count per UTC day and stock.
@@ -217,6 +251,19 @@ def sentiment_score_quantiles(spark: SparkSession, data_dir: str,
                       F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"))
 
 
+FORUM_ACTIVITY_DAILY_SQL = f"""
+WITH c AS (
+  SELECT DISTINCT comment_id, post_id, author,
+         DATE '1970-01-01' + CAST(floor(created_utc / 86400) AS INTEGER) AS date
+  FROM forum_comments WHERE kind = 'comment'),
+p AS (SELECT DISTINCT post_id, {_ASCII_LOWER_SQL.format('forum')} AS forum FROM forum_posts)
+SELECT p.forum, c.date, count(*) AS comments, count(DISTINCT c.author) AS commenters,
+       count(DISTINCT c.post_id) AS threads
+FROM c LEFT JOIN p ON p.post_id = c.post_id
+GROUP BY p.forum, c.date
+"""
+
+
 def forum_activity_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Comments, distinct commenters and active threads per forum and UTC day."""
     return fops.forum_activity_daily(read_forum_comments(spark, data_dir),
@@ -240,3 +287,61 @@ def lookback_excluded_mentions(spark: SparkSession, data_dir: str, forum: str =
     return (rows.groupBy("date", "stock")
             .agg(F.count(F.lit(1)).alias("comments"),
                  F.sum("mentions").cast("long").alias("mentions")))
+
+
+def sentiment_vs_price_change(spark: SparkSession, data_dir: str, forum: str = "stocks",
+                              as_of: float | None = None, days: float = 30) -> DataFrame:
+    """Each stock's daily sentiment beside that day's price change.
+
+    Both sides are small per-day aggregates; the inner join on (date, ticker)
+    keeps days present on both sides.
+    """
+    from tickerlake.plans.prices import daily_price_changes
+    sentiment = daily_stock_sentiment(spark, data_dir, forum, as_of, days)
+    quotes = daily_price_changes(spark, data_dir)
+    return (sentiment.withColumnRenamed("stock", "ticker")
+            .join(quotes, ["date", "ticker"])
+            .select("date", "ticker", "average_sentiment", "comment_count",
+                    "current_price", "change_percent"))
+
+
+def sentiment_lead_correlation(spark: SparkSession, data_dir: str, forum: str = "stocks",
+                               as_of: float | None = None, days: float = 30) -> DataFrame:
+    """Per stock, correlation of daily sentiment with the next trading day's move.
+
+    The next trading day is found as-of style without a range join: sentiment
+    and quote rows of a ticker are unioned, ordered by date (quotes first on
+    equal dates), and each sentiment row takes the first quote that follows
+    it.  A ticker's rows are bounded by the calendar, so the window stays
+    small however large the forum grows.
+    """
+    from tickerlake.plans.prices import daily_price_changes
+    sentiment = daily_stock_sentiment(spark, data_dir, forum, as_of, days)
+    quotes = daily_price_changes(spark, data_dir)
+    left = sentiment.select(F.col("stock").alias("ticker"), "date",
+                            F.lit(1).alias("_side"), "average_sentiment",
+                            F.lit(None).cast("double").alias("change_percent"))
+    right = quotes.select("ticker", "date", F.lit(0).alias("_side"),
+                          F.lit(None).cast("double").alias("average_sentiment"),
+                          "change_percent")
+    w = (Window.partitionBy("ticker").orderBy("date", "_side")
+         .rowsBetween(1, Window.unboundedFollowing))
+    nxt = F.first(F.when(F.col("_side") == 0, F.col("change_percent")), ignorenulls=True).over(w)
+    pairs = (left.unionByName(right).withColumn("_next", nxt)
+             .where((F.col("_side") == 1) & F.col("_next").isNotNull()))
+    stats = pairs.groupBy(F.col("ticker").alias("stock")).agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.corr("average_sentiment", "_next").alias("_r"),
+        (F.min("average_sentiment") == F.max("average_sentiment")).alias("_flat_x"),
+        (F.min("_next") == F.max("_next")).alias("_flat_y"))
+    valid = (F.col("pairs") >= 3) & ~F.col("_flat_x") & ~F.col("_flat_y")
+    return stats.select("stock", "pairs", F.when(valid, F.col("_r")).alias("correlation"))
+
+
+def comment_thread_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Depth and top-level ancestor of every comment (placeholders included).
+
+    Runs an iterative distributed resolution; see
+    ``tickerlake.operators.forum.comment_thread_depth``.
+    """
+    return fops.comment_thread_depth(read_forum_comments(spark, data_dir))

@@ -85,13 +85,14 @@ def price_changes_continuous(spark: SparkSession, data_dir: str) -> DataFrame:
                                    _dictionary(spark, data_dir), reset=None)
 
 
-def _price_change_sql(usable: str, partition: str) -> str:
-    return f"""
-WITH closes AS (
+def _price_change_sql(usable: str, partition: str, closes: str | None = None) -> str:
+    closes = closes or f"""
   SELECT ticker, date, arg_max(close, seq) AS close
   FROM price_bars
   WHERE ticker IN (SELECT ticker FROM tickers) AND {usable}
-  GROUP BY ticker, date),
+  GROUP BY ticker, date"""
+    return f"""
+WITH closes AS ({closes}),
 prev AS (
   SELECT ticker, date, close,
          lag(close) OVER (PARTITION BY {partition} ORDER BY date) AS p
@@ -214,6 +215,21 @@ def daily_price_changes_from_downloads(spark: SparkSession, data_dir: str,
         read_close_downloads(spark, data_dir), _dictionary(spark, data_dir), year, month)
 
 
+UNPIVOT_CLOSES_SQL = """
+WITH u AS (UNPIVOT close_downloads ON COLUMNS('^close_') INTO NAME col VALUE close)
+SELECT u.download_id, u.date, t.ticker, t.ord, u.close
+FROM u JOIN tickers t
+  ON u.col = 'close_' || regexp_replace(lower(t.ticker), '[^a-z0-9]', '_', 'g')
+"""
+
+DAILY_PRICE_CHANGES_FROM_DOWNLOADS_SQL = _price_change_sql(
+    "", "ticker, date_trunc('month', date)",
+    closes=f"""
+  SELECT ticker, date, arg_max(close, download_id) AS close
+  FROM ({UNPIVOT_CLOSES_SQL}) u WHERE NOT isnan(close)
+  GROUP BY ticker, date""")
+
+
 def company_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company name, case ignored, resolved to the ticker it counts for."""
     return company_name_lookup(read_tickers(spark, data_dir))
