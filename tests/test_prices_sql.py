@@ -16,7 +16,6 @@ CASES = [
     (prices.top_daily_movers, prices.TOP_DAILY_MOVERS_SQL),
     (prices.bar_quality_report, prices.BAR_QUALITY_REPORT_SQL),
     (prices.missing_bar_days, prices.MISSING_BAR_DAYS_SQL),
-    (prices.company_names, prices.COMPANY_NAME_LOOKUP_SQL),
 ]
 
 

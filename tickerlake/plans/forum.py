@@ -16,6 +16,7 @@ from tickerlake.functions.time import iso_week_start, utc_date
 from tickerlake.operators import forum as fops
 from tickerlake.operators import mentions as mops
 from tickerlake.operators.dictionary import TickerDictionary
+from tickerlake.operators.dictionary import company_name_lookup as _company_name_lookup
 from tickerlake.operators.sentiment import Lexicon, weighted_sentiment
 from tickerlake.sources import (
     read_forum_comments,
@@ -78,6 +79,16 @@ def recent_post_comments(spark: SparkSession, data_dir: str, forum: str = "stock
             .distinct())
 
 
+def company_name_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each dictionary company name, case ignored, with the ticker it counts for."""
+    return _company_name_lookup(read_tickers(spark, data_dir))
+
+
+COMPANY_NAME_LOOKUP_SQL = """
+SELECT lower(company) AS company_key, arg_min(ticker, ord) AS ticker, min(ord) AS ord
+FROM tickers GROUP BY lower(company)
+"""
+
 # The default look-back instant in SQL: the end of the newest post's UTC day.
 _AS_OF_SQL = "(SELECT (floor(max(created_utc) / 86400) + 1) * 86400 FROM forum_posts)"
 _ASCII_LOWER_SQL = "translate({}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
