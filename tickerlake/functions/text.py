@@ -58,6 +58,10 @@ def whole_word_pattern(entries: list[str], ignore_case: bool = False) -> str:
     if not entries:
         # Matches nothing: a lookahead that can never hold.
         return "(?!)"
-    flags = "(?iu)" if ignore_case else ""
     body = "|".join(escape_literal(e) for e in entries)
-    return f"{flags}(?<!{WORD_CHAR})(?:{body})(?!{WORD_CHAR})"
+    if ignore_case:
+        return f"(?iu)(?<!{WORD_CHAR})(?:{body})(?!{WORD_CHAR})"
+    # Case-sensitive entries can only start with one of a few characters;
+    # checking that first lets the matcher skip most positions cheaply.
+    first = "".join(sorted({escape_literal(e[0]) for e in entries if e}))
+    return f"(?=[{first}])(?<!{WORD_CHAR})(?:{body})(?!{WORD_CHAR})"

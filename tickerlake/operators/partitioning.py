@@ -1,0 +1,20 @@
+"""Partitioning helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin an under-partitioned batch input over all task slots.
+
+    A scan of a few large row groups yields fewer partitions than there are
+    cores, and CPU-heavy per-row work after it (regular expressions over
+    comment bodies) would then run on a few cores.  Inputs that already have
+    enough partitions -- any large table -- are returned unchanged, so this
+    adds no shuffle at scale.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

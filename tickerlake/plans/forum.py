@@ -17,6 +17,7 @@ from tickerlake.operators import forum as fops
 from tickerlake.operators import mentions as mops
 from tickerlake.operators.dictionary import TickerDictionary
 from tickerlake.operators.dictionary import company_name_lookup as _company_name_lookup
+from tickerlake.operators.partitioning import spread
 from tickerlake.operators.sentiment import Lexicon, weighted_sentiment
 from tickerlake.sources import (
     read_forum_comments,
@@ -34,6 +35,11 @@ def _lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
     return Lexicon.load(read_lexicon(spark, data_dir))
 
 
+def _real_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Real comments with a body, spread over all cores for the text work."""
+    return spread(mops.real_comments(read_forum_comments(spark, data_dir)))
+
+
 def _as_of(posts: DataFrame, as_of: float | None) -> float:
     return float(as_of) if as_of is not None else fops.snapshot_as_of(posts)
 
@@ -56,8 +62,7 @@ def _selected_comments(spark: SparkSession, data_dir: str, forum: str | None,
                        as_of: float | None, days: float) -> DataFrame:
     posts = read_forum_posts(spark, data_dir)
     selected = fops.recent_posts(posts, forum, _as_of(posts, as_of), days)
-    comments = mops.real_comments(read_forum_comments(spark, data_dir))
-    return fops.comments_of_posts(comments, selected)
+    return fops.comments_of_posts(_real_comments(spark, data_dir), selected)
 
 
 def recent_forum_posts(spark: SparkSession, data_dir: str, forum: str = "stocks",
@@ -109,13 +114,13 @@ WHERE kind = 'comment'
 
 def comment_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which dictionary stocks each comment mentions, and how often."""
-    return mops.comment_mentions(read_forum_comments(spark, data_dir),
+    return mops.comment_mentions(_real_comments(spark, data_dir),
                                  _dictionary(spark, data_dir))
 
 
 def comment_sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lexicon score in [-1, 1] of every comment's whole body."""
-    comments = mops.real_comments(read_forum_comments(spark, data_dir))
+    comments = _real_comments(spark, data_dir)
     lexicon = _lexicon(spark, data_dir)
     return lexicon.with_score(comments, "body").select("comment_id", "score").distinct()
 
@@ -156,8 +161,7 @@ def daily_stock_sentiment_by_forum(spark: SparkSession, data_dir: str,
     """Daily stock sentiment for every forum at once (forum lower-cased)."""
     posts = read_forum_posts(spark, data_dir)
     selected = fops.post_forums(fops.recent_posts(posts, None, _as_of(posts, as_of), days))
-    comments = mops.real_comments(read_forum_comments(spark, data_dir))
-    joined = comments.join(selected, "post_id")
+    joined = _real_comments(spark, data_dir).join(selected, "post_id")
     rows = scored_mentions(joined.withColumn("date", utc_date("created_utc")),
                            _dictionary(spark, data_dir), _lexicon(spark, data_dir),
                            keep=["comment_id", "forum", "date"])
@@ -188,8 +192,7 @@ def thread_stock_sentiment(spark: SparkSession, data_dir: str, forum: str = "sto
 
 
 def _all_mention_rows(spark: SparkSession, data_dir: str, keep: list[str]) -> DataFrame:
-    comments = mops.real_comments(read_forum_comments(spark, data_dir))
-    dated = comments.withColumn("date", utc_date("created_utc"))
+    dated = _real_comments(spark, data_dir).withColumn("date", utc_date("created_utc"))
     rows = mops.explode_mentions(mops.with_mentions(dated, _dictionary(spark, data_dir)),
                                  keep=keep)
     return rows.withColumn("mentions", F.col("mentions").cast("int")).distinct()
@@ -220,7 +223,7 @@ def distinct_commenters_per_stock_day(spark: SparkSession, data_dir: str,
 def mention_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Comments mentioning both of two stocks, per UTC day (lower ord first)."""
     dictionary = _dictionary(spark, data_dir)
-    comments = mops.real_comments(read_forum_comments(spark, data_dir))
+    comments = _real_comments(spark, data_dir)
     matched = mops.with_mentions(comments.withColumn("date", utc_date("created_utc")),
                                  dictionary)
     pairs = (matched.select("comment_id", "date",
@@ -253,9 +256,8 @@ def sentiment_score_quantiles(spark: SparkSession, data_dir: str,
     ``percentile_approx`` keeps a mergeable sketch per group, built map-side,
     so a dominant stock does not gather its scores in one task.
     """
-    comments = mops.real_comments(read_forum_comments(spark, data_dir))
-    rows = scored_mentions(comments, _dictionary(spark, data_dir), _lexicon(spark, data_dir),
-                           keep=["comment_id"])
+    rows = scored_mentions(_real_comments(spark, data_dir), _dictionary(spark, data_dir),
+                           _lexicon(spark, data_dir), keep=["comment_id"])
     q = F.percentile_approx("score", [0.25, 0.5, 0.75], accuracy)
     out = rows.groupBy("stock").agg(F.count(F.lit(1)).alias("comments"), q.alias("_q"))
     return out.select("stock", "comments", F.col("_q")[0].alias("p25"),
@@ -289,8 +291,7 @@ def lookback_excluded_mentions(spark: SparkSession, data_dir: str, forum: str =
     start = as_of - float(days) * 86400
     old_posts = posts.where((F.col("created_utc") < F.lit(start))
                             & (fops.forum_key() == F.lit(forum.lower())))
-    comments = mops.real_comments(read_forum_comments(spark, data_dir)) \
-        .where(F.col("created_utc") >= F.lit(start))
+    comments = _real_comments(spark, data_dir).where(F.col("created_utc") >= F.lit(start))
     dated = fops.comments_of_posts(comments, old_posts) \
         .withColumn("date", utc_date("created_utc"))
     rows = mops.explode_mentions(mops.with_mentions(dated, _dictionary(spark, data_dir)),
