@@ -343,7 +343,10 @@ def sentiment_lead_correlation(spark: SparkSession, data_dir: str, forum: str =
              .where((F.col("_side") == 1) & F.col("_next").isNotNull()))
     stats = pairs.groupBy(F.col("ticker").alias("stock")).agg(
         F.count(F.lit(1)).alias("pairs"),
-        F.corr("average_sentiment", "_next").alias("_r"),
+        # Pearson r as covariance over the product of standard deviations;
+        # try_divide keeps a zero-variance group from failing the job.
+        F.try_divide(F.covar_samp("average_sentiment", "_next"),
+                     F.stddev_samp("average_sentiment") * F.stddev_samp("_next")).alias("_r"),
         (F.min("average_sentiment") == F.max("average_sentiment")).alias("_flat_x"),
         (F.min("_next") == F.max("_next")).alias("_flat_y"))
     valid = (F.col("pairs") >= 3) & ~F.col("_flat_x") & ~F.col("_flat_y")
