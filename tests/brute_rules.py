@@ -1,0 +1,96 @@
+"""Plain-Python version of the rule-based compound score, word by word."""
+
+from __future__ import annotations
+
+import math
+import string
+
+from tickerlake.operators.sentiment_rules import (
+    B_DECR, B_INCR, BOOSTERS_DOWN, BOOSTERS_UP, C_INCR, N_SCALAR, NEGATE,
+)
+
+BOOST = {**{w: B_INCR for w in BOOSTERS_UP}, **{w: B_DECR for w in BOOSTERS_DOWN}}
+
+
+def _strip(tok: str) -> str:
+    s = tok.strip(string.punctuation)
+    return tok if len(s) <= 2 else s
+
+
+def _negated(word: str) -> bool:
+    return word in NEGATE or "n't" in word
+
+
+def score(text: str, lex: dict[str, float]) -> float:
+    words = [_strip(w) for w in text.split()]
+    lw = [w.lower() for w in words]
+    caps = sum(1 for w in words if w.isupper())
+    capdiff = 0 < len(words) - caps < len(words)
+    sentiments = []
+    for i, w in enumerate(lw):
+        if w in BOOST or (w == "kind" and i + 1 < len(lw) and lw[i + 1] == "of") or w not in lex:
+            sentiments.append(0.0)
+            continue
+        v = lex[w]
+        if w == "no" and i != len(lw) - 1 and lw[i + 1] in lex:
+            v = 0.0
+        if (i > 0 and lw[i - 1] == "no") or (i > 1 and lw[i - 2] == "no") or \
+                (i > 2 and lw[i - 3] == "no" and lw[i - 1] in ("or", "nor")):
+            v = lex[w] * N_SCALAR
+        if words[i].isupper() and capdiff:
+            v = v + C_INCR if v > 0 else v - C_INCR
+        for k in range(3):
+            j = i - (k + 1)
+            if i > k and lw[j] not in lex:
+                s = 0.0
+                if lw[j] in BOOST:
+                    s = BOOST[lw[j]]
+                    if v < 0:
+                        s = -s
+                    if words[j].isupper() and capdiff:
+                        s = s + C_INCR if v > 0 else s - C_INCR
+                if k == 1:
+                    s *= 0.95
+                if k == 2:
+                    s *= 0.9
+                v += s
+                if k == 0:
+                    if _negated(lw[i - 1]):
+                        v *= N_SCALAR
+                elif k == 1:
+                    if lw[i - 2] == "never" and lw[i - 1] in ("so", "this"):
+                        v *= 1.25
+                    elif lw[i - 2] == "without" and lw[i - 1] == "doubt":
+                        pass
+                    elif _negated(lw[i - 2]):
+                        v *= N_SCALAR
+                else:
+                    if (lw[i - 3] == "never" and lw[i - 2] in ("so", "this")) or \
+                            lw[i - 1] in ("so", "this"):
+                        v *= 1.25
+                    elif lw[i - 3] == "without" and (lw[i - 2] == "doubt" or lw[i - 1] == "doubt"):
+                        pass
+                    elif _negated(lw[i - 3]):
+                        v *= N_SCALAR
+        if i > 0 and lw[i - 1] == "least" and lw[i - 1] not in lex:
+            if not (i > 1 and lw[i - 2] in ("at", "very")):
+                v *= N_SCALAR
+        sentiments.append(v)
+    if "but" in lw:
+        bi = lw.index("but")
+        sentiments = [x * 0.5 if p < bi else x * 1.5 if p > bi else x
+                      for p, x in enumerate(sentiments)]
+    total = 0.0
+    for x in sentiments:
+        total += x
+    amp = min(text.count("!"), 4) * 0.292
+    q = text.count("?")
+    if q > 1:
+        amp += q * 0.18 if q <= 3 else 0.96
+    if total > 0:
+        total += amp
+    elif total < 0:
+        total -= amp
+    x = total / math.sqrt(total * total + 15)
+    x = max(-1.0, min(1.0, x))
+    return round(x * 10000) / 10000 + 0.0

@@ -360,3 +360,15 @@ def comment_thread_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     ``tickerlake.operators.forum.comment_thread_depth``.
     """
     return fops.comment_thread_depth(read_forum_comments(spark, data_dir))
+
+
+def comment_sentiment_full_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compound score of every comment with the full rule-based heuristics.
+
+    Degree modifiers, capitalisation, negation, contrastive "but" and
+    punctuation adjust the valences of the lexicon table; see
+    ``tickerlake.operators.sentiment_rules``.
+    """
+    from tickerlake.operators.sentiment_rules import with_rule_score
+    scored = with_rule_score(_real_comments(spark, data_dir), "body", _lexicon(spark, data_dir))
+    return scored.select("comment_id", "score").distinct()
