@@ -42,15 +42,19 @@ class TickerDictionary:
     @classmethod
     def load(cls, tickers: DataFrame,
              max_entries: int = MAX_DICTIONARY_ENTRIES) -> "TickerDictionary":
-        rows = (tickers.select("ord", "ticker", "company")
-                .orderBy("ord").limit(max_entries + 1).collect())
+        rows = (tickers.select("ord", "ticker", "company",
+                               F.lower("company").alias("company_key"))
+                .limit(max_entries + 1).collect())
         if len(rows) > max_entries:
             raise ValueError(
                 f"ticker dictionary has more than {max_entries} entries")
-        keys = (company_name_lookup(tickers)
-                .orderBy("ord").limit(max_entries + 1).collect())
-        return cls(tuple((r.ord, r.ticker, r.company) for r in rows),
-                   tuple((r.company_key, r.ticker, r.ord) for r in keys))
+        rows = sorted(rows, key=lambda r: r.ord)
+        # Lowest ord per lower-cased name (the rows are already in ord order).
+        first: dict[str, tuple[str, int]] = {}
+        for r in rows:
+            first.setdefault(r.company_key, (r.ticker, r.ord))
+        keys = sorted(((k, t, o) for k, (t, o) in first.items()), key=lambda e: e[2])
+        return cls(tuple((r.ord, r.ticker, r.company) for r in rows), tuple(keys))
 
     @property
     def symbols(self) -> list[str]:

@@ -207,7 +207,7 @@ def daily_mention_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_commenters_per_stock_day(spark: SparkSession, data_dir: str,
-                                      rsd: float = 0.01) -> DataFrame:
+                                      rsd: float = 0.02) -> DataFrame:
     """Exact mentioning comments and approximate distinct authors per day and stock.
 
     Authors are counted with HyperLogLog++ (relative standard deviation

@@ -49,6 +49,10 @@ def carry_last_close(key: tuple, batches: Iterator[pd.DataFrame],
     too late to change emitted quotes and are only counted.  The previous
     close resets at each calendar month, and a zero previous close counts as
     missing.  State is one row per ticker.
+
+    The bars arrive as a stream of Arrow batches; each is reduced at once to
+    its last bar per day, so memory grows with the days in a micro-batch, not
+    with the bars of a busy ticker.
     """
     ticker = key[0]
     if state.exists:
@@ -56,24 +60,33 @@ def carry_last_close(key: tuple, batches: Iterator[pd.DataFrame],
     else:
         prev_date = prev_close = cur_date = cur_close = cur_seq = None
         late = 0
-    bars = pd.concat(list(batches), ignore_index=True)
+    days: dict = {}      # date -> (seq, close) of the highest seq seen
+    counts: dict = {}    # date -> bars seen
+    for chunk in batches:
+        if chunk.empty:
+            continue
+        last = chunk.loc[chunk.groupby("date")["seq"].idxmax(), ["date", "seq", "close"]]
+        for day, seq, close in last.itertuples(index=False):
+            held = days.get(day)
+            if held is None or seq > held[0]:
+                days[day] = (int(seq), float(close))
+        for day, n in chunk.groupby("date").size().items():
+            counts[day] = counts.get(day, 0) + int(n)
     out = []
-    if len(bars):
-        # Highest seq per day of this batch, days in order.
-        last = bars.sort_values(["date", "seq"]).groupby("date", sort=True).tail(1)
-        for row in last.itertuples(index=False):
-            day, close, seq = row.date, float(row.close), int(row.seq)
-            if cur_date is None or day > cur_date:
-                if cur_date is not None:
-                    out.append(_quote(ticker, cur_date, cur_close, prev_date, prev_close,
-                                      cur_seq, True, late))
-                    prev_date, prev_close = cur_date, cur_close
-                cur_date, cur_close, cur_seq = day, close, seq
-            elif day == cur_date:
-                if seq > cur_seq:
-                    cur_close, cur_seq = close, seq
-            else:
-                late += int((bars["date"] == day).sum())
+    for day in sorted(days):
+        seq, close = days[day]
+        if cur_date is None or day > cur_date:
+            if cur_date is not None:
+                out.append(_quote(ticker, cur_date, cur_close, prev_date, prev_close,
+                                  cur_seq, True, late))
+                prev_date, prev_close = cur_date, cur_close
+            cur_date, cur_close, cur_seq = day, close, seq
+        elif day == cur_date:
+            if seq > cur_seq:
+                cur_close, cur_seq = close, seq
+        else:
+            late += counts[day]
+    if days:
         out.append(_quote(ticker, cur_date, cur_close, prev_date, prev_close, cur_seq,
                           False, late))
         state.update((prev_date, prev_close, cur_date, cur_close, cur_seq, late))
