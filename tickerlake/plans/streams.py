@@ -123,7 +123,7 @@ def quotes_sql_replay_safe_load(spark: SparkSession, data_dir: str,
     stream = landed_topic_stream(spark, data_dir, "quote_messages")
     _run(loaders.start_quotes_replay_safe_load(stream, f"{work}/table", f"{work}/rejects",
                                                f"{work}/checkpoints", trigger=AVAILABLE_NOW))
-    return spark.read.schema(schemas.QUOTE_ROW).parquet(f"{work}/table")
+    return loaders.read_parquet_table(spark, f"{work}/table", schemas.QUOTE_ROW)
 
 
 def sentiment_replay_safe_load(spark: SparkSession, data_dir: str,
@@ -133,7 +133,7 @@ def sentiment_replay_safe_load(spark: SparkSession, data_dir: str,
     stream = landed_topic_stream(spark, data_dir, "sentiment_messages")
     _run(loaders.start_sentiment_replay_safe_load(stream, f"{work}/table",
                                                   f"{work}/checkpoints", trigger=AVAILABLE_NOW))
-    return spark.read.schema(schemas.SENTIMENT_ROW).parquet(f"{work}/table")
+    return loaders.read_parquet_table(spark, f"{work}/table", schemas.SENTIMENT_ROW)
 
 
 def stream_price_change(spark: SparkSession, data_dir: str,

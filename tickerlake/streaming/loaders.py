@@ -161,27 +161,47 @@ def start_sentiment_latest_upsert(messages: DataFrame, table: ChangeLogTable,
             .foreachBatch(lambda df, batch_id: table.append_changes(df, batch_id)).start())
 
 
+# Most distinct partition values of one micro-batch that are turned into a
+# literal partition filter; beyond it the stored side is narrowed by a join.
+MAX_PRUNE_VALUES = 10000
+
+
 def append_new_rows(rows: DataFrame, table_path: str, columns: list[str],
-                    schema, scope: str | None = None) -> None:
+                    schema, partition: str) -> None:
     """Append the rows of ``rows`` not yet stored in the Parquet table.
 
     Rows are compared on all columns, null equal to null and NaN equal to
-    NaN.  Only stored rows sharing a value of ``scope`` with the batch are
-    read for the comparison.
+    NaN.  The table is partitioned by ``partition``; only the partitions the
+    batch touches are read for the comparison (a literal filter on the few
+    values of the batch, so Spark prunes the other folders).
     """
     spark = rows.sparkSession
     fresh = rows.select(*columns).distinct()
-    stored = spark.read.schema(schema).parquet(table_path)
-    if scope:
-        scope_values = fresh.select(scope).distinct()
-        stored = stored.join(scope_values, stored[scope].eqNullSafe(scope_values[scope]),
-                             "left_semi")
+    stored = spark.read.schema(schema).parquet(table_path).select(*columns)
+    values = [r[0] for r in fresh.select(partition).distinct()
+              .limit(MAX_PRUNE_VALUES + 1).collect()]
+    if len(values) <= MAX_PRUNE_VALUES:
+        present = [v for v in values if v is not None]
+        cond = F.col(partition).isin(present) if present else F.lit(False)
+        if len(present) < len(values):
+            cond = cond | F.col(partition).isNull()
+        stored = stored.where(cond)
+    else:
+        keys = fresh.select(partition).distinct()
+        stored = stored.join(keys, stored[partition].eqNullSafe(keys[partition]), "left_semi")
     cond = [fresh[c].eqNullSafe(stored[c]) for c in columns]
-    fresh.join(stored, cond, "left_anti").write.mode("append").parquet(table_path)
+    (fresh.join(stored, cond, "left_anti")
+     .repartition(partition)
+     .write.mode("append").partitionBy(partition).parquet(table_path))
+
+
+def read_parquet_table(spark, path: str, schema) -> DataFrame:
+    """A partitioned Parquet table read back with its columns in schema order."""
+    return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
 
 
-def _create_parquet_table(spark, path: str, schema) -> None:
-    spark.createDataFrame([], schema).write.mode("append").parquet(path)
+def _create_parquet_table(spark, path: str, schema, partition: str) -> None:
+    spark.createDataFrame([], schema).write.mode("append").partitionBy(partition).parquet(path)
 
 
 def start_quotes_replay_safe_load(messages: DataFrame, table_path: str, rejects_path: str,
@@ -193,7 +213,7 @@ def start_quotes_replay_safe_load(messages: DataFrame, table_path: str, rejects_
     adds nothing; a revised value for a (ticker, date) is a new row.
     """
     spark = messages.sparkSession
-    _create_parquet_table(spark, table_path, schemas.QUOTE_ROW)
+    _create_parquet_table(spark, table_path, schemas.QUOTE_ROW, "date")
     checked = mops.validate_quotes(messages)
     valid = mops.quote_rows(checked.where(F.col("reason").isNull()))
     rejects = checked.where(F.col("reason").isNotNull()) \
@@ -201,7 +221,7 @@ def start_quotes_replay_safe_load(messages: DataFrame, table_path: str, rejects_
     columns = [f.name for f in schemas.QUOTE_ROW.fields]
     main = (_writer(valid, f"{checkpoint_dir}/table", trigger)
             .foreachBatch(lambda df, _id: append_new_rows(df, table_path, columns,
-                                                          schemas.QUOTE_ROW, scope="date"))
+                                                          schemas.QUOTE_ROW, "date"))
             .start())
     side = (_writer(rejects, f"{checkpoint_dir}/rejects", trigger)
             .format("parquet").option("path", rejects_path).start())
@@ -213,11 +233,11 @@ def start_sentiment_replay_safe_load(messages: DataFrame, table_path: str,
                                      trigger: dict | None = None) -> StreamingQuery:
     """Append sentiment rows, skipping any row already stored on all columns."""
     spark = messages.sparkSession
-    _create_parquet_table(spark, table_path, schemas.SENTIMENT_ROW)
+    _create_parquet_table(spark, table_path, schemas.SENTIMENT_ROW, "date")
     parsed = mops.parse_sentiment(messages)
     rows = mops.sentiment_rows(parsed.where(~F.col("malformed")))
     columns = [f.name for f in schemas.SENTIMENT_ROW.fields]
     return (_writer(rows, f"{checkpoint_dir}/table", trigger)
             .foreachBatch(lambda df, _id: append_new_rows(df, table_path, columns,
-                                                          schemas.SENTIMENT_ROW, scope="date"))
+                                                          schemas.SENTIMENT_ROW, "date"))
             .start())
