@@ -26,6 +26,18 @@ def _version_order() -> Column:
     return F.struct("timestamp", "partition", "offset")
 
 
+def _parsed_once(raw: Column, schema, name: str) -> Column:
+    """Parse a payload into column ``name`` plus ``malformed``, exactly once.
+
+    The parse is emitted through a one-row generator.  Filters on its output
+    (valid rows only, a ticker present, ...) then stay above it; pushed below
+    a plain projection they would repeat the JSON parse for every condition.
+    """
+    return F.inline(F.array(F.struct(
+        parse_payload(raw, schema).alias(name),
+        (~F.coalesce(is_json_object(raw), F.lit(False))).alias("malformed"))))
+
+
 def decode_value(messages: DataFrame) -> DataFrame:
     """Add ``raw``: the payload bytes decoded as UTF-8 text."""
     return messages.withColumn("raw", F.col("value").cast("string"))
@@ -39,10 +51,8 @@ def parse_quotes(messages: DataFrame) -> DataFrame:
     """
     raw = F.col("value").cast("string")
     decoded = messages.select("partition", "offset", "timestamp", raw.alias("raw"))
-    parsed = decoded.select(
-        "partition", "offset", "timestamp", "raw",
-        parse_payload(F.col("raw"), schemas.QUOTE_PAYLOAD).alias("q"),
-        (~F.coalesce(is_json_object(F.col("raw")), F.lit(False))).alias("malformed"))
+    parsed = decoded.select("partition", "offset", "timestamp", "raw",
+                            _parsed_once(F.col("raw"), schemas.QUOTE_PAYLOAD, "q"))
     ok = ~F.col("malformed")
     date_text = F.when(ok, F.col("q.Date"))
     return parsed.select(
@@ -97,10 +107,8 @@ def parse_sentiment(messages: DataFrame) -> DataFrame:
     decoded = messages.select("partition", "offset", "timestamp",
                               F.col("key").cast("string").alias("message_key"),
                               raw.alias("raw"))
-    parsed = decoded.select(
-        "partition", "offset", "timestamp", "message_key", "raw",
-        parse_payload(F.col("raw"), schemas.SENTIMENT_PAYLOAD).alias("s"),
-        (~F.coalesce(is_json_object(F.col("raw")), F.lit(False))).alias("malformed"))
+    parsed = decoded.select("partition", "offset", "timestamp", "message_key", "raw",
+                            _parsed_once(F.col("raw"), schemas.SENTIMENT_PAYLOAD, "s"))
     ok = ~F.col("malformed")
     return parsed.select(
         "partition", "offset", "timestamp", "message_key", "raw",

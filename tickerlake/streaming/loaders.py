@@ -10,8 +10,9 @@ a bounded catch-up run); None keeps the default micro-batch trigger.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.sql.streaming import StreamingQuery
 
 from tickerlake import schemas
@@ -165,43 +166,59 @@ def start_sentiment_latest_upsert(messages: DataFrame, table: ChangeLogTable,
 # literal partition filter; beyond it the stored side is narrowed by a join.
 MAX_PRUNE_VALUES = 10000
 
+# Partition column of the replay-safe tables: the month of the row's date
+# ("yyyy-MM"), so each micro-batch touches few folders and reads back only
+# the months it writes.
+PART_COL = "month"
+
+
+def _month_of(date_col: str, schema) -> Column:
+    kind = schema[date_col].dataType.simpleString()
+    if kind == "date":
+        return F.date_format(F.col(date_col), "yyyy-MM")
+    return F.substring(F.col(date_col), 1, 7)
+
 
 def append_new_rows(rows: DataFrame, table_path: str, columns: list[str],
-                    schema, partition: str) -> None:
+                    schema, date_col: str = "date") -> None:
     """Append the rows of ``rows`` not yet stored in the Parquet table.
 
     Rows are compared on all columns, null equal to null and NaN equal to
-    NaN.  The table is partitioned by ``partition``; only the partitions the
-    batch touches are read for the comparison (a literal filter on the few
-    values of the batch, so Spark prunes the other folders).
+    NaN.  The table is partitioned by the month of ``date_col``; only the
+    months the batch touches are read for the comparison (a literal filter
+    on the batch's few month values, so Spark prunes the other folders).
     """
     spark = rows.sparkSession
-    fresh = rows.select(*columns).distinct()
-    stored = spark.read.schema(schema).parquet(table_path).select(*columns)
-    values = [r[0] for r in fresh.select(partition).distinct()
+    fresh = rows.select(*columns).distinct().withColumn(PART_COL, _month_of(date_col, schema))
+    stored = read_parquet_table(spark, table_path, schema, with_partition=True)
+    values = [r[0] for r in fresh.select(PART_COL).distinct()
               .limit(MAX_PRUNE_VALUES + 1).collect()]
     if len(values) <= MAX_PRUNE_VALUES:
         present = [v for v in values if v is not None]
-        cond = F.col(partition).isin(present) if present else F.lit(False)
+        cond = F.col(PART_COL).isin(present) if present else F.lit(False)
         if len(present) < len(values):
-            cond = cond | F.col(partition).isNull()
+            cond = cond | F.col(PART_COL).isNull()
         stored = stored.where(cond)
     else:
-        keys = fresh.select(partition).distinct()
-        stored = stored.join(keys, stored[partition].eqNullSafe(keys[partition]), "left_semi")
+        keys = fresh.select(PART_COL).distinct()
+        stored = stored.join(keys, stored[PART_COL].eqNullSafe(keys[PART_COL]), "left_semi")
     cond = [fresh[c].eqNullSafe(stored[c]) for c in columns]
     (fresh.join(stored, cond, "left_anti")
-     .repartition(partition)
-     .write.mode("append").partitionBy(partition).parquet(table_path))
+     .repartition(PART_COL)
+     .write.mode("append").partitionBy(PART_COL).parquet(table_path))
 
 
-def read_parquet_table(spark, path: str, schema) -> DataFrame:
-    """A partitioned Parquet table read back with its columns in schema order."""
-    return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
+def read_parquet_table(spark, path: str, schema, with_partition: bool = False) -> DataFrame:
+    """A replay-safe table read back with its columns in schema order."""
+    full = StructType(schema.fields + [StructField(PART_COL, StringType())])
+    df = spark.read.schema(full).parquet(path)
+    names = [f.name for f in schema.fields] + ([PART_COL] if with_partition else [])
+    return df.select(*names)
 
 
-def _create_parquet_table(spark, path: str, schema, partition: str) -> None:
-    spark.createDataFrame([], schema).write.mode("append").partitionBy(partition).parquet(path)
+def _create_parquet_table(spark, path: str, schema) -> None:
+    full = StructType(schema.fields + [StructField(PART_COL, StringType())])
+    spark.createDataFrame([], full).write.mode("append").partitionBy(PART_COL).parquet(path)
 
 
 def start_quotes_replay_safe_load(messages: DataFrame, table_path: str, rejects_path: str,
@@ -213,7 +230,7 @@ def start_quotes_replay_safe_load(messages: DataFrame, table_path: str, rejects_
     adds nothing; a revised value for a (ticker, date) is a new row.
     """
     spark = messages.sparkSession
-    _create_parquet_table(spark, table_path, schemas.QUOTE_ROW, "date")
+    _create_parquet_table(spark, table_path, schemas.QUOTE_ROW)
     checked = mops.validate_quotes(messages)
     valid = mops.quote_rows(checked.where(F.col("reason").isNull()))
     rejects = checked.where(F.col("reason").isNotNull()) \
@@ -221,7 +238,7 @@ def start_quotes_replay_safe_load(messages: DataFrame, table_path: str, rejects_
     columns = [f.name for f in schemas.QUOTE_ROW.fields]
     main = (_writer(valid, f"{checkpoint_dir}/table", trigger)
             .foreachBatch(lambda df, _id: append_new_rows(df, table_path, columns,
-                                                          schemas.QUOTE_ROW, "date"))
+                                                          schemas.QUOTE_ROW))
             .start())
     side = (_writer(rejects, f"{checkpoint_dir}/rejects", trigger)
             .format("parquet").option("path", rejects_path).start())
@@ -233,11 +250,11 @@ def start_sentiment_replay_safe_load(messages: DataFrame, table_path: str,
                                      trigger: dict | None = None) -> StreamingQuery:
     """Append sentiment rows, skipping any row already stored on all columns."""
     spark = messages.sparkSession
-    _create_parquet_table(spark, table_path, schemas.SENTIMENT_ROW, "date")
+    _create_parquet_table(spark, table_path, schemas.SENTIMENT_ROW)
     parsed = mops.parse_sentiment(messages)
     rows = mops.sentiment_rows(parsed.where(~F.col("malformed")))
     columns = [f.name for f in schemas.SENTIMENT_ROW.fields]
     return (_writer(rows, f"{checkpoint_dir}/table", trigger)
             .foreachBatch(lambda df, _id: append_new_rows(df, table_path, columns,
-                                                          schemas.SENTIMENT_ROW, "date"))
+                                                          schemas.SENTIMENT_ROW))
             .start())
