@@ -232,3 +232,9 @@ def daily_price_changes_from_downloads(downloads: DataFrame,
         downloads = downloads.where(month_filter)
     closes = download_closes(unpivot_closes(downloads, dictionary))
     return rounded_quotes(price_changes(closes, reset="month"))
+
+
+def order_quotes(quotes: DataFrame, dictionary: TickerDictionary) -> DataFrame:
+    """Quotes by date, then dictionary order (the order they are published in)."""
+    return (quotes.withColumn("_ord", F.element_at(dictionary.ord_map(), F.col("ticker")))
+            .orderBy("date", "_ord").drop("_ord"))

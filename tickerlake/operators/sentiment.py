@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import pandas as pd
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -115,3 +117,17 @@ def weighted_sentiment(rows: DataFrame, keys: list[str],
     return out.select(*keys, avg.alias("average_sentiment"),
                       F.col("_comments").cast("int").alias("comment_count"),
                       F.col("_mentions").alias("mentions"), *extra_names)
+
+
+def scorer_udf(score_text):
+    """Wrap a caller's per-text scorer (``str -> float``) as a vectorised UDF.
+
+    For a scorer only available as a Python library.  Arrow hands it batches
+    of texts; null texts score null.  The built-in lexicon score stays the
+    default because it runs in the JVM.
+    """
+    @F.pandas_udf("double")
+    def _score(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: None if t is None else float(score_text(t)))
+
+    return _score

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tickerlake import schemas
 from tickerlake.operators.dictionary import TickerDictionary
+from tickerlake.operators.profile import table_profile
 from tickerlake.operators.sentiment import Lexicon
 from tickerlake.session import fresh_work_dir
 from tickerlake.sources import read_forum_posts, read_lexicon, read_tickers
@@ -56,12 +57,7 @@ def quotes_to_lake(spark: SparkSession, data_dir: str, work_dir: str | None = No
 def lake_table_profile(spark: SparkSession, data_dir: str,
                        work_dir: str | None = None) -> DataFrame:
     """Column names, types and row count of the quote lake, read back whole."""
-    lake = quotes_to_lake(spark, data_dir, work_dir)
-    count = lake.count()
-    columns = [(i + 1, f.name, f.dataType.simpleString(), count)
-               for i, f in enumerate(lake.schema.fields)]
-    return spark.createDataFrame(
-        columns, "position int, column_name string, data_type string, row_count bigint")
+    return table_profile(quotes_to_lake(spark, data_dir, work_dir))
 
 
 def quotes_to_sql(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -55,3 +55,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_work_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def object_store_conf(endpoint: str, access_key: str, secret_key: str,
+                      path_style: bool = True) -> dict[str, str]:
+    """Session settings for an S3-compatible store (``s3a://`` paths).
+
+    Pass the result as ``build_session(conf=...)``; credentials always come
+    from the caller.  Needs ``hadoop-aws`` on the classpath.
+    """
+    return {
+        "spark.hadoop.fs.s3a.endpoint": endpoint,
+        "spark.hadoop.fs.s3a.access.key": access_key,
+        "spark.hadoop.fs.s3a.secret.key": secret_key,
+        "spark.hadoop.fs.s3a.path.style.access": "true" if path_style else "false",
+        "spark.hadoop.fs.s3a.impl": "org.apache.hadoop.fs.s3a.S3AFileSystem",
+    }

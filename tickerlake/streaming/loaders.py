@@ -258,3 +258,14 @@ def start_sentiment_replay_safe_load(messages: DataFrame, table_path: str,
             .foreachBatch(lambda df, _id: append_new_rows(df, table_path, columns,
                                                           schemas.SENTIMENT_ROW))
             .start())
+
+
+def start_preview(df: DataFrame, rows: int = 20, trigger: dict | None = None) -> StreamingQuery:
+    """Print each micro-batch of a stream (for a person watching a console).
+
+    Opt-in only: it prints from the driver, so keep it off production loaders.
+    """
+    w = df.writeStream.format("console").option("numRows", str(rows)).option("truncate", "false")
+    if trigger:
+        w = w.trigger(**trigger)
+    return w.start()
