@@ -68,7 +68,10 @@ def _words(text: Column) -> Column:
     """Whitespace-separated words, end punctuation stripped unless that leaves
     two characters or fewer."""
     raw = F.filter(F.split(text, r"(?U)\s+"), lambda w: w != F.lit(""))
-    strip = lambda w: F.regexp_replace(w, f"^{_PUNCT}+|{_PUNCT}+$", "")
+
+    def strip(w: Column) -> Column:
+        return F.regexp_replace(w, f"^{_PUNCT}+|{_PUNCT}+$", "")
+
     return F.transform(raw, lambda w: F.when(F.length(strip(w)) <= 2, w).otherwise(strip(w)))
 
 
