@@ -19,6 +19,7 @@ from tickerlake.operators.dictionary import TickerDictionary
 from tickerlake.operators.dictionary import company_name_lookup as _company_name_lookup
 from tickerlake.operators.partitioning import spread
 from tickerlake.operators.sentiment import Lexicon, weighted_sentiment
+from tickerlake.plans.prices import DAILY_PRICE_CHANGES_SQL
 from tickerlake.sources import (
     read_forum_comments,
     read_forum_posts,
@@ -112,6 +113,176 @@ WHERE kind = 'comment'
 """
 
 
+# Mentions in plain SQL for engines whose regular expressions have no
+# look-behind: every character that is not a letter, digit or underscore is
+# doubled in the bodies and in the entries, so a match may consume one
+# boundary character on each side and still leave one for its neighbour.
+_NON_WORD = r"[^\p{L}\p{N}_]"
+_RE_META = r"([.^$|()\[\]{}*+?\\])"
+
+
+def _mention_sql_ctes(comment_filter: str = "TRUE") -> str:
+    w = _NON_WORD
+    return (
+        "dict AS (\n"
+        "  SELECT ord, ticker,\n"
+        f"         regexp_replace(ticker, '({w})', '\\1\\1', 'g') AS sym2,\n"
+        f"         lower(regexp_replace(company, '({w})', '\\1\\1', 'g')) AS name2\n"
+        "  FROM tickers),\n"
+        "names AS (SELECT name2, arg_min(ticker, ord) AS ticker FROM dict GROUP BY name2),\n"
+        "c AS (\n"
+        "  SELECT DISTINCT comment_id, post_id, created_utc, author, body,\n"
+        "         DATE '1970-01-01' + CAST(floor(created_utc / 86400) AS INTEGER) AS date,\n"
+        f"         regexp_replace(body, '({w})', '\\1\\1', 'g') AS b2\n"
+        "  FROM forum_comments\n"
+        f"  WHERE kind = 'comment' AND body IS NOT NULL AND ({comment_filter})),\n"
+        "hits AS (\n"
+        "  SELECT x.comment_id, d.ticker AS stock\n"
+        "  FROM (SELECT comment_id, unnest(regexp_extract_all(b2,\n"
+        f"          (SELECT '(?:^|{w})(' || string_agg(regexp_replace(sym2, '{_RE_META}', '\\\\\\1', 'g'),"
+        f" '|' ORDER BY ord) || ')(?:{w}|$)' FROM dict), 1)) AS m\n"
+        "        FROM c) x JOIN dict d ON d.sym2 = x.m\n"
+        "  UNION ALL\n"
+        "  SELECT x.comment_id, n.ticker\n"
+        "  FROM (SELECT comment_id, unnest(regexp_extract_all(b2,\n"
+        f"          (SELECT '(?i)(?:^|{w})(' || string_agg(regexp_replace(name2, '{_RE_META}', '\\\\\\1', 'g'),"
+        f" '|' ORDER BY ord) || ')(?:{w}|$)' FROM dict), 1)) AS m\n"
+        "        FROM c) x JOIN names n ON n.name2 = lower(x.m)),\n"
+        "mentions AS (\n"
+        "  SELECT comment_id, stock, CAST(count(*) AS INTEGER) AS mentions\n"
+        "  FROM hits GROUP BY comment_id, stock)"
+    )
+
+
+def _scored_sql_ctes() -> str:
+    lower = _ASCII_LOWER_SQL.format("c.body")
+    return (
+        "toks AS (\n"
+        f"  SELECT c.comment_id, unnest(regexp_extract_all({lower}, '[a-z]+')) AS token\n"
+        "  FROM c WHERE c.comment_id IN (SELECT comment_id FROM mentions)),\n"
+        "sums AS (\n"
+        "  SELECT t.comment_id, sum(l.valence) AS s FROM toks t JOIN lexicon l ON l.token = t.token\n"
+        "  GROUP BY t.comment_id),\n"
+        "scored AS (\n"
+        "  SELECT m.comment_id, m.stock, m.mentions, c.date, c.post_id, c.created_utc, c.author,\n"
+        "         round_even(coalesce(s.s, 0.0) / sqrt(coalesce(s.s, 0.0) * coalesce(s.s, 0.0) + 15)"
+        " * 10000, 0) / 10000 AS score\n"
+        "  FROM mentions m JOIN c ON c.comment_id = m.comment_id\n"
+        "  LEFT JOIN sums s ON s.comment_id = m.comment_id)"
+    )
+
+
+def _recent_post_filter(forum: str | None) -> str:
+    cond = f"created_utc >= {_AS_OF_SQL} - 30 * 86400"
+    if forum is not None:
+        cond += f" AND {_ASCII_LOWER_SQL.format('forum')} = '{forum}'"
+    return f"post_id IN (SELECT post_id FROM forum_posts WHERE {cond})"
+
+
+COMMENT_MENTIONS_SQL = f"""
+WITH {_mention_sql_ctes()}
+SELECT m.comment_id, m.stock, m.mentions, c.date AS comment_date
+FROM mentions m JOIN c ON c.comment_id = m.comment_id
+"""
+
+DAILY_MENTION_COUNTS_SQL = f"""
+WITH {_mention_sql_ctes()}
+SELECT c.date, m.stock, count(*) AS comment_count, sum(m.mentions) AS mention_count
+FROM mentions m JOIN c ON c.comment_id = m.comment_id
+GROUP BY c.date, m.stock
+"""
+
+MENTION_COOCCURRENCE_SQL = f"""
+WITH {_mention_sql_ctes()},
+o AS (SELECT m.comment_id, m.stock, d.ord, c.date FROM mentions m
+      JOIN dict d ON d.ticker = m.stock JOIN c ON c.comment_id = m.comment_id)
+SELECT a.date, a.stock AS stock_a, b.stock AS stock_b, count(*) AS comments
+FROM o a JOIN o b ON a.comment_id = b.comment_id AND a.ord < b.ord
+GROUP BY a.date, a.stock, b.stock
+"""
+
+TOP_MENTIONED_STOCKS_MONTHLY_SQL = f"""
+WITH {_mention_sql_ctes()},
+n AS (SELECT CAST(year(c.date) AS INTEGER) AS year, CAST(month(c.date) AS INTEGER) AS month,
+             m.stock, count(*) AS comment_count
+      FROM mentions m JOIN c ON c.comment_id = m.comment_id GROUP BY 1, 2, 3),
+r AS (SELECT n.*, row_number() OVER (PARTITION BY year, month
+                                     ORDER BY comment_count DESC, d.ord) AS rank
+      FROM n JOIN dict d ON d.ticker = n.stock)
+SELECT year, month, CAST(rank AS INTEGER) AS rank, stock, comment_count FROM r WHERE rank <= 5
+"""
+
+LOOKBACK_EXCLUDED_MENTIONS_SQL = f"""
+WITH {_mention_sql_ctes(
+    f"created_utc >= {_AS_OF_SQL} - 30 * 86400 AND post_id IN (SELECT post_id FROM forum_posts "
+    f"WHERE created_utc < {_AS_OF_SQL} - 30 * 86400 "
+    f"AND {_ASCII_LOWER_SQL.format('forum')} = 'stocks')")}
+SELECT c.date, m.stock, count(*) AS comments, sum(m.mentions) AS mentions
+FROM mentions m JOIN c ON c.comment_id = m.comment_id
+GROUP BY c.date, m.stock
+"""
+
+DAILY_STOCK_SENTIMENT_SQL = f"""
+WITH {_mention_sql_ctes(_recent_post_filter("stocks"))},
+{_scored_sql_ctes()}
+SELECT date, stock, sum(score * mentions) / sum(mentions) AS average_sentiment,
+       CAST(count(*) AS INTEGER) AS comment_count
+FROM scored GROUP BY date, stock
+"""
+
+DAILY_STOCK_SENTIMENT_BY_FORUM_SQL = f"""
+WITH {_mention_sql_ctes(_recent_post_filter(None))},
+{_scored_sql_ctes()},
+pf AS (SELECT DISTINCT post_id, {_ASCII_LOWER_SQL.format('forum')} AS forum FROM forum_posts)
+SELECT pf.forum, s.date, s.stock,
+       sum(s.score * s.mentions) / sum(s.mentions) AS average_sentiment,
+       CAST(count(*) AS INTEGER) AS comment_count
+FROM scored s JOIN pf ON pf.post_id = s.post_id
+GROUP BY pf.forum, s.date, s.stock
+"""
+
+WEEKLY_STOCK_SENTIMENT_SQL = f"""
+WITH {_mention_sql_ctes(_recent_post_filter("stocks"))},
+{_scored_sql_ctes()}
+SELECT CAST(date_trunc('week', date) AS DATE) AS week_start, stock,
+       sum(score * mentions) / sum(mentions) AS average_sentiment,
+       CAST(count(*) AS INTEGER) AS comment_count
+FROM scored GROUP BY 1, stock
+"""
+
+THREAD_STOCK_SENTIMENT_SQL = f"""
+WITH {_mention_sql_ctes(_recent_post_filter("stocks"))},
+{_scored_sql_ctes()}
+SELECT post_id, stock, CAST(count(*) AS INTEGER) AS comment_count, sum(mentions) AS mentions,
+       sum(score * mentions) / sum(mentions) AS average_sentiment,
+       min(created_utc) AS first_comment_utc, max(created_utc) AS last_comment_utc
+FROM scored GROUP BY post_id, stock
+"""
+
+
+SENTIMENT_VS_PRICE_CHANGE_SQL = f"""
+WITH s AS ({DAILY_STOCK_SENTIMENT_SQL}),
+q AS ({DAILY_PRICE_CHANGES_SQL})
+SELECT s.date, s.stock AS ticker, s.average_sentiment, s.comment_count,
+       q.current_price, q.change_percent
+FROM s JOIN q ON q.ticker = s.stock AND q.date = s.date
+"""
+
+SENTIMENT_LEAD_CORRELATION_SQL = f"""
+WITH s AS ({DAILY_STOCK_SENTIMENT_SQL}),
+q AS ({DAILY_PRICE_CHANGES_SQL}),
+p AS (
+  SELECT s.stock, s.average_sentiment AS x,
+         (SELECT q.change_percent FROM q WHERE q.ticker = s.stock AND q.date > s.date
+          ORDER BY q.date LIMIT 1) AS y
+  FROM s)
+SELECT stock, count(*) AS pairs,
+       CASE WHEN count(*) < 3 OR min(x) = max(x) OR min(y) = max(y) THEN NULL
+            ELSE corr(x, y) END AS correlation
+FROM p WHERE y IS NOT NULL GROUP BY stock
+"""
+
+
 def comment_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which dictionary stocks each comment mentions, and how often."""
     return mops.comment_mentions(_real_comments(spark, data_dir),
