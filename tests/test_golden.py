@@ -163,3 +163,29 @@ def test_quote_validation_golden(spark):
     assert got[11] == (None, 1.0, None)
     assert got[12][0] == "ticker_length"
     assert got[13] == (None, 1.0, " aapl")
+
+
+def test_fields_of_the_wrong_json_type_are_null(spark):
+    # Made-up payloads whose fields carry the wrong JSON types.
+    payloads = [
+        '{"Ticker": 12, "Current Price": "NaN", "Change": 1, "Change (%)": 2.5, "Date": "2024-01-02"}',
+        '{"Ticker": true, "Current Price": 1e3, "Change": 1, "Change (%)": "1", "Date": 20240102}',
+        '{"Ticker": {"x": 1}, "Current Price": 5, "Change": -1, "Change (%)": [1], "Date": "2024-01-02"}',
+        '{"Ticker": "123", "Current Price": NaN, "Change": 1, "Change (%)": 2.5, "Date": "2024-01-02"}',
+    ]
+    env = spark.createDataFrame(
+        [(bytearray(p.encode()), 0, i, None) for i, p in enumerate(payloads)],
+        "value binary, partition int, offset long, timestamp timestamp_ntz")
+    got = {r.offset: (r.ticker, r.current_price, r.change_percent, r.date_text)
+           for r in mops.parse_quotes(env).collect()}
+    assert got[0] == (None, None, 2.5, "2024-01-02")
+    assert got[1] == (None, 1000.0, None, None)
+    assert got[2] == (None, 5.0, None, "2024-01-02")
+    assert got[3][0] == "123" and math.isnan(got[3][1])
+    sentiment = spark.createDataFrame(
+        [(None, bytearray(b'{"stock": 5, "date": 7, "average_sentiment": "0.5", "comment_count": 2.0}'),
+          0, 0, None)],
+        "key binary, value binary, partition int, offset long, timestamp timestamp_ntz")
+    r = mops.parse_sentiment(sentiment).collect()[0]
+    assert (r.stock, r.date, r.average_sentiment, r.comment_count, r.malformed) == \
+        (None, None, None, None, False)

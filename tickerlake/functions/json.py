@@ -4,7 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, IntegerType, StringType, StructType
+
+# Text that Spark may have produced from a non-string JSON value: a number,
+# a boolean, or an object or array.
+_JSON_LITERAL_TEXT = r"^(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|[{\[].*)$"
+
+# Variant type names that count as JSON numbers.
+_NUMBER_KINDS = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)"
 
 
 def is_json_object(text: Column) -> Column:
@@ -26,6 +33,48 @@ def parse_payload(text: Column, schema: StructType) -> Column:
     return F.from_json(text, schema, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"})
 
 
+def strict_fields(text: Column, parsed: Column, schema: StructType) -> Column:
+    """The fields of ``parsed`` (``parse_payload`` of ``text``), type-checked.
+
+    Spark's JSON reader turns a number, boolean or object into text for a
+    string field, and the quoted strings "NaN"/"Infinity" into doubles.  Only
+    values that could come from such a conversion (text that looks like a
+    JSON literal, a NaN or infinite double) are re-checked, by parsing the
+    payload as a variant; where that strict parse works and the field's JSON
+    type does not fit its column, the field is null.  Bare NaN tokens make
+    the strict parse fail, and such values are kept.  Pass ``parsed`` as a
+    column reference so the payload is not parsed again.
+    """
+    checks = []
+    for f in schema.fields:
+        value = parsed.getField(f.name)
+        if isinstance(f.dataType, StringType):
+            suspicious = value.rlike(_JSON_LITERAL_TEXT)
+        elif isinstance(f.dataType, DoubleType):
+            suspicious = F.isnan(value) | (F.abs(value) == F.lit(float("inf")))
+        else:
+            suspicious = F.lit(False)
+        checks.append((f, value, F.coalesce(suspicious, F.lit(False))))
+    any_suspicious = F.lit(False)
+    for _, _, suspicious in checks:
+        any_suspicious = any_suspicious | suspicious
+    # Parsed strictly only for the rare rows that need it.
+    variant = F.when(any_suspicious, F.try_parse_json(text))
+    fields = []
+    for f, value, suspicious in checks:
+        kind = F.schema_of_variant(
+            F.try_variant_get(variant, "$['" + f.name + "']", "variant"))
+        if isinstance(f.dataType, StringType):
+            fits = kind == F.lit("STRING")
+        elif isinstance(f.dataType, DoubleType):
+            fits = kind.rlike(_NUMBER_KINDS)
+        else:
+            fits = F.lit(True)
+        checked = F.when(variant.isNull() | F.coalesce(fits, F.lit(False)), value)
+        fields.append(F.when(suspicious, checked).otherwise(value).alias(f.name))
+    return F.struct(*fields)
+
+
 def is_iso_date_text(text: Column) -> Column:
     """True for a real calendar date written exactly ``yyyy-MM-dd``."""
     return (text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")

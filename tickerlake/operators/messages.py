@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake import schemas
-from tickerlake.functions.json import is_json_object, iso_date, parse_payload
+from tickerlake.functions.json import is_json_object, iso_date, parse_payload, strict_fields
 
 QUOTE_MAX_TICKER_LENGTH = 10
 
@@ -53,6 +53,8 @@ def parse_quotes(messages: DataFrame) -> DataFrame:
     decoded = messages.select("partition", "offset", "timestamp", raw.alias("raw"))
     parsed = decoded.select("partition", "offset", "timestamp", "raw",
                             _parsed_once(F.col("raw"), schemas.QUOTE_PAYLOAD, "q"))
+    parsed = parsed.withColumn(
+        "q", strict_fields(F.col("raw"), F.col("q"), schemas.QUOTE_PAYLOAD))
     ok = ~F.col("malformed")
     date_text = F.when(ok, F.col("q.Date"))
     return parsed.select(
@@ -109,6 +111,8 @@ def parse_sentiment(messages: DataFrame) -> DataFrame:
                               raw.alias("raw"))
     parsed = decoded.select("partition", "offset", "timestamp", "message_key", "raw",
                             _parsed_once(F.col("raw"), schemas.SENTIMENT_PAYLOAD, "s"))
+    parsed = parsed.withColumn(
+        "s", strict_fields(F.col("raw"), F.col("s"), schemas.SENTIMENT_PAYLOAD))
     ok = ~F.col("malformed")
     return parsed.select(
         "partition", "offset", "timestamp", "message_key", "raw",
