@@ -53,3 +53,18 @@ def test_object_store_conf_has_path_style():
     conf = object_store_conf("http://store:9000", "key", "secret")
     assert conf["spark.hadoop.fs.s3a.path.style.access"] == "true"
     assert conf["spark.hadoop.fs.s3a.endpoint"] == "http://store:9000"
+
+
+def test_command_line_lists_every_job_and_runs_one(sf001, scratch_dir):
+    import subprocess
+    import sys
+    from tickerlake.__main__ import jobs
+    names = set(jobs())
+    assert {"daily_price_changes", "daily_stock_sentiment", "quotes_to_sql",
+            "comment_thread_depth"} <= names
+    out = os.path.join(scratch_dir, "out")
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    subprocess.run([sys.executable, "-m", "tickerlake", "company_name_lookup", sf001, out,
+                    "--master", "local[2]"], check=True, cwd=root, timeout=300,
+                   capture_output=True)
+    assert any(f.endswith(".parquet") for f in os.listdir(out))
