@@ -130,27 +130,11 @@ def test_stream_daily_sentiment_any_order_and_batches(spark, sf001, scratch_dir)
         assert math.isclose(g[2], w[2], rel_tol=1e-12, abs_tol=1e-12)
 
 
-def test_stream_price_change_in_order_equals_batch_continuous_month_reset(spark, sf001,
-                                                                         scratch_dir):
-    # Bars delivered in (date, seq) order, in several batches: the stream then
-    # sees no late bars and its final quotes equal the monthly-reset batch job.
-    import pyarrow.compute as pc
-    bars = pq.read_table(os.path.join(sf001, "price_bars.parquet"))
-    bars = bars.sort_by([("date", "ascending"), ("seq", "ascending")])
+def _price_stream_result(spark, sf001, scratch_dir, parts):
     out = os.path.join(scratch_dir, "bars")
     os.makedirs(out)
-    dates = sorted(set(bars.column("date").to_pylist()))
-    cut = [dates[len(dates) * i // 4] for i in range(1, 4)]
-    bounds = [None] + cut + [None]
-    for i in range(4):
-        lo, hi = bounds[i], bounds[i + 1]
-        mask = None
-        if lo is not None:
-            mask = pc.greater_equal(bars.column("date"), lo)
-        if hi is not None:
-            m2 = pc.less(bars.column("date"), hi)
-            mask = m2 if mask is None else pc.and_(mask, m2)
-        pq.write_table(bars.filter(mask), os.path.join(out, f"part-{i}.parquet"))
+    for i, part in enumerate(parts):
+        pq.write_table(part, os.path.join(out, f"part-{i:03d}.parquet"))
     stream = folder_stream(spark, out, schemas.PRICE_BARS, max_files_per_trigger=1)
     q = stateful.start_price_change_stream(stream, TickerDictionary.load(read_tickers(spark, sf001)),
                                            os.path.join(scratch_dir, "emitted"),
@@ -159,10 +143,30 @@ def test_stream_price_change_in_order_equals_batch_continuous_month_reset(spark,
     q.awaitTermination()
     emitted = spark.read.schema(stateful.PRICE_CHANGE_SCHEMA).parquet(
         os.path.join(scratch_dir, "emitted"))
-    latest = stateful.latest_price_changes(emitted)
-    cols = ["ticker", "date", "current_price", "change", "change_percent"]
-    assert _rows(latest, cols) == _rows(prices.daily_price_changes(spark, sf001), cols)
-    assert latest.where("late_bars > 0").count() == 0
+    return stateful.latest_price_changes(emitted)
+
+
+PRICE_COLS = ["ticker", "date", "current_price", "change", "change_percent"]
+
+
+@pytest.mark.parametrize("order", ["arrival", "reversed", "shuffled"])
+def test_stream_price_change_equals_batch_in_any_order(spark, sf001, scratch_dir, order):
+    # Bars delivered in several batches: by arrival (seq) order, which holds
+    # bars that come late by up to years, fully reversed, or shuffled.
+    import random
+    bars = pq.read_table(os.path.join(sf001, "price_bars.parquet"))
+    idx = list(range(bars.num_rows))
+    if order == "arrival":
+        idx.sort(key=lambda i: bars.column("seq")[i].as_py())
+    elif order == "reversed":
+        idx.sort(key=lambda i: bars.column("seq")[i].as_py(), reverse=True)
+    else:
+        random.Random(7).shuffle(idx)
+    bars = bars.take(idx)
+    size = math.ceil(bars.num_rows / 5)
+    parts = [bars.slice(i * size, size) for i in range(5)]
+    latest = _price_stream_result(spark, sf001, scratch_dir, parts)
+    assert _rows(latest, PRICE_COLS) == _rows(prices.daily_price_changes(spark, sf001), PRICE_COLS)
 
 
 def test_lake_profile(spark, sf001):
@@ -173,3 +177,9 @@ def test_lake_profile(spark, sf001):
                                            "string", "string"]
     want = sum(1 for r in bm.quotes(sf001) if not r["malformed"])
     assert {r.row_count for r in rows} == {want}
+
+
+def test_registered_price_stream_matches_sql(spark, sf001):
+    from tests.compare import assert_same_rows, duckdb_result
+    assert_same_rows(streams.stream_price_change(spark, sf001),
+                     duckdb_result(sf001, prices.STREAM_PRICE_CHANGE_SQL))

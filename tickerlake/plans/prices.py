@@ -215,6 +215,17 @@ def daily_price_changes_from_downloads(spark: SparkSession, data_dir: str,
         read_close_downloads(spark, data_dir), _dictionary(spark, data_dir), year, month)
 
 
+# The streaming price change ends with the batch quotes plus the seq of the
+# bar that set each close.
+STREAM_PRICE_CHANGE_SQL = f"""
+WITH q AS ({DAILY_PRICE_CHANGES_SQL}),
+s AS (
+  SELECT ticker, date, max(seq) AS last_seq FROM price_bars
+  WHERE ticker IN (SELECT ticker FROM tickers) AND close IS NOT NULL AND NOT isnan(close)
+  GROUP BY ticker, date)
+SELECT q.*, s.last_seq FROM q JOIN s USING (ticker, date)
+"""
+
 UNPIVOT_CLOSES_SQL = """
 WITH u AS (UNPIVOT close_downloads ON COLUMNS('^close_') INTO NAME col VALUE close)
 SELECT u.download_id, u.date, t.ticker, t.ord, u.close

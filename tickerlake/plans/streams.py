@@ -134,7 +134,13 @@ def sentiment_replay_safe_load(spark: SparkSession, data_dir: str,
 
 def stream_price_change(spark: SparkSession, data_dir: str,
                         work_dir: str | None = None) -> DataFrame:
-    """Daily price change kept per ticker as bars stream in; newest quote per day."""
+    """Daily price change kept per ticker as bars stream in; newest quote per day.
+
+    The landed bars are read as a stream in their file order; the result does
+    not depend on that order (late bars revise their day and the rest of its
+    month).  Columns are those of the batch quotes plus ``last_seq``, the bar
+    that set the close.
+    """
     work = _work(spark, "stream_price_change", work_dir)
     dictionary = TickerDictionary.load(read_tickers(spark, data_dir))
     bars = table_stream(spark, data_dir, "price_bars", schemas.PRICE_BARS)

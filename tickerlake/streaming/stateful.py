@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from typing import Iterator
 
 import pandas as pd
@@ -19,80 +20,80 @@ from tickerlake.operators.sentiment import Lexicon
 from tickerlake.streaming.sinks import ChangeLogTable
 
 PRICE_CHANGE_SCHEMA = ("ticker string, date date, close double, previous double, "
-                       "change double, change_percent double, last_seq long, "
-                       "final boolean, late_bars long")
-PRICE_STATE_SCHEMA = ("prev_date date, prev_close double, cur_date date, "
-                      "cur_close double, cur_seq long, late_bars long")
+                       "change double, change_percent double, last_seq long, version long")
+PRICE_STATE_SCHEMA = "days array<int>, seqs array<long>, closes array<double>, version long"
 
+_EPOCH = dt.date(1970, 1, 1).toordinal()
 
-def _same_month(a, b) -> bool:
-    return a is not None and b is not None and a.year == b.year and a.month == b.month
 
+def _day_number(day) -> int:
+    return day.toordinal() - _EPOCH
 
-def _quote(ticker, date, close, prev_date, prev_close, seq, final, late):
-    previous = close
-    if _same_month(prev_date, date) and prev_close is not None and prev_close != 0.0:
-        previous = prev_close
-    change = close - previous
-    pct = 0.0 if previous == 0.0 else change / previous * 100.0
-    return (ticker, date, close, previous, change, pct, seq, final, late)
 
+def _day(number: int) -> dt.date:
+    return dt.date.fromordinal(number + _EPOCH)
 
-def carry_last_close(key: tuple, batches: Iterator[pd.DataFrame],
-                     state: GroupState) -> Iterator[pd.DataFrame]:
-    """Advance one ticker's state with the bars of a micro-batch.
 
-    State: the last closed day (date, close) and the open day (date, close of
-    its highest ``seq`` so far).  A bar of a later day closes the open day,
-    which is emitted as final; the open day is emitted as provisional after
-    every batch that touched it.  Bars of a day before the open day arrive
-    too late to change emitted quotes and are only counted.  The previous
-    close resets at each calendar month, and a zero previous close counts as
-    missing.  State is one row per ticker.
+def carry_daily_closes(key: tuple, batches: Iterator[pd.DataFrame],
+                       state: GroupState) -> Iterator[pd.DataFrame]:
+    """Advance one ticker's daily close series with the bars of a micro-batch.
+
+    State holds the ticker's daily series -- for each trading day, the close
+    of its highest ``seq`` -- so it grows with the calendar, not with the
+    number of bars.  A bar that changes a day's close (a new day, a later
+    bar of the open day, or a bar arriving late for an old day) re-emits that
+    day and the following days of its month, whose previous close it is; the
+    previous close resets at each calendar month and a zero one counts as
+    missing.  Every emission of a micro-batch carries the next ``version``,
+    so the newest version per (ticker, date) is the current quote whatever
+    the order and batching of the bars.
 
     The bars arrive as a stream of Arrow batches; each is reduced at once to
-    its last bar per day, so memory grows with the days in a micro-batch, not
-    with the bars of a busy ticker.
+    its last bar per day, so memory follows the days of a micro-batch, not
+    the bars of a busy ticker.
     """
     ticker = key[0]
+    series: dict[int, tuple[int, float]] = {}
+    version = 0
     if state.exists:
-        prev_date, prev_close, cur_date, cur_close, cur_seq, late = state.get
-    else:
-        prev_date = prev_close = cur_date = cur_close = cur_seq = None
-        late = 0
-    days: dict = {}      # date -> (seq, close) of the highest seq seen
-    counts: dict = {}    # date -> bars seen
+        days, seqs, closes, version = state.get
+        series = {int(d): (int(q), float(c)) for d, q, c in zip(days, seqs, closes)}
+    changed: dict[tuple[int, int], int] = {}   # (year, month) -> earliest changed day
     for chunk in batches:
         if chunk.empty:
             continue
         last = chunk.loc[chunk.groupby("date")["seq"].idxmax(), ["date", "seq", "close"]]
         for day, seq, close in last.itertuples(index=False):
-            held = days.get(day)
-            if held is None or seq > held[0]:
-                days[day] = (int(seq), float(close))
-        for day, n in chunk.groupby("date").size().items():
-            counts[day] = counts.get(day, 0) + int(n)
+            n = _day_number(day)
+            held = series.get(n)
+            if held is None or int(seq) > held[0]:
+                series[n] = (int(seq), float(close))
+                month = (day.year, day.month)
+                changed[month] = min(changed.get(month, n), n)
+    if not changed:
+        return
+    version += 1
+    ordered = sorted(series)
     out = []
-    for day in sorted(days):
-        seq, close = days[day]
-        if cur_date is None or day > cur_date:
-            if cur_date is not None:
-                out.append(_quote(ticker, cur_date, cur_close, prev_date, prev_close,
-                                  cur_seq, True, late))
-                prev_date, prev_close = cur_date, cur_close
-            cur_date, cur_close, cur_seq = day, close, seq
-        elif day == cur_date:
-            if seq > cur_seq:
-                cur_close, cur_seq = close, seq
-        else:
-            late += counts[day]
-    if days:
-        out.append(_quote(ticker, cur_date, cur_close, prev_date, prev_close, cur_seq,
-                          False, late))
-        state.update((prev_date, prev_close, cur_date, cur_close, cur_seq, late))
-    if out:
-        yield pd.DataFrame(out, columns=["ticker", "date", "close", "previous", "change",
-                                         "change_percent", "last_seq", "final", "late_bars"])
+    for (year, month), first_changed in changed.items():
+        previous_close = None
+        for n in ordered:
+            day = _day(n)
+            if (day.year, day.month) != (year, month):
+                continue
+            seq, close = series[n]
+            if n >= first_changed:
+                previous = close
+                if previous_close is not None and previous_close != 0.0:
+                    previous = previous_close
+                change = close - previous
+                pct = 0.0 if previous == 0.0 else change / previous * 100.0
+                out.append((ticker, day, close, previous, change, pct, seq, version))
+            previous_close = close
+    state.update(([int(n) for n in ordered], [series[n][0] for n in ordered],
+                  [series[n][1] for n in ordered], version))
+    yield pd.DataFrame(out, columns=["ticker", "date", "close", "previous", "change",
+                                     "change_percent", "last_seq", "version"])
 
 
 def price_change_stream(bars: DataFrame, dictionary: TickerDictionary) -> DataFrame:
@@ -100,7 +101,7 @@ def price_change_stream(bars: DataFrame, dictionary: TickerDictionary) -> DataFr
     usable = (bars.where(F.col("ticker").isin(dictionary.symbols) & is_usable_double("close"))
               .select("ticker", "date", "seq", "close"))
     return usable.groupBy("ticker").applyInPandasWithState(
-        carry_last_close, PRICE_CHANGE_SCHEMA, PRICE_STATE_SCHEMA, "append",
+        carry_daily_closes, PRICE_CHANGE_SCHEMA, PRICE_STATE_SCHEMA, "append",
         GroupStateTimeout.NoTimeout)
 
 
@@ -118,14 +119,13 @@ def start_price_change_stream(bars: DataFrame, dictionary: TickerDictionary,
 def latest_price_changes(emitted: DataFrame) -> DataFrame:
     """The newest emitted quote per (ticker, date), rounded like the batch job."""
     latest = (emitted.groupBy("ticker", "date")
-              .agg(F.max_by(F.struct("close", "change", "change_percent", "final",
-                                     "late_bars"), "last_seq").alias("q")))
+              .agg(F.max_by(F.struct("close", "change", "change_percent", "last_seq"),
+                            "version").alias("q")))
     return latest.select("ticker", "date",
                          round_half_even("q.close").alias("current_price"),
                          round_half_even("q.change").alias("change"),
                          round_half_even("q.change_percent").alias("change_percent"),
-                         F.col("q.final").alias("final"),
-                         F.col("q.late_bars").alias("late_bars"))
+                         F.col("q.last_seq").alias("last_seq"))
 
 
 def daily_sentiment_stream(comments: DataFrame, posts: DataFrame,
