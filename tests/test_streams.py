@@ -183,3 +183,10 @@ def test_registered_price_stream_matches_sql(spark, sf001):
     from tests.compare import assert_same_rows, duckdb_result
     assert_same_rows(streams.stream_price_change(spark, sf001),
                      duckdb_result(sf001, prices.STREAM_PRICE_CHANGE_SQL))
+
+
+def test_registered_sentiment_stream_matches_sql(spark, sf001):
+    from tests.compare import assert_same_rows, duckdb_result
+    assert_same_rows(streams.stream_daily_stock_sentiment(spark, sf001),
+                     duckdb_result(sf001, forum.STREAM_DAILY_STOCK_SENTIMENT_SQL),
+                     rel=1e-7, abs_tol=1e-9)

@@ -230,6 +230,18 @@ SELECT date, stock, sum(score * mentions) / sum(mentions) AS average_sentiment,
 FROM scored GROUP BY date, stock
 """
 
+# The streamed daily sentiment ends equal to the daily sentiment of every
+# post of the forum, whatever its age.
+STREAM_DAILY_STOCK_SENTIMENT_SQL = f"""
+WITH {_mention_sql_ctes(
+    "post_id IN (SELECT post_id FROM forum_posts "
+    f"WHERE {_ASCII_LOWER_SQL.format('forum')} = 'stocks')")},
+{_scored_sql_ctes()}
+SELECT date, stock, sum(score * mentions) / sum(mentions) AS average_sentiment,
+       CAST(count(*) AS INTEGER) AS comment_count
+FROM scored GROUP BY date, stock
+"""
+
 DAILY_STOCK_SENTIMENT_BY_FORUM_SQL = f"""
 WITH {_mention_sql_ctes(_recent_post_filter(None))},
 {_scored_sql_ctes()},
