@@ -37,7 +37,7 @@ def _norm(v):
 
 def _sort_key(row):
     return tuple(("\x00" if v is None else "\x01nan" if isinstance(v, float) and math.isnan(v)
-                  else f"{v:.6e}" if isinstance(v, float) else str(v)) for v in row)
+                  else f"{v + 0.0:.6e}" if isinstance(v, float) else str(v)) for v in row)
 
 
 def same_value(a, b, rel: float, abs_tol: float) -> bool:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tickerlake.operators import messages as mops
 from tickerlake.operators import prices as pops
 from tickerlake.plans import forum as forum_jobs
-from tickerlake.plans.prices import _dictionary
+from tickerlake.plans.prices import DAILY_PRICE_CHANGES_SQL, _dictionary
 from tickerlake.sources import (
     read_price_bars,
     read_quote_messages,
@@ -140,3 +140,159 @@ def quote_bar_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.select("ticker", "date", status.alias("status"),
                          F.col("t_price").alias("topic_price"),
                          F.col("b_price").alias("bars_price"))
+
+
+# The message rules in plain SQL (DuckDB's JSON functions, which accept a
+# bare NaN): a payload must be one JSON object, and each field counts only
+# when its JSON type fits its column.
+def _json_field(path: str, kind: str) -> str:
+    if kind == "text":
+        return (f"CASE WHEN malformed THEN NULL WHEN json_type(raw, '{path}') = 'VARCHAR' "
+                f"THEN json_extract_string(raw, '{path}') END")
+    if kind == "int":
+        return (f"CASE WHEN malformed THEN NULL WHEN json_type(raw, '{path}') IN ('BIGINT', "
+                f"'UBIGINT') THEN TRY_CAST(json_extract_string(raw, '{path}') AS INTEGER) END")
+    return (f"CASE WHEN malformed THEN NULL WHEN json_type(raw, '{path}') IN ('DOUBLE', 'BIGINT', "
+            f"'UBIGINT') THEN CAST(json_extract_string(raw, '{path}') AS DOUBLE) END")
+
+
+def _envelope_sql(table: str, key: bool = False) -> str:
+    key_col = "CASE WHEN key IS NULL THEN NULL ELSE decode(key) END AS message_key, " if key else ""
+    return (
+        f"m AS (SELECT partition, \"offset\", timestamp, {key_col}"
+        f"CASE WHEN value IS NULL THEN NULL ELSE decode(value) END AS raw FROM {table}),\n"
+        "e AS (SELECT *, CASE WHEN raw IS NULL OR NOT coalesce(json_valid(raw), FALSE) THEN TRUE\n"
+        "                     ELSE json_type(raw) <> 'OBJECT' END AS malformed FROM m)")
+
+
+_ISO_DATE_SQL = ("CASE WHEN regexp_full_match({0}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+                 "THEN TRY_CAST({0} AS DATE) END")
+
+_QUOTES_CTE = (
+    _envelope_sql("quote_messages") + ",\n"
+    "p AS (SELECT partition, \"offset\", timestamp, raw, malformed,\n"
+    f"  {_json_field('$.Ticker', 'text')} AS ticker,\n"
+    f"  {_json_field('$.\"Current Price\"', 'num')} AS current_price,\n"
+    f"  {_json_field('$.Change', 'num')} AS change,\n"
+    f"  {_json_field('$.\"Change (%)\"', 'num')} AS change_percent,\n"
+    f"  {_json_field('$.Date', 'text')} AS date_text FROM e),\n"
+    f"q AS (SELECT *, {_ISO_DATE_SQL.format('date_text')} AS date FROM p),\n"
+    "v AS (SELECT *, CASE WHEN malformed THEN 'malformed'\n"
+    "  WHEN current_price IS NULL THEN 'current_price' WHEN change IS NULL THEN 'change'\n"
+    "  WHEN change_percent IS NULL THEN 'change_percent' WHEN date IS NULL THEN 'date'\n"
+    "  WHEN length(ticker) > 10 THEN 'ticker_length' END AS reason FROM q)")
+
+_SENTIMENT_CTE = (
+    _envelope_sql("sentiment_messages", key=True) + ",\n"
+    "s AS (SELECT partition, \"offset\", timestamp, message_key, raw, malformed,\n"
+    f"  {_json_field('$.date', 'text')} AS date,\n"
+    f"  {_json_field('$.stock', 'text')} AS stock,\n"
+    f"  {_json_field('$.average_sentiment', 'num')} AS average_sentiment,\n"
+    f"  {_json_field('$.comment_count', 'int')} AS comment_count FROM e)")
+
+PARSE_QUOTE_MESSAGES_SQL = f"""
+WITH {_QUOTES_CTE}
+SELECT partition, "offset" AS offset, ticker, current_price, change, change_percent, date, malformed
+FROM v
+"""
+
+QUOTE_MESSAGE_REJECTS_SQL = f"""
+WITH {_QUOTES_CTE}
+SELECT partition, "offset" AS offset, reason, raw FROM v WHERE reason IS NOT NULL
+"""
+
+PARSE_SENTIMENT_MESSAGES_SQL = f"""
+WITH {_SENTIMENT_CTE}
+SELECT partition, "offset" AS offset, message_key, date, stock, average_sentiment,
+       comment_count, malformed
+FROM s
+"""
+
+QUOTE_REPLAY_REPORT_SQL = f"""
+WITH {_QUOTES_CTE}
+SELECT ticker, date, count(*) AS messages,
+       count(DISTINCT (current_price + 0.0, change + 0.0, change_percent + 0.0)) AS distinct_values,
+       min(timestamp) AS first_seen, max(timestamp) AS last_seen
+FROM v WHERE reason IS NULL AND ticker IS NOT NULL GROUP BY ticker, date
+"""
+
+SENTIMENT_REVISION_REPORT_SQL = f"""
+WITH {_SENTIMENT_CTE}
+SELECT date, stock, count(*) AS messages,
+       count(DISTINCT (average_sentiment, comment_count)) AS versions,
+       min(comment_count) AS min_comment_count, max(comment_count) AS max_comment_count,
+       arg_max(comment_count, (timestamp, partition, "offset")) AS latest_comment_count
+FROM s WHERE NOT malformed AND date IS NOT NULL AND stock IS NOT NULL
+GROUP BY date, stock
+"""
+
+LATE_QUOTE_ARRIVALS_SQL = f"""
+WITH {_QUOTES_CTE},
+w AS (SELECT partition, "offset", ticker, date,
+             max(date) OVER (PARTITION BY partition, ticker ORDER BY "offset"
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_seen_date
+      FROM v WHERE reason IS NULL AND ticker IS NOT NULL)
+SELECT partition, "offset" AS offset, ticker, date, max_seen_date FROM w WHERE date < max_seen_date
+"""
+
+QUOTE_LATEST_UPSERT_SQL = f"""
+WITH {_QUOTES_CTE}
+SELECT ticker, date,
+       arg_max(current_price, (timestamp, partition, "offset")) AS current_price,
+       arg_max(change, (timestamp, partition, "offset")) AS change,
+       arg_max(change_percent, (timestamp, partition, "offset")) AS change_percent,
+       count(*) AS versions
+FROM v WHERE reason IS NULL AND ticker IS NOT NULL GROUP BY ticker, date
+"""
+
+SENTIMENT_LATEST_UPSERT_SQL = f"""
+WITH {_SENTIMENT_CTE},
+d AS (SELECT *, {_ISO_DATE_SQL.format('date')} AS day FROM s)
+SELECT day AS date, stock,
+       arg_max(average_sentiment, (timestamp, partition, "offset")) AS average_sentiment,
+       arg_max(comment_count, (timestamp, partition, "offset")) AS comment_count,
+       count(*) AS versions
+FROM d WHERE NOT malformed AND stock IS NOT NULL AND day IS NOT NULL GROUP BY day, stock
+"""
+
+QUOTES_TO_SQL_SQL = f"""
+WITH {_QUOTES_CTE}
+SELECT ticker, current_price, change, change_percent, date FROM v WHERE reason IS NULL
+"""
+
+SENTIMENT_TO_STORES_SQL = f"""
+WITH {_SENTIMENT_CTE}
+SELECT date, stock, average_sentiment, comment_count FROM s WHERE NOT malformed
+"""
+
+QUOTES_SQL_REPLAY_SAFE_LOAD_SQL = f"""
+WITH {_QUOTES_CTE}
+SELECT DISTINCT ticker, current_price, change, change_percent, date FROM v WHERE reason IS NULL
+"""
+
+SENTIMENT_REPLAY_SAFE_LOAD_SQL = f"""
+WITH {_SENTIMENT_CTE}
+SELECT DISTINCT date, stock, average_sentiment, comment_count FROM s WHERE NOT malformed
+"""
+
+LAKE_TABLE_PROFILE_SQL = f"""
+WITH {_QUOTES_CTE},
+n AS (SELECT count(*) AS row_count FROM v WHERE NOT malformed)
+SELECT c.position, c.column_name, c.data_type, n.row_count
+FROM (VALUES (1, 'Ticker', 'string'), (2, 'Current Price', 'double'), (3, 'Change', 'double'),
+             (4, 'Change (%)', 'double'), (5, 'Date', 'string'), (6, 'Year', 'string'),
+             (7, 'Month', 'string')) AS c(position, column_name, data_type), n
+"""
+
+QUOTE_BAR_RECONCILIATION_SQL = f"""
+WITH t AS (SELECT * FROM ({QUOTE_LATEST_UPSERT_SQL}) u WHERE ticker IN (SELECT ticker FROM tickers)),
+b AS ({DAILY_PRICE_CHANGES_SQL})
+SELECT coalesce(t.ticker, b.ticker) AS ticker, coalesce(t.date, b.date) AS date,
+       CASE WHEN b.ticker IS NULL THEN 'only_topic' WHEN t.ticker IS NULL THEN 'only_bars'
+            WHEN t.current_price IS NOT DISTINCT FROM b.current_price
+             AND t.change IS NOT DISTINCT FROM b.change
+             AND t.change_percent IS NOT DISTINCT FROM b.change_percent THEN 'match'
+            ELSE 'differs' END AS status,
+       t.current_price AS topic_price, b.current_price AS bars_price
+FROM t FULL OUTER JOIN b ON t.ticker = b.ticker AND t.date = b.date
+"""
