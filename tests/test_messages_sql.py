@@ -20,6 +20,7 @@ CASES = [
     (streams.sentiment_replay_safe_load, messages.SENTIMENT_REPLAY_SAFE_LOAD_SQL),
     (streams.lake_table_profile, messages.LAKE_TABLE_PROFILE_SQL),
     (messages.quote_bar_reconciliation, messages.QUOTE_BAR_RECONCILIATION_SQL),
+    (streams.quotes_to_lake, messages.QUOTES_TO_LAKE_SQL),
 ]
 
 

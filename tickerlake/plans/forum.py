@@ -536,6 +536,28 @@ def sentiment_lead_correlation(spark: SparkSession, data_dir: str, forum: str =
     return stats.select("stock", "pairs", F.when(valid, F.col("_r")).alias("correlation"))
 
 
+# Thread depth in SQL: every comment walks up its parents one step at a time
+# (bounded by the number of comments, which ends loops).
+COMMENT_THREAD_DEPTH_SQL = """
+WITH RECURSIVE n AS (SELECT DISTINCT comment_id, post_id, parent_id FROM forum_comments),
+total AS (SELECT count(*) AS c FROM n),
+walk(comment_id, cur, parent, steps) AS (
+  SELECT comment_id, comment_id, parent_id, 1 FROM n
+  UNION ALL
+  SELECT w.comment_id, p.comment_id, p.parent_id, w.steps + 1
+  FROM walk w JOIN n p ON p.comment_id = w.parent
+  WHERE w.parent IS NOT NULL AND w.steps <= (SELECT c FROM total)),
+ends AS (
+  SELECT comment_id, arg_max({'cur': cur, 'parent': parent}, steps) AS last,
+         max(steps) AS steps
+  FROM walk GROUP BY comment_id)
+SELECT n.comment_id, n.post_id,
+       CASE WHEN e.last.parent IS NULL THEN CAST(e.steps AS INTEGER) END AS depth,
+       CASE WHEN e.last.parent IS NULL THEN e.last.cur END AS root_comment_id
+FROM n JOIN ends e ON e.comment_id = n.comment_id
+"""
+
+
 def comment_thread_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Depth and top-level ancestor of every comment (placeholders included).
 

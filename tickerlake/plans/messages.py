@@ -221,7 +221,7 @@ WITH {_SENTIMENT_CTE}
 SELECT date, stock, count(*) AS messages,
        count(DISTINCT (average_sentiment, comment_count)) AS versions,
        min(comment_count) AS min_comment_count, max(comment_count) AS max_comment_count,
-       arg_max(comment_count, (timestamp, partition, "offset")) AS latest_comment_count
+       arg_max({{'v': comment_count}}, (timestamp, partition, "offset")).v AS latest_comment_count
 FROM s WHERE NOT malformed AND date IS NOT NULL AND stock IS NOT NULL
 GROUP BY date, stock
 """
@@ -249,8 +249,8 @@ SENTIMENT_LATEST_UPSERT_SQL = f"""
 WITH {_SENTIMENT_CTE},
 d AS (SELECT *, {_ISO_DATE_SQL.format('date')} AS day FROM s)
 SELECT day AS date, stock,
-       arg_max(average_sentiment, (timestamp, partition, "offset")) AS average_sentiment,
-       arg_max(comment_count, (timestamp, partition, "offset")) AS comment_count,
+       arg_max({{'v': average_sentiment}}, (timestamp, partition, "offset")).v AS average_sentiment,
+       arg_max({{'v': comment_count}}, (timestamp, partition, "offset")).v AS comment_count,
        count(*) AS versions
 FROM d WHERE NOT malformed AND stock IS NOT NULL AND day IS NOT NULL GROUP BY day, stock
 """
@@ -296,3 +296,11 @@ SELECT coalesce(t.ticker, b.ticker) AS ticker, coalesce(t.date, b.date) AS date,
        t.current_price AS topic_price, b.current_price AS bars_price
 FROM t FULL OUTER JOIN b ON t.ticker = b.ticker AND t.date = b.date
 """
+
+QUOTES_TO_LAKE_SQL = f"""
+WITH {_QUOTES_CTE}
+SELECT ticker AS "Ticker", current_price AS "Current Price", change AS "Change",
+       change_percent AS "Change (%)", date_text AS "Date",
+       strftime(date, '%Y') AS "Year", strftime(date, '%m') AS "Month"
+FROM v WHERE NOT malformed
+"""
