@@ -58,8 +58,9 @@ def strict_fields(text: Column, parsed: Column, schema: StructType) -> Column:
     any_suspicious = F.lit(False)
     for _, _, suspicious in checks:
         any_suspicious = any_suspicious | suspicious
-    # Parsed strictly only for the rare rows that need it.
-    variant = F.when(any_suspicious, F.try_parse_json(text))
+    # Only the rare suspicious rows are parsed strictly; every other row
+    # keeps the parsed struct as it is.
+    variant = F.try_parse_json(text)
     fields = []
     for f, value, suspicious in checks:
         kind = F.schema_of_variant(
@@ -72,7 +73,7 @@ def strict_fields(text: Column, parsed: Column, schema: StructType) -> Column:
             fits = F.lit(True)
         checked = F.when(variant.isNull() | F.coalesce(fits, F.lit(False)), value)
         fields.append(F.when(suspicious, checked).otherwise(value).alias(f.name))
-    return F.struct(*fields)
+    return F.when(any_suspicious, F.struct(*fields)).otherwise(parsed)
 
 
 def is_iso_date_text(text: Column) -> Column:

@@ -38,6 +38,17 @@ def _parsed_once(raw: Column, schema, name: str) -> Column:
         (~F.coalesce(is_json_object(raw), F.lit(False))).alias("malformed"))))
 
 
+def _checked_once(parsed: DataFrame, name: str, schema) -> DataFrame:
+    """Replace struct ``name`` by its type-checked fields, computed once.
+
+    Also emitted through a one-row generator, so that filters on the checked
+    fields are not rewritten into repeated evaluations of the check.
+    """
+    others = [c for c in parsed.columns if c != name]
+    checked = F.struct(strict_fields(F.col("raw"), F.col(name), schema).alias(name))
+    return parsed.select(*others, F.inline(F.array(checked)))
+
+
 def decode_value(messages: DataFrame) -> DataFrame:
     """Add ``raw``: the payload bytes decoded as UTF-8 text."""
     return messages.withColumn("raw", F.col("value").cast("string"))
@@ -53,8 +64,7 @@ def parse_quotes(messages: DataFrame) -> DataFrame:
     decoded = messages.select("partition", "offset", "timestamp", raw.alias("raw"))
     parsed = decoded.select("partition", "offset", "timestamp", "raw",
                             _parsed_once(F.col("raw"), schemas.QUOTE_PAYLOAD, "q"))
-    parsed = parsed.withColumn(
-        "q", strict_fields(F.col("raw"), F.col("q"), schemas.QUOTE_PAYLOAD))
+    parsed = _checked_once(parsed, "q", schemas.QUOTE_PAYLOAD)
     ok = ~F.col("malformed")
     date_text = F.when(ok, F.col("q.Date"))
     return parsed.select(
@@ -111,8 +121,7 @@ def parse_sentiment(messages: DataFrame) -> DataFrame:
                               raw.alias("raw"))
     parsed = decoded.select("partition", "offset", "timestamp", "message_key", "raw",
                             _parsed_once(F.col("raw"), schemas.SENTIMENT_PAYLOAD, "s"))
-    parsed = parsed.withColumn(
-        "s", strict_fields(F.col("raw"), F.col("s"), schemas.SENTIMENT_PAYLOAD))
+    parsed = _checked_once(parsed, "s", schemas.SENTIMENT_PAYLOAD)
     ok = ~F.col("malformed")
     return parsed.select(
         "partition", "offset", "timestamp", "message_key", "raw",
