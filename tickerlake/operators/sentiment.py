@@ -50,12 +50,22 @@ class Lexicon:
         return F.map_from_arrays(F.array(*[F.lit(t) for t, _ in self.entries]),
                                  F.array(*[F.lit(v) for _, v in self.entries]))
 
+    def lookup(self, token: Column) -> Column:
+        """Valence of ``token``, or null when it is not in the lexicon.
+
+        A hashed set test comes first, so most tokens (not in the lexicon)
+        never reach the map lookup.
+        """
+        if not self.entries:
+            return F.lit(None).cast("double")
+        return F.when(token.isin(*[t for t, _ in self.entries]),
+                      F.try_element_at(self.valence_map(), token))
+
     def raw_sum(self, text: Column) -> Column:
         """Sum of valences over the tokens of ``text``, left to right."""
-        valences = self.valence_map()
         return F.aggregate(
             lexicon_tokens(text), F.lit(0.0),
-            lambda acc, tok: acc + F.coalesce(F.try_element_at(valences, tok), F.lit(0.0)))
+            lambda acc, tok: acc + F.coalesce(self.lookup(tok), F.lit(0.0)))
 
     def with_score(self, df: DataFrame, text: str, when: Column | None = None,
                    name: str = "score") -> DataFrame:

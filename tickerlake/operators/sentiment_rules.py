@@ -91,17 +91,17 @@ def _let(value: Column, body) -> Column:
 def with_rule_score(df: DataFrame, text: str, lexicon: Lexicon,
                     name: str = "score") -> DataFrame:
     """Add the compound score of column ``text`` in [-1, 1], four decimals."""
-    lex = lexicon.valence_map()
     boost = _booster_map()
-    negate = F.array(*[F.lit(w) for w in NEGATE])
     out = df.withColumn("_w", _words(F.col(text)))
     out = out.withColumn("_lw", F.transform("_w", lambda w: F.lower(w)))
     out = out.withColumn("_up", F.transform(
         "_w", lambda w: (w == F.upper(w)) & (F.upper(w) != F.lower(w))))
-    out = out.withColumn("_base", F.transform("_lw", lambda w: F.try_element_at(lex, w)))
-    out = out.withColumn("_boost", F.transform("_lw", lambda w: F.try_element_at(boost, w)))
+    boost_words = BOOSTERS_UP + BOOSTERS_DOWN
+    out = out.withColumn("_base", F.transform("_lw", lexicon.lookup))
+    out = out.withColumn("_boost", F.transform(
+        "_lw", lambda w: F.when(w.isin(*boost_words), F.try_element_at(boost, w))))
     out = out.withColumn("_neg", F.transform(
-        "_lw", lambda w: F.array_contains(negate, w) | w.contains("n't")))
+        "_lw", lambda w: w.isin(*NEGATE) | w.contains("n't")))
     n = F.size("_w")
     caps = F.size(F.filter("_up", lambda b: b))
     out = out.withColumn("_capdiff", (n - caps > 0) & (n - caps < n))
