@@ -69,10 +69,12 @@ def _words(text: Column) -> Column:
     two characters or fewer."""
     raw = F.filter(F.split(text, r"(?U)\s+"), lambda w: w != F.lit(""))
 
-    def strip(w: Column) -> Column:
-        return F.regexp_replace(w, f"^{_PUNCT}+|{_PUNCT}+$", "")
+    def keep_or_strip(w: Column) -> Column:
+        stripped = F.regexp_replace(w, f"^{_PUNCT}+|{_PUNCT}+$", "")
+        return F.aggregate(F.array(stripped), w,
+                           lambda word, s: F.when(F.length(s) <= 2, word).otherwise(s))
 
-    return F.transform(raw, lambda w: F.when(F.length(strip(w)) <= 2, w).otherwise(strip(w)))
+    return F.transform(raw, keep_or_strip)
 
 
 def _booster_map() -> Column:
