@@ -63,7 +63,8 @@ def _selected_comments(spark: SparkSession, data_dir: str, forum: str | None,
                        as_of: float | None, days: float) -> DataFrame:
     posts = read_forum_posts(spark, data_dir)
     selected = fops.recent_posts(posts, forum, _as_of(posts, as_of), days)
-    return fops.comments_of_posts(_real_comments(spark, data_dir), selected)
+    comments = mops.real_comments(read_forum_comments(spark, data_dir))
+    return spread(fops.comments_of_posts(comments, selected))
 
 
 def recent_forum_posts(spark: SparkSession, data_dir: str, forum: str = "stocks",
