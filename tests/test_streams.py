@@ -190,3 +190,30 @@ def test_registered_sentiment_stream_matches_sql(spark, sf001):
     assert_same_rows(streams.stream_daily_stock_sentiment(spark, sf001),
                      duckdb_result(sf001, forum.STREAM_DAILY_STOCK_SENTIMENT_SQL),
                      rel=1e-7, abs_tol=1e-9)
+
+
+def test_replay_safe_logic_for_database_tables(spark, scratch_dir):
+    # A stand-in for a database table (made-up URL): rows live in a Parquet folder.
+    from tickerlake.streaming.loaders import append_new_rows_jdbc
+    from tickerlake.streaming.sinks import JdbcTable
+
+    class FolderTable(JdbcTable):
+        def read(self, spark):
+            return spark.read.schema(schemas.SENTIMENT_ROW).parquet(self.table)
+
+        def append(self, df):
+            df.write.mode("append").parquet(self.table)
+
+    path = os.path.join(scratch_dir, "t")
+    spark.createDataFrame([], schemas.SENTIMENT_ROW).write.parquet(path)
+    table = FolderTable("jdbc:made-up://nowhere", path)
+    cols = [f.name for f in schemas.SENTIMENT_ROW.fields]
+    batch = spark.createDataFrame(
+        [("2024-06-01", "QRVX", 0.5, 3), ("2024-06-01", "QRVX", 0.5, 3),
+         (None, "QRVX", float("nan"), None), ("2024-06-02", "HLMN", 0.1, 1)],
+        schemas.SENTIMENT_ROW)
+    append_new_rows_jdbc(batch, table, cols)
+    append_new_rows_jdbc(batch, table, cols)
+    revised = spark.createDataFrame([("2024-06-01", "QRVX", 0.6, 2)], schemas.SENTIMENT_ROW)
+    append_new_rows_jdbc(revised, table, cols)
+    assert table.read(spark).count() == 4

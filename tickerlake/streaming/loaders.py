@@ -208,6 +208,29 @@ def append_new_rows(rows: DataFrame, table_path: str, columns: list[str],
      .write.mode("append").partitionBy(PART_COL).parquet(table_path))
 
 
+def append_new_rows_jdbc(rows: DataFrame, table: JdbcTable, columns: list[str],
+                         date_col: str = "date") -> None:
+    """As ``append_new_rows``, for a table in an external database.
+
+    The stored rows compared with the batch are read through JDBC with the
+    batch's dates as a pushed-down ``IN`` filter, so the database returns
+    only those days.
+    """
+    spark = rows.sparkSession
+    fresh = rows.select(*columns).distinct()
+    stored = table.read(spark).select(*columns)
+    values = [r[0] for r in fresh.select(date_col).distinct()
+              .limit(MAX_PRUNE_VALUES + 1).collect()]
+    if len(values) <= MAX_PRUNE_VALUES:
+        present = [v for v in values if v is not None]
+        cond = F.col(date_col).isin(present) if present else F.lit(False)
+        if len(present) < len(values):
+            cond = cond | F.col(date_col).isNull()
+        stored = stored.where(cond)
+    cond = [fresh[c].eqNullSafe(stored[c]) for c in columns]
+    table.append(fresh.join(stored, cond, "left_anti"))
+
+
 def read_parquet_table(spark, path: str, schema, with_partition: bool = False) -> DataFrame:
     """A replay-safe table read back with its columns in schema order."""
     full = StructType(schema.fields + [StructField(PART_COL, StringType())])
@@ -221,42 +244,59 @@ def _create_parquet_table(spark, path: str, schema) -> None:
     spark.createDataFrame([], full).write.mode("append").partitionBy(PART_COL).parquet(path)
 
 
-def start_quotes_replay_safe_load(messages: DataFrame, table_path: str, rejects_path: str,
-                                  checkpoint_dir: str,
+def _replay_safe_writer(table: str | JdbcTable, schema):
+    """The foreachBatch function appending only new rows to ``table``.
+
+    ``table`` is a Parquet folder (created when missing) or a JDBC table.
+    """
+    columns = [f.name for f in schema.fields]
+    if isinstance(table, JdbcTable):
+        return lambda df, _id: append_new_rows_jdbc(df, table, columns)
+    return lambda df, _id: append_new_rows(df, table, columns, schema)
+
+
+def start_quotes_replay_safe_load(messages: DataFrame, table: str | JdbcTable,
+                                  rejects_path: str, checkpoint_dir: str,
                                   trigger: dict | None = None) -> list[StreamingQuery]:
     """Append valid quotes, skipping any row already stored on all columns.
 
     Replaying the topic, retrying a batch or restarting on a fresh checkpoint
     adds nothing; a revised value for a (ticker, date) is a new row.
+    ``table`` is a Parquet folder or a ``JdbcTable``.
     """
     spark = messages.sparkSession
-    _create_parquet_table(spark, table_path, schemas.QUOTE_ROW)
+    if isinstance(table, JdbcTable):
+        table.ensure(spark)
+    else:
+        _create_parquet_table(spark, table, schemas.QUOTE_ROW)
     checked = mops.validate_quotes(messages)
     valid = mops.quote_rows(checked.where(F.col("reason").isNull()))
     rejects = checked.where(F.col("reason").isNotNull()) \
         .select("partition", "offset", "reason", "raw")
-    columns = [f.name for f in schemas.QUOTE_ROW.fields]
     main = (_writer(valid, f"{checkpoint_dir}/table", trigger)
-            .foreachBatch(lambda df, _id: append_new_rows(df, table_path, columns,
-                                                          schemas.QUOTE_ROW))
+            .foreachBatch(_replay_safe_writer(table, schemas.QUOTE_ROW))
             .start())
     side = (_writer(rejects, f"{checkpoint_dir}/rejects", trigger)
             .format("parquet").option("path", rejects_path).start())
     return [main, side]
 
 
-def start_sentiment_replay_safe_load(messages: DataFrame, table_path: str,
+def start_sentiment_replay_safe_load(messages: DataFrame, table: str | JdbcTable,
                                      checkpoint_dir: str,
                                      trigger: dict | None = None) -> StreamingQuery:
-    """Append sentiment rows, skipping any row already stored on all columns."""
+    """Append sentiment rows, skipping any row already stored on all columns.
+
+    ``table`` is a Parquet folder or a ``JdbcTable``.
+    """
     spark = messages.sparkSession
-    _create_parquet_table(spark, table_path, schemas.SENTIMENT_ROW)
+    if isinstance(table, JdbcTable):
+        table.ensure(spark)
+    else:
+        _create_parquet_table(spark, table, schemas.SENTIMENT_ROW)
     parsed = mops.parse_sentiment(messages)
     rows = mops.sentiment_rows(parsed.where(~F.col("malformed")))
-    columns = [f.name for f in schemas.SENTIMENT_ROW.fields]
     return (_writer(rows, f"{checkpoint_dir}/table", trigger)
-            .foreachBatch(lambda df, _id: append_new_rows(df, table_path, columns,
-                                                          schemas.SENTIMENT_ROW))
+            .foreachBatch(_replay_safe_writer(table, schemas.SENTIMENT_ROW))
             .start())
 
 
