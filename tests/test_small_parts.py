@@ -68,3 +68,19 @@ def test_command_line_lists_every_job_and_runs_one(sf001, scratch_dir):
                     "--master", "local[2]"], check=True, cwd=root, timeout=300,
                    capture_output=True)
     assert any(f.endswith(".parquet") for f in os.listdir(out))
+
+
+def test_landed_tables_in_other_formats_give_the_same_quotes(spark, sf001, scratch_dir):
+    from tickerlake import schemas
+    from tickerlake.operators import prices as pops
+    from tickerlake.sources import read_landed, read_price_bars, read_tickers
+    bars = read_price_bars(spark, sf001)
+    d = TickerDictionary.load(read_tickers(spark, sf001))
+    want = sorted(pops.daily_price_changes(bars, d).collect())
+    for fmt in ("csv", "json"):
+        path = os.path.join(scratch_dir, fmt)
+        (bars.write.format(fmt).option("header", "true")
+         .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+         .save(path))
+        again = read_landed(spark, path, schemas.PRICE_BARS, fmt)
+        assert sorted(pops.daily_price_changes(again, d).collect()) == want

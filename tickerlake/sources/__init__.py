@@ -4,6 +4,7 @@ from tickerlake.sources.tables import (
     read_close_downloads,
     read_forum_comments,
     read_forum_posts,
+    read_landed,
     read_lexicon,
     read_price_bars,
     read_quote_messages,
@@ -17,6 +18,7 @@ __all__ = [
     "read_close_downloads",
     "read_forum_comments",
     "read_forum_posts",
+    "read_landed",
     "read_lexicon",
     "read_price_bars",
     "read_quote_messages",

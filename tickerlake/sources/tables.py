@@ -26,6 +26,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
     return reader.parquet(table_path(data_dir, name))
 
 
+def read_landed(spark: SparkSession, path: str, schema: StructType,
+                fmt: str = "parquet", options: dict[str, str] | None = None) -> DataFrame:
+    """A landed table in any file format (Parquet, CSV, JSON lines), schema fixed.
+
+    With an explicit schema nothing is inferred, so a drifting file fails or
+    yields nulls instead of changing column types; malformed CSV/JSON lines
+    are kept with null fields (permissive mode).
+    """
+    reader = spark.read.format(fmt).schema(schema)
+    if fmt == "csv":
+        # Keep symbols exactly as landed: 'QRVX ' is not 'QRVX'.
+        reader = (reader.option("header", "true")
+                  .option("ignoreLeadingWhiteSpace", "false")
+                  .option("ignoreTrailingWhiteSpace", "false"))
+    if fmt in ("csv", "json"):
+        reader = reader.option("mode", "PERMISSIVE")
+    for k, v in (options or {}).items():
+        reader = reader.option(k, v)
+    return reader.load(path)
+
+
 def read_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tracked-symbol dictionary: ``ord int, ticker string, company string``."""
     return read_table(spark, data_dir, "tickers", schemas.TICKERS)
