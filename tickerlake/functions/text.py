@@ -16,6 +16,11 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def ascii_lower_text(text: str) -> str:
+    """Python-side twin of ``ascii_lower`` for parameters."""
+    return text.translate(str.maketrans(_UPPER, _LOWER))
+
+
 def ascii_lower(col: Column | str) -> Column:
     """Lower-case A-Z only; every other character is left as it is."""
     return F.translate(_c(col), _UPPER, _LOWER)

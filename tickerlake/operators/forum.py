@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerlake.functions.text import ascii_lower
+from tickerlake.functions.text import ascii_lower, ascii_lower_text
 from tickerlake.functions.time import SECONDS_PER_DAY, utc_date
 
 
@@ -40,7 +40,7 @@ def recent_posts(posts: DataFrame, forum: str | None, as_of: float,
     since = float(as_of) - float(days) * SECONDS_PER_DAY
     cond = F.col("created_utc") >= F.lit(since)
     if forum is not None:
-        cond = cond & (forum_key() == F.lit(forum.lower()))
+        cond = cond & (forum_key() == F.lit(ascii_lower_text(forum)))
     return posts.where(cond)
 
 

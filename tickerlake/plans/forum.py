@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickerlake.functions.text import ascii_lower_text
 from tickerlake.functions.time import iso_week_start, utc_date
 from tickerlake.operators import forum as fops
 from tickerlake.operators import mentions as mops
@@ -474,7 +475,7 @@ def lookback_excluded_mentions(spark: SparkSession, data_dir: str, forum: str =
     as_of = _as_of(posts, as_of)
     start = as_of - float(days) * 86400
     old_posts = posts.where((F.col("created_utc") < F.lit(start))
-                            & (fops.forum_key() == F.lit(forum.lower())))
+                            & (fops.forum_key() == F.lit(ascii_lower_text(forum))))
     comments = _real_comments(spark, data_dir).where(F.col("created_utc") >= F.lit(start))
     dated = fops.comments_of_posts(comments, old_posts) \
         .withColumn("date", utc_date("created_utc"))

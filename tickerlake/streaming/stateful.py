@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tickerlake.functions.numeric import is_usable_double, round_half_even
+from tickerlake.functions.text import ascii_lower_text
 from tickerlake.functions.time import utc_date
 from tickerlake.operators import mentions as mops
 from tickerlake.operators.dictionary import TickerDictionary
@@ -138,7 +139,8 @@ def daily_sentiment_stream(comments: DataFrame, posts: DataFrame,
     streaming de-duplication on (comment_id, stock), then a streaming
     aggregation keeps exact integer sums per (date, stock).
     """
-    threads = posts.where(forum_key() == F.lit(forum.lower())).select("post_id").distinct()
+    threads = (posts.where(forum_key() == F.lit(ascii_lower_text(forum)))
+               .select("post_id").distinct())
     real = mops.real_comments(comments).join(threads, "post_id", "left_semi")
     dated = real.withColumn("date", utc_date("created_utc"))
     matched = mops.with_mentions(dated, dictionary)
