@@ -50,6 +50,7 @@ def test_scorer_hook(spark):
 
 
 def test_object_store_conf_has_path_style():
+    # Made-up endpoint and credentials for the test.
     conf = object_store_conf("http://store:9000", "key", "secret")
     assert conf["spark.hadoop.fs.s3a.path.style.access"] == "true"
     assert conf["spark.hadoop.fs.s3a.endpoint"] == "http://store:9000"
