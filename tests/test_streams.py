@@ -217,3 +217,21 @@ def test_replay_safe_logic_for_database_tables(spark, scratch_dir):
     revised = spark.createDataFrame([("2024-06-01", "QRVX", 0.6, 2)], schemas.SENTIMENT_ROW)
     append_new_rows_jdbc(revised, table, cols)
     assert table.read(spark).count() == 4
+
+
+def test_change_log_compaction_keeps_the_merged_view(spark, sf001, scratch_dir):
+    from tickerlake.streaming import loaders
+    cols = ["ticker", "date", "current_price", "change", "change_percent", "versions"]
+    msgs = os.path.join(scratch_dir, "msgs")
+    _split_table(sf001, "quote_messages", msgs, parts=6)
+    stream = folder_stream(spark, msgs, schemas.MESSAGE_ENVELOPE, max_files_per_trigger=1)
+    table = ChangeLogTable(os.path.join(scratch_dir, "table"), ["ticker", "date"],
+                           compact_every=2)
+    q = loaders.start_quote_latest_upsert(stream, table, os.path.join(scratch_dir, "ckpt"),
+                                          trigger={"availableNow": True})
+    q.awaitTermination()
+    assert os.path.isdir(os.path.join(scratch_dir, "table", "snapshots"))
+    got = _rows(table.read(spark, cols), cols)
+    want = _rows(messages.latest_quotes(spark, sf001), cols)
+    assert len(got) == len(want)
+    assert all(all(_eq(a, b) for a, b in zip(x, y)) for x, y in zip(got, want))

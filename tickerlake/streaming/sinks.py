@@ -12,8 +12,10 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,22 +77,66 @@ class JdbcTable:
 class ChangeLogTable:
     """Serving table of one current row per key, stored as a change log.
 
-    Each micro-batch appends the rows whose keys changed, tagged with the
-    batch id.  A replayed batch appends the same rows with the same id again,
-    which changes nothing in the merged view, so writes are idempotent.
+    Each micro-batch appends the rows whose keys changed to ``<path>/log``,
+    partitioned by the batch id.  A replayed batch appends the same rows with
+    the same id again, which changes nothing in the merged view, so writes
+    are idempotent.  Reading merges the newest row per key (merge on read).
+
+    ``compact`` (or ``compact_every`` batches) writes the merged view as a
+    snapshot and records it in ``<path>/snapshots_index``; later reads start
+    from the newest snapshot and merge only the log partitions after it, so
+    the read cost follows the table size and the recent changes, not the
+    whole history.  Old log partitions are left for a retention job.
     """
 
     path: str
     keys: list[str]
+    compact_every: int = 0
+
+    BATCH = "log_batch"
+
+    @property
+    def log_path(self) -> str:
+        return f"{self.path}/log"
+
+    @property
+    def index_path(self) -> str:
+        return f"{self.path}/snapshots_index"
 
     def append_changes(self, changes: DataFrame, batch_id: int) -> None:
-        (changes.withColumn("_batch_id", F.lit(int(batch_id)).cast("long"))
-         .write.mode("append").parquet(self.path))
+        (changes.withColumn(self.BATCH, F.lit(int(batch_id)).cast("long"))
+         .write.mode("append").partitionBy(self.BATCH).parquet(self.log_path))
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            self.compact(changes.sparkSession, int(batch_id))
+
+    def _latest_snapshot(self, spark: SparkSession):
+        try:
+            index = spark.read.parquet(self.index_path)
+        except AnalysisException:
+            return None
+        return index.orderBy(F.col("batch").desc()).limit(1).first()
+
+    def _merged(self, spark: SparkSession) -> DataFrame:
+        log = spark.read.parquet(self.log_path)
+        snapshot = self._latest_snapshot(spark)
+        if snapshot is None:
+            rows = log
+        else:
+            base = (spark.read.parquet(snapshot.location)
+                    .withColumn(self.BATCH, F.lit(snapshot.batch).cast("long")))
+            rows = base.unionByName(
+                log.where(F.col(self.BATCH) > F.lit(snapshot.batch)).select(*base.columns))
+        payload = [c for c in rows.columns if c not in self.keys and c != self.BATCH]
+        latest = (rows.groupBy(*self.keys)
+                  .agg(F.max_by(F.struct(*payload), self.BATCH).alias("_row")))
+        return latest.select(*self.keys, *[F.col("_row").getField(c).alias(c) for c in payload])
 
     def read(self, spark: SparkSession, columns: list[str]) -> DataFrame:
-        log = spark.read.parquet(self.path)
-        payload = [c for c in columns if c not in self.keys]
-        latest = (log.groupBy(*self.keys)
-                  .agg(F.max_by(F.struct(*payload), "_batch_id").alias("_row")))
-        return latest.select(*self.keys, *[F.col("_row").getField(c).alias(c) for c in payload]) \
-            .select(*columns)
+        return self._merged(spark).select(*columns)
+
+    def compact(self, spark: SparkSession, batch_id: int) -> None:
+        """Write the merged view as of ``batch_id`` as the new starting snapshot."""
+        location = f"{self.path}/snapshots/{int(batch_id)}-{uuid.uuid4().hex[:12]}"
+        self._merged(spark).write.parquet(location)
+        (spark.createDataFrame([(int(batch_id), location)], "batch long, location string")
+         .write.mode("append").parquet(self.index_path))
