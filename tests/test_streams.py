@@ -2,7 +2,6 @@
 
 import math
 import os
-from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StringType, StructType
+from pyspark.sql.types import DoubleType, StringType, StructType
 
 # Text that Spark may have produced from a non-string JSON value: a number,
 # a boolean, or an object or array.

@@ -20,13 +20,6 @@ def utc_date(epoch_seconds: Column | str) -> Column:
     return F.date_from_unix_date(days)
 
 
-def epoch_seconds_ntz(ts: Column | str) -> Column:
-    """Epoch seconds (double) of a TIMESTAMP_NTZ read as UTC wall time."""
-    micros = F.timestamp_diff(
-        "MICROSECOND", F.lit(_dt.datetime(1970, 1, 1)).cast("timestamp_ntz"), _c(ts))
-    return micros.cast("double") / F.lit(1_000_000.0)
-
-
 def month_start(date: Column | str) -> Column:
     return F.trunc(_c(date), "month")
 

@@ -49,11 +49,6 @@ def _checked_once(parsed: DataFrame, name: str, schema) -> DataFrame:
     return parsed.select(*others, F.inline(F.array(checked)))
 
 
-def decode_value(messages: DataFrame) -> DataFrame:
-    """Add ``raw``: the payload bytes decoded as UTF-8 text."""
-    return messages.withColumn("raw", F.col("value").cast("string"))
-
-
 def parse_quotes(messages: DataFrame) -> DataFrame:
     """One typed row per quote message, malformed ones flagged, none lost.
 
