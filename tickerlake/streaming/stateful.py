@@ -97,11 +97,27 @@ def carry_daily_closes(key: tuple, batches: Iterator[pd.DataFrame],
                                      "change_percent", "last_seq", "version"])
 
 
+BAR_SCHEMA = "ticker string, date date, seq long, close double"
+
+
+def last_bar_per_day(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Reduce each Arrow batch to its highest-``seq`` bar per (ticker, day).
+
+    Runs before the shuffle by ticker, so a ticker with a large share of the
+    bars sends at most one row per day and batch to its state task.
+    """
+    for chunk in batches:
+        if chunk.empty:
+            continue
+        yield chunk.loc[chunk.groupby(["ticker", "date"])["seq"].idxmax()]
+
+
 def price_change_stream(bars: DataFrame, dictionary: TickerDictionary) -> DataFrame:
     """Quotes emitted as bars of dictionary tickers arrive, keyed by ticker."""
     usable = (bars.where(F.col("ticker").isin(dictionary.symbols) & is_usable_double("close"))
               .select("ticker", "date", "seq", "close"))
-    return usable.groupBy("ticker").applyInPandasWithState(
+    reduced = usable.mapInPandas(last_bar_per_day, BAR_SCHEMA)
+    return reduced.groupBy("ticker").applyInPandasWithState(
         carry_daily_closes, PRICE_CHANGE_SCHEMA, PRICE_STATE_SCHEMA, "append",
         GroupStateTimeout.NoTimeout)
 
