@@ -72,3 +72,74 @@ def test_daily_sentiment_independent_of_session_time_zone(spark, sf001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert base == shifted
+
+
+# Made-up dictionary with the awkward shapes of real symbols and names.
+_DICT = [(0, "QRVX", "Quorvex"), (1, "ORBX", "Orbix"), (2, "ORBX-W", "Orbix"),
+         (3, "VLT.A", "Veltaro"), (4, "HF", "Hale & Finch"), (5, "OSK", "Öresund Kraft"),
+         (6, "ZEN", "Zenora")]
+_PIECES = ["QRVX", "qrvx", "$QRVX", "QRVX_x", "éQRVX", "ORBX-W", "ORBXW", "VLT.A", "VLTXA",
+           "orbix's", "ORBIXES", "hale & finch", "HALE  & FINCH", "öresund kraft", "ÖRESUND KRAFT",
+           "ZEN", "Zenora", "zenoras", "HF", "hf", "2HF", " ", "  ", ",", "!", "\n", "\t", "🙂", "x",
+           "Quorvex.", "(QRVX)"]
+
+
+@SETTINGS
+@given(st.lists(st.lists(st.sampled_from(_PIECES), max_size=12).map("".join),
+                min_size=1, max_size=25))
+def test_mentions_match_a_plain_regex_scan(spark, bodies):
+    import regex
+    from tickerlake.operators import mentions as mops
+    from tickerlake.operators.dictionary import TickerDictionary
+    d = TickerDictionary.load(spark.createDataFrame(_DICT, "ord int, ticker string, company string"))
+    word = r"[\p{L}\p{N}_]"
+    sym = regex.compile(rf"(?<!{word})(?:{'|'.join(regex.escape(t) for _, t, _ in _DICT)})(?!{word})")
+    name = regex.compile(rf"(?<!{word})(?:{'|'.join(regex.escape(c) for _, _, c in _DICT)})(?!{word})",
+                         regex.IGNORECASE)
+    first = {}
+    for _, t, c in _DICT:
+        first.setdefault(c.lower(), t)
+    want = {}
+    for i, body in enumerate(bodies):
+        counts = {}
+        for m in sym.findall(body):
+            counts[m] = counts.get(m, 0) + 1
+        for m in name.findall(body):
+            t = first.get(m.lower())
+            if t:
+                counts[t] = counts.get(t, 0) + 1
+        for t, n in counts.items():
+            want[(i, t)] = n
+    df = spark.createDataFrame(list(enumerate(bodies)), "comment_id long, body string")
+    got = {(r.comment_id, r.stock): r.mentions for r in mops.explode_mentions(
+        mops.with_mentions(df, d), keep=["comment_id"]).collect()}
+    assert got == want
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(0, 60),
+                          st.one_of(st.just(0.0), st.floats(0.01, 1000, allow_nan=False))),
+                min_size=1, max_size=40))
+def test_price_changes_match_a_plain_loop(spark, days):
+    import datetime as dt
+    from tickerlake.operators import prices as pops
+    from tickerlake.operators.dictionary import TickerDictionary
+    d = TickerDictionary.load(spark.createDataFrame([(0, "T", "t")], "ord int, ticker string, company string"))
+    start = dt.date(2024, 1, 20)
+    closes = {}
+    for offset, close in days:
+        closes[start + dt.timedelta(days=offset)] = close
+    rows = [("T", day, i, c) for i, (day, c) in enumerate(sorted(closes.items()))]
+    bars = spark.createDataFrame(rows, "ticker string, date date, seq long, close double")
+    want = {}
+    prev = None
+    for day, close in sorted(closes.items()):
+        p = prev[1] if prev and (prev[0].year, prev[0].month) == (day.year, day.month) else None
+        previous = close if p is None or p == 0.0 else p
+        change = close - previous
+        pct = 0.0 if previous == 0.0 else change / previous * 100
+        want[day] = tuple(round(x * 100) / 100 + 0.0 for x in (close, change, pct))
+        prev = (day, close)
+    got = {r.date: (r.current_price, r.change, r.change_percent)
+           for r in pops.daily_price_changes(bars, d).collect()}
+    assert got == want
