@@ -81,8 +81,9 @@ def comment_thread_depth(comments: DataFrame) -> DataFrame:
     and depth.  A chain of length L resolves in about log2(L) rounds, each a
     distributed join; no tree is ever gathered in one task.  A chain that
     reaches a missing comment, or loops (its jump outgrows the number of
-    comments), gets null depth and root.  Each round's state is checkpointed
-    to the session's checkpoint folder to cut the lineage.
+    comments), gets null depth and root.  Each round's pending comments are
+    checkpointed to the session's checkpoint folder to cut the lineage;
+    resolved ones are not rewritten.
     """
     from tickerlake.session import checkpoint_root
     checkpoint_root(comments.sparkSession)
@@ -96,11 +97,18 @@ def comment_thread_depth(comments: DataFrame) -> DataFrame:
         F.when(top, F.lit(1).cast("long")).alias("depth"),
         top.alias("done")).checkpoint()
     total = state.count()
-    while state.where(~F.col("done")).limit(1).count() > 0:
-        pending = state.where(~F.col("done")).alias("p")
-        target = state.select(F.col("comment_id").alias("t_id"), F.col("ptr").alias("t_ptr"),
-                              F.col("hops").alias("t_hops"), F.col("root").alias("t_root"),
-                              F.col("depth").alias("t_depth"), F.col("done").alias("t_done"))
+    # Resolved comments are written once, by the round that resolves them;
+    # only the still pending ones are rewritten by later rounds.
+    resolved_parts = [state.where(F.col("done"))]
+    pending = state.where(~F.col("done"))
+    while pending.limit(1).count() > 0:
+        known = resolved_parts[0]
+        for part in resolved_parts[1:]:
+            known = known.unionByName(part)
+        target = known.unionByName(pending).select(
+            F.col("comment_id").alias("t_id"), F.col("ptr").alias("t_ptr"),
+            F.col("hops").alias("t_hops"), F.col("root").alias("t_root"),
+            F.col("depth").alias("t_depth"), F.col("done").alias("t_done"))
         j = pending.join(target, F.col("ptr") == F.col("t_id"), "left")
         missing = F.col("t_id").isNull()
         resolved = ~missing & F.col("t_done")
@@ -113,7 +121,11 @@ def comment_thread_depth(comments: DataFrame) -> DataFrame:
             F.when(missing | resolved | looping, F.col("hops")).otherwise(hops).alias("hops"),
             F.when(resolved, F.col("t_root")).alias("root"),
             F.when(resolved, F.col("t_depth") + F.col("hops")).alias("depth"),
-            (missing | resolved | looping).alias("done"))
-        state = state.where(F.col("done")).unionByName(advanced).checkpoint()
+            (missing | resolved | looping).alias("done")).checkpoint()
+        resolved_parts.append(advanced.where(F.col("done")))
+        pending = advanced.where(~F.col("done"))
+    state = resolved_parts[0]
+    for part in resolved_parts[1:]:
+        state = state.unionByName(part)
     return state.select("comment_id", "post_id", F.col("depth").cast("int").alias("depth"),
                         F.col("root").alias("root_comment_id"))
