@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import sys
 from typing import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -114,6 +116,9 @@ def last_bar_per_day(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def price_change_stream(bars: DataFrame, dictionary: TickerDictionary) -> DataFrame:
     """Quotes emitted as bars of dictionary tickers arrive, keyed by ticker."""
+    # Ship this module's functions to the Python workers by value, so the
+    # workers need only pandas, not this package on their path.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     usable = (bars.where(F.col("ticker").isin(dictionary.symbols) & is_usable_double("close"))
               .select("ticker", "date", "seq", "close"))
     reduced = usable.mapInPandas(last_bar_per_day, BAR_SCHEMA)
