@@ -234,3 +234,9 @@ def test_change_log_compaction_keeps_the_merged_view(spark, sf001, scratch_dir):
     want = _rows(messages.latest_quotes(spark, sf001), cols)
     assert len(got) == len(want)
     assert all(all(_eq(a, b) for a, b in zip(x, y)) for x, y in zip(got, want))
+
+
+def test_change_log_table_before_any_write_is_empty(spark, scratch_dir):
+    table = ChangeLogTable(os.path.join(scratch_dir, "never"), ["k"])
+    df = table.read(spark, ["k", "v"], empty_schema="k string, v double")
+    assert df.count() == 0 and df.columns == ["k", "v"]

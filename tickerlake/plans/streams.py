@@ -97,7 +97,9 @@ def quote_latest_upsert(spark: SparkSession, data_dir: str,
     _run(loaders.start_quote_latest_upsert(stream, table, f"{work}/checkpoint",
                                            trigger=AVAILABLE_NOW))
     return table.read(spark, ["ticker", "date", "current_price", "change", "change_percent",
-                              "versions"])
+                              "versions"],
+                      empty_schema="ticker string, date date, current_price double, "
+                                   "change double, change_percent double, versions bigint")
 
 
 def sentiment_latest_upsert(spark: SparkSession, data_dir: str,
@@ -109,7 +111,9 @@ def sentiment_latest_upsert(spark: SparkSession, data_dir: str,
     _run(loaders.start_sentiment_latest_upsert(stream, table, f"{work}/checkpoint",
                                                trigger=AVAILABLE_NOW))
     return table.read(spark, ["date", "stock", "average_sentiment", "comment_count",
-                              "versions"])
+                              "versions"],
+                      empty_schema="date date, stock string, average_sentiment double, "
+                                   "comment_count int, versions bigint")
 
 
 def quotes_sql_replay_safe_load(spark: SparkSession, data_dir: str,
@@ -161,4 +165,6 @@ def stream_daily_stock_sentiment(spark: SparkSession, data_dir: str, forum: str
     _run(stateful.start_daily_sentiment_stream(comments, read_forum_posts(spark, data_dir),
                                                dictionary, lexicon, table, f"{work}/checkpoint",
                                                forum=forum, trigger=AVAILABLE_NOW))
-    return table.read(spark, ["date", "stock", "average_sentiment", "comment_count"])
+    return table.read(spark, ["date", "stock", "average_sentiment", "comment_count"],
+                      empty_schema="date date, stock string, average_sentiment double, "
+                                   "comment_count int")

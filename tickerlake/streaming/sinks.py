@@ -131,8 +131,15 @@ class ChangeLogTable:
                   .agg(F.max_by(F.struct(*payload), self.BATCH).alias("_row")))
         return latest.select(*self.keys, *[F.col("_row").getField(c).alias(c) for c in payload])
 
-    def read(self, spark: SparkSession, columns: list[str]) -> DataFrame:
-        return self._merged(spark).select(*columns)
+    def read(self, spark: SparkSession, columns: list[str],
+             empty_schema: str | None = None) -> DataFrame:
+        """The merged table; with ``empty_schema``, an empty table before any write."""
+        try:
+            return self._merged(spark).select(*columns)
+        except AnalysisException:
+            if empty_schema is None:
+                raise
+            return spark.createDataFrame([], empty_schema).select(*columns)
 
     def compact(self, spark: SparkSession, batch_id: int) -> None:
         """Write the merged view as of ``batch_id`` as the new starting snapshot."""
