@@ -85,9 +85,11 @@ def _expected(scores: list[float], pairs: list[list[float]]) -> tuple[list[float
 
 
 def train(examples: list[tuple[np.ndarray, int]]) -> LineField:
-    """Fit the field to texts given as (features of their lines, label of all lines).
+    """Fit the field to texts given as (features of their lines, label of the text).
 
-    Stochastic gradient ascent on the conditional log-likelihood.
+    Lines of a good text are content; those of a bad one are boilerplate, except that a
+    line without any feature is content there too.  Stochastic gradient ascent on the
+    conditional log-likelihood.
     """
     width = len(SHARE_STEPS) * 5 + len(SHORT_LINES) + 2
     weights, pairs = np.zeros(width), [[0.0, 0.0], [0.0, 0.0]]
@@ -96,12 +98,13 @@ def train(examples: list[tuple[np.ndarray, int]]) -> LineField:
     for epoch in range(EPOCHS if examples else 0):
         rate = RATE / (1 + epoch)
         for i in order.permutation(len(examples)):
-            features, label = examples[i]
+            features, good = examples[i]
+            labels = good | ~features[:, :-1].any(axis=1)
             chance, count = _expected((features @ weights).tolist(), pairs)
-            weights += rate / len(features) * ((label - np.array(chance)) @ features)
+            weights += rate / len(features) * ((labels - np.array(chance)) @ features)
             for a in (0, 1):
                 for b in (0, 1):
-                    seen = (len(features) - 1) * (a == b == label)
+                    seen = int(((labels[:-1] == a) & (labels[1:] == b)).sum())
                     pairs[a][b] += rate / len(features) * (seen - count[a][b])
     return LineField(weights, pairs)
 

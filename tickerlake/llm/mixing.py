@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.llm.store import Workspace, read_table, unused
+from tickerlake.llm.store import Workspace, read_table
 
 KEEP_SHARE = 0.5
 TEMPER = 0.7
@@ -21,18 +21,22 @@ TOLERANCE = 0.01
 MAX_ROUNDS = 20
 DIMENSIONS = ("source", "lang", "topic")
 
-#: Topic of a text: the first whose pattern occurs in it; other texts are general.
+#: Topic of a text: the first of which it has a phrase and the pattern; others are general.
+#: Phrases are quick to find, so most texts never meet a pattern.
 TOPICS = {
-    "legal": r"(?i)\b(licen[sc]ed?|copyright|all rights reserved|warranty)\b",
-    "contact": r"[\w.+-]+@[\w-]+\.\w|\+\d[\d ().-]{7,}",
-    "tabular": r"\|[^|\n]*\|[^|\n]*\|",
+    "legal": (("icense", "opyright", "ights reserved", "arranty"),
+              r"\b([Ll]icensed?|[Cc]opyright|[Rr]ights reserved|[Ww]arranty)\b"),
+    "contact": (("@", "+"), r"\w@[\w-]+\.\w|\+\d[\d ().-]{7,}"),
+    "tabular": (("|",), r"\|[^|\n]*\|[^|\n]*\|"),
 }
 
 
 def topic(text: Column) -> Column:
-    """Topic of a text by the first matching pattern of ``TOPICS``."""
-    return F.coalesce(*(F.when(text.rlike(pattern), name) for name, pattern in TOPICS.items()),
-                      F.lit("general"))
+    """Topic of a text by ``TOPICS``; null counts as empty."""
+    text = F.coalesce(text, F.lit(""))
+    return F.coalesce(*(
+        F.when(reduce(Column.__or__, map(text.contains, phrases)) & text.rlike(pattern), name)
+        for name, (phrases, pattern) in TOPICS.items()), F.lit("general"))
 
 
 def tokens(text: Column) -> Column:
@@ -62,7 +66,7 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], work: Workspace,
 
     ``targets`` maps each name to its (value, share).  The sample is to hold
     ``keep_share`` of all tokens, split by the shares; a value with fewer tokens than
-    its target is kept whole.  Ends when every reachable target is met within
+    its target is kept whole.  Ends when a round moves no chance by more than
     ``TOLERANCE``, or after ``MAX_ROUNDS``.
     """
     names = tuple(targets)
@@ -73,60 +77,65 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], work: Workspace,
                 "there"), f"goal-{name}") for name, share in targets.items()}
     fitted = cells.select(*names, "tokens", *(F.lit(1.0).alias(f"{n}_factor") for n in names))
     for step in range(MAX_ROUNDS):
-        off = []
+        fitted = fitted.withColumn("before", _chance(names))
         for name in names:
             now = (fitted.groupBy(name).agg(F.sum(F.col("tokens") * _chance(names)).alias("now"))
                    .join(goals[name], name)
                    .select(name, (F.col("goal") / F.col("now")).alias("ratio")))
             fitted = (fitted.join(now, name)
                       .withColumn(f"{name}_factor", F.col(f"{name}_factor") * F.col("ratio"))
-                      .withColumn(f"{name}_off", F.abs(F.col("ratio") - 1)).drop("ratio"))
-            off.append(F.col(f"{name}_off"))
+                      .drop("ratio"))
         fitted = work.keep(fitted, f"round-{step}")
-        worst = fitted.agg(F.max(F.greatest(*off))).first()[0]
-        fitted = fitted.drop(*(f"{name}_off" for name in names))
-        if worst is None or worst <= TOLERANCE:
+        moved = fitted.agg(F.max(F.abs(_chance(names) - F.col("before")))).first()[0]
+        if moved is None or moved <= TOLERANCE:
             break
     return fitted.select(*names, _chance(names).alias("chance"))
 
 
+def _facts(docs: DataFrame) -> list[Column]:
+    """Source, language and topic by which a document is mixed."""
+    return [F.coalesce(docs["source"].cast("string"), F.lit("unknown")).alias("source"),
+            F.coalesce(docs["lang"].cast("string"), F.lit("unknown")).alias("lang"),
+            topic(docs["text"]).alias("topic")]
+
+
+def _draw(doc_id: Column, seed: int) -> Column:
+    """A number in [0, 1) that follows from the id and the seed: 52 bits of their hash."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), doc_id), 12) / F.lit(float(1 << 52))
+
+
+def _fit(facts: DataFrame, work: Workspace, keep_share: float) -> DataFrame:
+    cells = work.keep(facts.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")), "cells")
+    return rake(cells, {name: tempered_targets(cells, name) for name in DIMENSIONS},
+                work, keep_share)
+
+
 def mix(docs: DataFrame, seed: int = 0, keep_share: float = KEEP_SHARE) -> DataFrame:
-    """All columns of ``docs`` and each document's sampling chance.
+    """Sampling chance of each document.
 
-    Adds the struct ``mixing`` (underscores follow if the name is taken): ``source``,
-    ``lang`` and ``topic`` as used, ``tokens``, ``chance``, ``weight`` (1 / chance) and
-    ``sampled``.  Whether a document is sampled follows from its ``doc_id`` and the seed
-    alone.  A null source or language is a value of its own, named ``unknown``; texts
-    without words weigh one token.
+    Returns ``doc_id, source, lang, topic, tokens, chance, weight`` (1 / chance) and
+    ``sampled``, a row per input row.  Whether a document is sampled follows from its
+    ``doc_id`` and the seed alone.  A null source or language is a value of its own,
+    named ``unknown``; texts without words weigh one token.
     """
     work = Workspace(docs.sparkSession, "mixing")
-    mark = unused(docs, "mixing")
-    facts = docs.withColumn(mark, F.struct(
-        F.coalesce(F.col("source").cast("string"), F.lit("unknown")).alias("source"),
-        F.coalesce(F.col("lang").cast("string"), F.lit("unknown")).alias("lang"),
-        topic(F.coalesce("text", F.lit(""))).alias("topic"), tokens(F.col("text")).alias("tokens")))
-    cells = work.keep(facts.select(f"{mark}.*").groupBy(*DIMENSIONS)
-                      .agg(F.sum("tokens").alias("tokens")), "cells")
-    chances = rake(cells, {name: tempered_targets(cells, name) for name in DIMENSIONS},
-                   work, keep_share)
-    chances = chances.select(F.struct(*DIMENSIONS).alias("cell"), "chance")
-    # 52 bits of the hash as an even number in [0, 1).
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 12) / F.lit(float(1 << 52))
-    cell = F.struct(*(facts[mark][name].alias(name) for name in DIMENSIONS))
-    return facts.join(chances, cell == chances["cell"]).select(
-        *(facts[name] for name in docs.columns),
-        F.struct(*(facts[mark][name].alias(name) for name in (*DIMENSIONS, "tokens")),
-                 chances["chance"], (1 / chances["chance"]).alias("weight"),
-                 (draw < chances["chance"]).alias("sampled")).alias(mark))
-
-
-def sampled(docs: DataFrame) -> DataFrame:
-    """The sampled documents, with the columns of ``docs``."""
-    mixed = mix(docs)
-    return mixed.filter(F.col(mixed.columns[-1])["sampled"]).select(*docs.columns)
+    facts = work.keep(docs.select("doc_id", *_facts(docs), tokens(docs["text"]).alias("tokens")),
+                      "facts")
+    return (facts.join(_fit(facts, work, keep_share), list(DIMENSIONS))
+            .select("doc_id", *DIMENSIONS, "tokens", "chance", (1 / F.col("chance")).alias("weight"),
+                    (_draw(F.col("doc_id"), seed) < F.col("chance")).alias("sampled")))
+
+
+def sampled(docs: DataFrame, seed: int = 0, keep_share: float = KEEP_SHARE) -> DataFrame:
+    """The documents that ``mix`` samples, with the columns of ``docs``."""
+    work = Workspace(docs.sparkSession, "mixing")
+    chances = _fit(docs.select(*_facts(docs), tokens(docs["text"]).alias("tokens")), work,
+                   keep_share).select(F.struct(*DIMENSIONS).alias("cell"), "chance")
+    return (docs.join(chances, (F.struct(*_facts(docs)) == chances["cell"])
+                      & (_draw(docs["doc_id"], seed) < chances["chance"]))
+            .select(*(docs[name] for name in docs.columns)))
 
 
 def corpus_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sampling chance, weight and draw of every document for the target mixture."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source", "lang")
-    return mix(docs).select("doc_id", "mixing.*")
+    return mix(read_table(spark, data_dir, "documents"))
