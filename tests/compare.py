@@ -8,8 +8,6 @@ import os
 
 import duckdb
 
-from tests.conftest import OWN_TABLES
-
 
 class SqlResult:
     def __init__(self, columns: list[str], rows: list[tuple]):
@@ -19,8 +17,8 @@ class SqlResult:
 
 def duckdb_result(data_dir: str, sql: str) -> SqlResult:
     con = duckdb.connect()
-    for name in OWN_TABLES:
-        path = os.path.join(data_dir, f"{name}.parquet")
+    for file in os.listdir(data_dir):
+        name, path = file.removesuffix(".parquet"), os.path.join(data_dir, file)
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     columns = [d[0] for d in cur.description]

@@ -14,9 +14,6 @@ import pytest
 
 from tickerlake.session import build_session
 
-OWN_TABLES = ["tickers", "lexicon", "price_bars", "close_downloads", "forum_posts",
-              "forum_comments", "quote_messages", "sentiment_messages"]
-
 
 def _data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")

@@ -1,4 +1,4 @@
-"""Dictionary from JSON, profiles, previews, ordering and the scorer hook."""
+"""Dictionary from JSON, profiles, previews, ordering and object-store settings."""
 
 import json
 import os
@@ -6,7 +6,6 @@ import os
 from tickerlake.operators.dictionary import TickerDictionary
 from tickerlake.operators.prices import order_quotes
 from tickerlake.operators.profile import table_preview, table_profile
-from tickerlake.operators.sentiment import scorer_udf
 from tickerlake.session import object_store_conf
 from tickerlake.sources import read_tickers_json
 
@@ -42,13 +41,6 @@ def test_order_quotes(spark):
         [("B", 1), ("A", 1), ("A", 2)]
 
 
-def test_scorer_hook(spark):
-    df = spark.createDataFrame([("good",), (None,), ("bad bad",)], "t string")
-    udf = scorer_udf(lambda text: float(len(text)))
-    got = [r.s for r in df.select(udf("t").alias("s")).collect()]
-    assert got == [4.0, None, 7.0]
-
-
 def test_object_store_conf_has_path_style():
     # Made-up endpoint and credentials for the test.
     conf = object_store_conf("http://store:9000", "key", "secret")

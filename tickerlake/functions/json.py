@@ -11,16 +11,23 @@ from pyspark.sql.types import DoubleType, StringType, StructType
 _JSON_LITERAL_TEXT = r"^(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|[{\[].*)$"
 
 # Variant type names that count as JSON numbers.
-_NUMBER_KINDS = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)"
+_NUMBER_KINDS = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE|VOID)"
+
+# A NaN or infinite number without quotes, behind what comes before a field's value.
+_BARE_NAN = r'("\s*:\s*)[+-]?(?:NaN|INF|Infinity)(?=\s*[,}])'
 
 
 def is_json_object(text: Column) -> Column:
-    """True when ``text`` parses as one JSON object (not an array, scalar or null).
+    """True when ``text`` is exactly one JSON object (not an array, scalar or null).
 
-    Parsing into a string map accepts any field values, bare ``NaN``
-    included, and yields null for anything that is not an object.
+    Spark reads the first object and ignores what follows it.  As the only element
+    of an array, an object with a second one or other text behind it shows.  String
+    maps accept any field values, bare ``NaN`` included.
     """
-    return F.from_json(text, "map<string,string>").isNotNull()
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>",
+                         {"allowSingleQuotes": "false"})
+    return ((F.size(listed) == 1) & F.element_at(listed, 1).isNotNull()
+            & text.rlike(r"\}\s*$"))
 
 
 def parse_payload(text: Column, schema: StructType) -> Column:
@@ -41,9 +48,9 @@ def strict_fields(text: Column, parsed: Column, schema: StructType) -> Column:
     values that could come from such a conversion (text that looks like a
     JSON literal, a NaN or infinite double) are re-checked, by parsing the
     payload as a variant; where that strict parse works and the field's JSON
-    type does not fit its column, the field is null.  Bare NaN tokens make
-    the strict parse fail, and such values are kept.  Pass ``parsed`` as a
-    column reference so the payload is not parsed again.
+    type does not fit its column, the field is null.  Bare NaN tokens, which
+    the strict parse refuses, are read as null there and kept.  Pass ``parsed``
+    as a column reference so the payload is not parsed again.
     """
     checks = []
     for f in schema.fields:
@@ -60,7 +67,7 @@ def strict_fields(text: Column, parsed: Column, schema: StructType) -> Column:
         any_suspicious = any_suspicious | suspicious
     # Only the rare suspicious rows are parsed strictly; every other row
     # keeps the parsed struct as it is.
-    variant = F.try_parse_json(text)
+    variant = F.try_parse_json(F.regexp_replace(text, _BARE_NAN, "$1null"))
     fields = []
     for f, value, suspicious in checks:
         kind = F.schema_of_variant(

@@ -30,6 +30,11 @@ def ascii_upper(col: Column | str) -> Column:
     return F.translate(_c(col), _LOWER, _UPPER)
 
 
+def fold_case(col: Column | str) -> Column:
+    """One form for all case variants of a text, final sigma included."""
+    return F.translate(F.lower(_c(col)), "ς", "σ")
+
+
 def strip_whitespace(col: Column | str) -> Column:
     """Remove leading and trailing white space of any kind (not only ' ')."""
     return F.regexp_replace(_c(col), r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")
@@ -52,6 +57,32 @@ def escape_literal(text: str) -> str:
     return "".join(ch if ch.isalnum() else "\\" + ch for ch in text)
 
 
+def _same_case(char: str) -> str:
+    """One character for all its case variants, as Java compares them."""
+    for variant in (char.upper(), char.lower()):
+        char = variant if len(variant) == 1 else char
+    return char
+
+
+def _alternatives(entries: list[str], at: int = 0) -> str:
+    """The entries as a prefix tree, so a position is tried against few of them.
+
+    Entries that can match at one position share all characters up to the end of the
+    shorter one.  While every entry goes on, they can be split by their next character;
+    from the end of one on, they stay in the given order.
+    """
+    if len(entries) == 1 or any(len(entry) <= at for entry in entries):
+        return "|".join(escape_literal(entry[at:]) for entry in entries)
+    groups: dict[str, list[str]] = {}
+    for entry in entries:
+        groups.setdefault(_same_case(entry[at]), []).append(entry)
+    return "|".join(
+        escape_literal(group[0][at]) + f"(?:{_alternatives(group, at + 1)})"
+        if len({entry[at] for entry in group}) == 1
+        else "|".join(escape_literal(entry[at:]) for entry in group)
+        for group in groups.values())
+
+
 def whole_word_pattern(entries: list[str], ignore_case: bool = False) -> str:
     """One alternation that finds any entry as a whole word.
 
@@ -63,7 +94,7 @@ def whole_word_pattern(entries: list[str], ignore_case: bool = False) -> str:
     if not entries:
         # Matches nothing: a lookahead that can never hold.
         return "(?!)"
-    body = "|".join(escape_literal(e) for e in entries)
+    body = _alternatives(entries)
     if ignore_case:
         return f"(?iu)(?<!{WORD_CHAR})(?:{body})(?!{WORD_CHAR})"
     # Case-sensitive entries can only start with one of a few characters;

@@ -1,4 +1,4 @@
-"""The tracked-ticker dictionary as a small, size-checked dimension."""
+"""The tracked-ticker dictionary, compiled into patterns and literal maps."""
 
 from __future__ import annotations
 
@@ -7,12 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.functions.text import whole_word_pattern
-
-# Upper bound on dictionary entries.  The dictionary is compiled into regular
-# expressions and literal maps and broadcast to every task, so its size must
-# stay bounded; a larger dictionary is refused rather than silently slow.
-MAX_DICTIONARY_ENTRIES = 5000
+from tickerlake.functions.text import fold_case, whole_word_pattern
 
 
 def company_name_lookup(tickers: DataFrame) -> DataFrame:
@@ -32,22 +27,16 @@ def company_name_lookup(tickers: DataFrame) -> DataFrame:
 class TickerDictionary:
     """Dictionary entries in ``ord`` order, held on the driver.
 
-    Loading collects at most ``MAX_DICTIONARY_ENTRIES + 1`` rows, so the
-    transfer is bounded whatever the input.
+    The dictionary lists the tracked securities; it does not grow with the data.
     """
 
     entries: tuple[tuple[int, str, str], ...]
     name_keys: tuple[tuple[str, str, int], ...]  # (company_key, ticker, ord)
 
     @classmethod
-    def load(cls, tickers: DataFrame,
-             max_entries: int = MAX_DICTIONARY_ENTRIES) -> "TickerDictionary":
-        rows = (tickers.select("ord", "ticker", "company",
-                               F.lower("company").alias("company_key"))
-                .limit(max_entries + 1).collect())
-        if len(rows) > max_entries:
-            raise ValueError(
-                f"ticker dictionary has more than {max_entries} entries")
+    def load(cls, tickers: DataFrame) -> "TickerDictionary":
+        rows = tickers.select("ord", "ticker", "company",
+                              fold_case("company").alias("company_key")).collect()
         rows = sorted(rows, key=lambda r: r.ord)
         # Lowest ord per lower-cased name (the rows are already in ord order).
         first: dict[str, tuple[str, int]] = {}
@@ -73,7 +62,7 @@ class TickerDictionary:
         return whole_word_pattern(self.companies, ignore_case=True)
 
     def company_map(self) -> Column:
-        """Literal map ``lower(company) -> ticker`` (lowest ord wins)."""
+        """Literal map ``fold_case(company) -> ticker`` (lowest ord wins)."""
         if not self.name_keys:
             return F.create_map().cast("map<string,string>")
         return F.map_from_arrays(
@@ -89,7 +78,6 @@ class TickerDictionary:
             F.array(*[F.lit(o) for o, _, _ in self.entries]))
 
     def to_df(self, spark: SparkSession) -> DataFrame:
-        """The entries as a broadcast-hinted DataFrame (size already checked)."""
-        df = spark.createDataFrame(list(self.entries),
-                                   "ord int, ticker string, company string")
-        return F.broadcast(df)
+        """The entries as a DataFrame."""
+        return spark.createDataFrame(list(self.entries),
+                                     "ord int, ticker string, company string")

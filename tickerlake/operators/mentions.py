@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerlake.functions.text import fold_case
 from tickerlake.functions.time import utc_date
 from tickerlake.operators.dictionary import TickerDictionary
 
@@ -33,7 +34,7 @@ def mentioned_stocks(body: Column, dictionary: TickerDictionary) -> Column:
     symbols = F.regexp_extract_all(body, F.lit(dictionary.symbol_pattern()), 0)
     names = F.regexp_extract_all(body, F.lit(dictionary.company_pattern()), 0)
     name_map = dictionary.company_map()
-    resolved = F.transform(names, lambda n: F.try_element_at(name_map, F.lower(n)))
+    resolved = F.transform(names, lambda n: F.try_element_at(name_map, fold_case(n)))
     return F.concat(symbols, F.filter(resolved, lambda t: t.isNotNull()))
 
 

@@ -9,8 +9,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-import pandas as pd
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,10 +18,6 @@ from tickerlake.functions.text import lexicon_tokens
 # Normalisation constant of the compound score: s / sqrt(s^2 + ALPHA).
 ALPHA = 15.0
 
-# Lexicons up to this size are compiled into a literal map and looked up in
-# the task; larger ones are joined as a table (see ``lexicon_scores_by_join``).
-MAX_INLINE_LEXICON = 1000
-
 
 def normalize_score(s: Column) -> Column:
     return round_half_even(s / F.sqrt(s * s + F.lit(ALPHA)), 4)
@@ -31,17 +25,13 @@ def normalize_score(s: Column) -> Column:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """A bounded lexicon held on the driver as (token, valence) pairs."""
+    """A lexicon as literals, for expressions that cannot join a table."""
 
     entries: tuple[tuple[str, float], ...]
 
     @classmethod
-    def load(cls, lexicon: DataFrame, max_entries: int = MAX_INLINE_LEXICON) -> "Lexicon":
-        rows = lexicon.select("token", "valence").limit(max_entries + 1).collect()
-        if len(rows) > max_entries:
-            raise ValueError(
-                f"lexicon has more than {max_entries} entries; "
-                "use lexicon_scores_by_join for large lexicons")
+    def load(cls, lexicon: DataFrame) -> "Lexicon":
+        rows = lexicon.select("token", "valence").collect()
         return cls(tuple((r.token, float(r.valence)) for r in rows))
 
     def valence_map(self) -> Column:
@@ -84,22 +74,23 @@ class Lexicon:
                 .drop("_raw_score"))
 
 
-def lexicon_scores_by_join(texts: DataFrame, key: str, text: str,
-                           lexicon: DataFrame) -> DataFrame:
-    """Scores for a lexicon of any size, as a join of tokens with the lexicon.
+def lexicon_sums(texts: DataFrame, key: str, text: str, lexicon: DataFrame) -> DataFrame:
+    """Sum of valences ``_s`` per ``key``, for texts with a token of the lexicon.
 
-    ``texts`` must hold one row per ``key`` (or identical repeats).  Tokens are
-    exploded with their position, matched with an equi-join (Spark picks a
-    broadcast or a shuffle join from the lexicon's size), de-duplicated so
-    repeated rows count once, and summed per key.  Returns ``key, score``.
+    Tokens are joined with the lexicon table, whatever its size.  ``texts`` may hold
+    identical repeats of a row: each token position counts once.
     """
     tokens = texts.select(key, F.posexplode(lexicon_tokens(F.col(text))).alias("pos", "token"))
     hits = (tokens.join(lexicon.select("token", "valence"), "token")
             .select(key, "pos", "valence").distinct())
-    sums = hits.groupBy(key).agg(
+    return hits.groupBy(key).agg(
         F.sum(F.col("valence").cast("decimal(30,10)")).cast("double").alias("_s"))
-    keys = texts.select(key).distinct()
-    return (keys.join(sums, key, "left")
+
+
+def lexicon_scores(texts: DataFrame, key: str, text: str, lexicon: DataFrame) -> DataFrame:
+    """``key, score`` of every text; without a token of the lexicon the score is 0."""
+    sums = lexicon_sums(texts, key, text, lexicon)
+    return (texts.select(key).distinct().join(sums, key, "left")
             .select(key, normalize_score(F.coalesce("_s", F.lit(0.0))).alias("score")))
 
 
@@ -127,17 +118,3 @@ def weighted_sentiment(rows: DataFrame, keys: list[str],
     return out.select(*keys, avg.alias("average_sentiment"),
                       F.col("_comments").cast("int").alias("comment_count"),
                       F.col("_mentions").alias("mentions"), *extra_names)
-
-
-def scorer_udf(score_text):
-    """Wrap a caller's per-text scorer (``str -> float``) as a vectorised UDF.
-
-    For a scorer only available as a Python library.  Arrow hands it batches
-    of texts; null texts score null.  The built-in lexicon score stays the
-    default because it runs in the JVM.
-    """
-    @F.pandas_udf("double")
-    def _score(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: None if t is None else float(score_text(t)))
-
-    return _score

@@ -1,15 +1,15 @@
 """Forum jobs: mentions, sentiment and activity over landed posts and comments.
 
 Plan shape of the sentiment jobs: the post selection and comment filters
-reach the scans; comments are semi-joined with the selected threads; mentions
-are extracted and only mentioning comments are scored, in the same task; the
-small (comment, stock) rows are de-duplicated (repeated deliveries) and then
-aggregated with partial aggregation before the shuffle.
+reach the scans; mentions are extracted where the comments are read, and the
+tokens of mentioning comments are joined with the lexicon; only the small
+(comment, stock) rows are then de-duplicated (repeated deliveries), joined with
+the selected threads and aggregated, so no comment body crosses the network.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerlake.functions.text import ascii_lower_text
@@ -18,8 +18,13 @@ from tickerlake.operators import forum as fops
 from tickerlake.operators import mentions as mops
 from tickerlake.operators.dictionary import TickerDictionary
 from tickerlake.operators.dictionary import company_name_lookup as _company_name_lookup
-from tickerlake.operators.partitioning import spread
-from tickerlake.operators.sentiment import Lexicon, weighted_sentiment
+from tickerlake.operators.sentiment import (
+    Lexicon,
+    lexicon_scores,
+    lexicon_sums,
+    normalize_score,
+    weighted_sentiment,
+)
 from tickerlake.plans.prices import DAILY_PRICE_CHANGES_SQL
 from tickerlake.sources import (
     read_forum_comments,
@@ -38,8 +43,8 @@ def _lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
 
 
 def _real_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Real comments with a body, spread over all cores for the text work."""
-    return spread(mops.real_comments(read_forum_comments(spark, data_dir)))
+    """Real comments with a body."""
+    return mops.real_comments(read_forum_comments(spark, data_dir))
 
 
 def _as_of(posts: DataFrame, as_of: float | None) -> float:
@@ -47,25 +52,30 @@ def _as_of(posts: DataFrame, as_of: float | None) -> float:
 
 
 def scored_mentions(comments: DataFrame, dictionary: TickerDictionary,
-                    lexicon: Lexicon, keep: list[str]) -> DataFrame:
+                    lexicon: DataFrame, keep: list[str]) -> DataFrame:
     """Distinct (comment, stock) rows with ``mentions`` and the comment's ``score``.
 
-    ``comments`` must already be restricted to real comments with a body.  The
-    score is computed only for comments with at least one mention, once per
-    comment, before the rows are exploded per stock.
+    ``comments`` must already be restricted to real comments with a body, and
+    ``keep`` must name ``comment_id``.  Only comments with a mention are scored,
+    once each.
     """
-    matched = mops.with_mentions(comments, dictionary)
-    scored = lexicon.with_score(matched, "body", when=F.size("_mentions") > 0)
-    rows = mops.explode_mentions(scored, keep=keep + ["score"])
-    return rows.withColumn("mentions", F.col("mentions").cast("int")).distinct()
+    matched = mops.with_mentions(comments, dictionary).where(F.size("_mentions") > 0)
+    rows = (mops.explode_mentions(matched, keep=keep)
+            .withColumn("mentions", F.col("mentions").cast("int")).distinct())
+    sums = lexicon_sums(matched, "comment_id", "body", lexicon)
+    return (rows.join(sums, "comment_id", "left")
+            .withColumn("score", normalize_score(F.coalesce("_s", F.lit(0.0)))).drop("_s"))
 
 
-def _selected_comments(spark: SparkSession, data_dir: str, forum: str | None,
-                       as_of: float | None, days: float) -> DataFrame:
+def _selected_mentions(spark: SparkSession, data_dir: str, forum: str, as_of: float | None,
+                       days: float, keep: dict[str, Column]) -> DataFrame:
+    """``scored_mentions`` of the comments of recent posts, with the columns ``keep``."""
     posts = read_forum_posts(spark, data_dir)
     selected = fops.recent_posts(posts, forum, _as_of(posts, as_of), days)
-    comments = mops.real_comments(read_forum_comments(spark, data_dir))
-    return spread(fops.comments_of_posts(comments, selected))
+    comments = _real_comments(spark, data_dir).withColumns(keep)
+    rows = scored_mentions(comments, _dictionary(spark, data_dir), read_lexicon(spark, data_dir),
+                           keep=["comment_id", *({"post_id": None} | keep)])
+    return fops.comments_of_posts(rows, selected)
 
 
 def recent_forum_posts(spark: SparkSession, data_dir: str, forum: str = "stocks",
@@ -305,9 +315,8 @@ def comment_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def comment_sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lexicon score in [-1, 1] of every comment's whole body."""
-    comments = _real_comments(spark, data_dir)
-    lexicon = _lexicon(spark, data_dir)
-    return lexicon.with_score(comments, "body").select("comment_id", "score").distinct()
+    return lexicon_scores(_real_comments(spark, data_dir), "comment_id", "body",
+                          read_lexicon(spark, data_dir))
 
 
 COMMENT_SENTIMENT_SCORES_SQL = f"""
@@ -333,10 +342,8 @@ def daily_stock_sentiment(spark: SparkSession, data_dir: str, forum: str = "stoc
     Posts of ``forum`` created in the ``days`` before ``as_of`` select the
     threads; their comments are dated by their own UTC day.
     """
-    comments = _selected_comments(spark, data_dir, forum, as_of, days)
-    rows = scored_mentions(comments.withColumn("date", utc_date("created_utc")),
-                           _dictionary(spark, data_dir), _lexicon(spark, data_dir),
-                           keep=["comment_id", "date"])
+    rows = _selected_mentions(spark, data_dir, forum, as_of, days,
+                              {"date": utc_date("created_utc")})
     return weighted_sentiment(rows, ["date", "stock"]).drop("mentions")
 
 
@@ -346,29 +353,26 @@ def daily_stock_sentiment_by_forum(spark: SparkSession, data_dir: str,
     """Daily stock sentiment for every forum at once (forum lower-cased)."""
     posts = read_forum_posts(spark, data_dir)
     selected = fops.post_forums(fops.recent_posts(posts, None, _as_of(posts, as_of), days))
-    joined = _real_comments(spark, data_dir).join(selected, "post_id")
-    rows = scored_mentions(joined.withColumn("date", utc_date("created_utc")),
-                           _dictionary(spark, data_dir), _lexicon(spark, data_dir),
-                           keep=["comment_id", "forum", "date"])
-    return weighted_sentiment(rows, ["forum", "date", "stock"]).drop("mentions")
+    dated = _real_comments(spark, data_dir).withColumn("date", utc_date("created_utc"))
+    rows = scored_mentions(dated, _dictionary(spark, data_dir), read_lexicon(spark, data_dir),
+                           keep=["comment_id", "post_id", "date"])
+    return weighted_sentiment(rows.join(selected, "post_id"),
+                              ["forum", "date", "stock"]).drop("mentions")
 
 
 def weekly_stock_sentiment(spark: SparkSession, data_dir: str, forum: str = "stocks",
                            as_of: float | None = None, days: float = 30) -> DataFrame:
     """Mention-weighted sentiment per ISO week (Monday start) and stock."""
-    comments = _selected_comments(spark, data_dir, forum, as_of, days)
-    dated = comments.withColumn("week_start", iso_week_start(utc_date("created_utc")))
-    rows = scored_mentions(dated, _dictionary(spark, data_dir), _lexicon(spark, data_dir),
-                           keep=["comment_id", "week_start"])
+    rows = _selected_mentions(spark, data_dir, forum, as_of, days,
+                              {"week_start": iso_week_start(utc_date("created_utc"))})
     return weighted_sentiment(rows, ["week_start", "stock"]).drop("mentions")
 
 
 def thread_stock_sentiment(spark: SparkSession, data_dir: str, forum: str = "stocks",
                            as_of: float | None = None, days: float = 30) -> DataFrame:
     """Mention-weighted sentiment per thread and stock, with the comment time span."""
-    comments = _selected_comments(spark, data_dir, forum, as_of, days)
-    rows = scored_mentions(comments, _dictionary(spark, data_dir), _lexicon(spark, data_dir),
-                           keep=["comment_id", "post_id", "created_utc"])
+    rows = _selected_mentions(spark, data_dir, forum, as_of, days,
+                              {"created_utc": F.col("created_utc")})
     out = weighted_sentiment(rows, ["post_id", "stock"],
                              extra=[F.min("created_utc").alias("first_comment_utc"),
                                     F.max("created_utc").alias("last_comment_utc")])
@@ -442,7 +446,7 @@ def sentiment_score_quantiles(spark: SparkSession, data_dir: str,
     so a dominant stock does not gather its scores in one task.
     """
     rows = scored_mentions(_real_comments(spark, data_dir), _dictionary(spark, data_dir),
-                           _lexicon(spark, data_dir), keep=["comment_id"])
+                           read_lexicon(spark, data_dir), keep=["comment_id"])
     q = F.percentile_approx("score", [0.25, 0.5, 0.75], accuracy)
     out = rows.groupBy("stock").agg(F.count(F.lit(1)).alias("comments"), q.alias("_q"))
     return out.select("stock", "comments", F.col("_q")[0].alias("p25"),
@@ -477,10 +481,10 @@ def lookback_excluded_mentions(spark: SparkSession, data_dir: str, forum: str =
     old_posts = posts.where((F.col("created_utc") < F.lit(start))
                             & (fops.forum_key() == F.lit(ascii_lower_text(forum))))
     comments = _real_comments(spark, data_dir).where(F.col("created_utc") >= F.lit(start))
-    dated = fops.comments_of_posts(comments, old_posts) \
-        .withColumn("date", utc_date("created_utc"))
+    dated = comments.withColumn("date", utc_date("created_utc"))
     rows = mops.explode_mentions(mops.with_mentions(dated, _dictionary(spark, data_dir)),
-                                 keep=["comment_id", "date"]).distinct()
+                                 keep=["comment_id", "post_id", "date"]).distinct()
+    rows = fops.comments_of_posts(rows, old_posts)
     return (rows.groupBy("date", "stock")
             .agg(F.count(F.lit(1)).alias("comments"),
                  F.sum("mentions").cast("long").alias("mentions")))

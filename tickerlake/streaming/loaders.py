@@ -16,6 +16,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.sql.streaming import StreamingQuery
 
 from tickerlake import schemas
+from tickerlake.functions.json import iso_date
 from tickerlake.operators import messages as mops
 from tickerlake.streaming.sinks import CatalogTable, ChangeLogTable, JdbcTable
 
@@ -162,10 +163,6 @@ def start_sentiment_latest_upsert(messages: DataFrame, table: ChangeLogTable,
             .foreachBatch(lambda df, batch_id: table.append_changes(df, batch_id)).start())
 
 
-# Most distinct partition values of one micro-batch that are turned into a
-# literal partition filter; beyond it the stored side is narrowed by a join.
-MAX_PRUNE_VALUES = 10000
-
 # Partition column of the replay-safe tables: the month of the row's date
 # ("yyyy-MM"), so each micro-batch touches few folders and reads back only
 # the months it writes.
@@ -173,10 +170,11 @@ PART_COL = "month"
 
 
 def _month_of(date_col: str, schema) -> Column:
-    kind = schema[date_col].dataType.simpleString()
-    if kind == "date":
-        return F.date_format(F.col(date_col), "yyyy-MM")
-    return F.substring(F.col(date_col), 1, 7)
+    """Month of a real date; null for anything else, so that folders stay few."""
+    date = F.col(date_col)
+    if schema[date_col].dataType.simpleString() != "date":
+        date = iso_date(date)
+    return F.date_format(date, "yyyy-MM")
 
 
 def append_new_rows(rows: DataFrame, table_path: str, columns: list[str],
@@ -185,26 +183,16 @@ def append_new_rows(rows: DataFrame, table_path: str, columns: list[str],
 
     Rows are compared on all columns, null equal to null and NaN equal to
     NaN.  The table is partitioned by the month of ``date_col``; only the
-    months the batch touches are read for the comparison (a literal filter
-    on the batch's few month values, so Spark prunes the other folders).
+    months from the batch's first to its last, and rows without a real date, are
+    read for the comparison; Spark prunes the other folders.
     """
     spark = rows.sparkSession
     fresh = rows.select(*columns).distinct().withColumn(PART_COL, _month_of(date_col, schema))
     stored = read_parquet_table(spark, table_path, schema, with_partition=True)
-    values = [r[0] for r in fresh.select(PART_COL).distinct()
-              .limit(MAX_PRUNE_VALUES + 1).collect()]
-    if len(values) <= MAX_PRUNE_VALUES:
-        present = [v for v in values if v is not None]
-        cond = F.col(PART_COL).isin(present) if present else F.lit(False)
-        if len(present) < len(values):
-            cond = cond | F.col(PART_COL).isNull()
-        stored = stored.where(cond)
-    else:
-        keys = fresh.select(PART_COL).distinct()
-        stored = stored.join(keys, stored[PART_COL].eqNullSafe(keys[PART_COL]), "left_semi")
+    first, last = fresh.agg(F.min(PART_COL), F.max(PART_COL)).first()
+    stored = stored.where(F.col(PART_COL).isNull() | F.col(PART_COL).between(first, last))
     cond = [fresh[c].eqNullSafe(stored[c]) for c in columns]
     (fresh.join(stored, cond, "left_anti")
-     .repartition(PART_COL)
      .write.mode("append").partitionBy(PART_COL).parquet(table_path))
 
 
@@ -213,20 +201,13 @@ def append_new_rows_jdbc(rows: DataFrame, table: JdbcTable, columns: list[str],
     """As ``append_new_rows``, for a table in an external database.
 
     The stored rows compared with the batch are read through JDBC with the
-    batch's dates as a pushed-down ``IN`` filter, so the database returns
-    only those days.
+    range of the batch's dates as a pushed-down filter.
     """
     spark = rows.sparkSession
     fresh = rows.select(*columns).distinct()
     stored = table.read(spark).select(*columns)
-    values = [r[0] for r in fresh.select(date_col).distinct()
-              .limit(MAX_PRUNE_VALUES + 1).collect()]
-    if len(values) <= MAX_PRUNE_VALUES:
-        present = [v for v in values if v is not None]
-        cond = F.col(date_col).isin(present) if present else F.lit(False)
-        if len(present) < len(values):
-            cond = cond | F.col(date_col).isNull()
-        stored = stored.where(cond)
+    first, last = fresh.agg(F.min(date_col), F.max(date_col)).first()
+    stored = stored.where(F.col(date_col).isNull() | F.col(date_col).between(first, last))
     cond = [fresh[c].eqNullSafe(stored[c]) for c in columns]
     table.append(fresh.join(stored, cond, "left_anti"))
 
