@@ -145,12 +145,14 @@ def _rare_pairs(members: DataFrame, sets: DataFrame, work: Workspace) -> DataFra
     ranked = work.keep(ranked, "ranked")
     # A pair in two components has a member outside the shingle's largest component.
     sizes = ranked.groupBy("shingle", "label").count()
-    main = (sizes.groupBy("shingle")
-            .agg(F.max_by("label", F.struct("count", "label")).alias("main"),
-                 F.count("*").alias("labels"))
-            .filter("labels > 1").select("shingle", "main"))
-    some = (ranked.join(main, "shingle").filter("label != main")
-            .select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("set_id", "label", "n", "rest"))))
+    main = work.keep(sizes.groupBy("shingle").agg(
+        F.max_by("label", F.struct("count", "label")).alias("main"), F.count("*").alias("labels"))
+        .filter("labels > 1").select("shingle", "main"), "main")
+    # Written first, so that both joins can split the rows of a common shingle.
+    some = work.keep(
+        ranked.join(main, "shingle").filter("label != main")
+        .select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("set_id", "label", "n", "rest"))),
+        "some")
     return (ranked.join(some, "shingle")
             .filter(F.col("label") != F.col("label_b"))
             .filter(_near_size("n", "n_b"))

@@ -129,7 +129,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     work = Workspace(docs.sparkSession, "repeats")
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     paths = work.keep(docs.filter("doc_id is not null").mapInArrow(_paths, _PATHS), "paths")
-    anchors = paths.groupBy("anchor").count().filter("count > 1").select("anchor")
+    # Sums are written before they are joined: the join then reads both sides afresh,
+    # and adaptive execution can split the rows of a common phrase over several tasks.
+    anchors = work.keep(paths.groupBy("anchor").count().filter("count > 1").select("anchor"),
+                        "anchors")
     shared = work.keep(paths.join(anchors, "anchor"), "shared")
     work.drop("paths")
 
@@ -141,20 +144,21 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                          ["anchor", "content"])
              .filter(here != F.col("first")).select("doc_id", "pos", "edges"))
 
-    forks = compact.groupBy("anchor").count().filter("count > 1").select("anchor")
+    forks = work.keep(compact.groupBy("anchor").count().filter("count > 1").select("anchor"),
+                      "forks")
     places = (compact.join(forks, "anchor")
               .groupBy(F.col("first.doc_id").alias("doc_id"))
               .agg(F.collect_list(F.struct("first.pos", "edges", "anchor")).alias("spans")))
     edges = work.keep(docs.join(places, "doc_id").mapInArrow(_edges, _EDGES), "edges")
-    first = (edges.groupBy("anchor", "edge").agg(F.min(here).alias("first"),
-                                                 F.max(here).alias("last"))
-             .filter("first != last").select("anchor", "edge", "first"))
+    first = work.keep(edges.groupBy("anchor", "edge").agg(
+        F.min(here).alias("first"), F.max(here).alias("last"))
+        .filter("first != last").select("anchor", "edge", "first"), "first")
     single = (edges.join(first, ["anchor", "edge"]).filter(here != F.col("first"))
               .select("doc_id", "pos", F.lit(1).alias("edges")))
 
     spans = work.keep(whole.union(single).groupBy("doc_id").agg(
         F.collect_list(F.struct("pos", "edges")).alias("spans")), "spans")
-    for name in ("shared", "compact", "edges"):
+    for name in ("anchors", "shared", "compact", "forks", "edges", "first"):
         work.drop(name)
     return docs.join(spans, "doc_id", "left").mapInArrow(_cut, _RESULT)
 
