@@ -166,7 +166,7 @@ def learn_field(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Lin
                                               values)],
                     names=["doc_id", "quality", "features"])
 
-    rows = (docs.select("doc_id", "text").join(chosen, "doc_id").select("doc_id", "text", "quality")
+    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "quality")
             .mapInArrow(features, "doc_id long, quality int, features array<boolean>")
             .filter(F.size("features") > 0).orderBy("doc_id").collect())
     width = len(SHARE_STEPS) * 5 + len(SHORT_LINES) + 2

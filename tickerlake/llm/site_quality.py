@@ -71,7 +71,7 @@ def learn_classifier(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -
                     pa.array(list(text_features(part.column("text"))), pa.list_(pa.float64()))],
                     names=["doc_id", "quality", "features"])
 
-    rows = (docs.select("doc_id", "text").join(chosen, "doc_id").select("doc_id", "text", "quality")
+    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "quality")
             .mapInArrow(read, "doc_id long, quality int, features array<double>")
             .orderBy("doc_id").collect())
     if not rows:
