@@ -14,6 +14,7 @@ CASES = [
     (messages.late_quote_arrivals, messages.LATE_QUOTE_ARRIVALS_SQL),
     (streams.quote_latest_upsert, messages.QUOTE_LATEST_UPSERT_SQL),
     (streams.sentiment_latest_upsert, messages.SENTIMENT_LATEST_UPSERT_SQL),
+    (streams.stock_day_board, messages.STOCK_DAY_BOARD_SQL),
     (streams.quotes_to_sql, messages.QUOTES_TO_SQL_SQL),
     (streams.sentiment_to_stores, messages.SENTIMENT_TO_STORES_SQL),
     (streams.quotes_sql_replay_safe_load, messages.QUOTES_SQL_REPLAY_SAFE_LOAD_SQL),

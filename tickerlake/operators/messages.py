@@ -149,11 +149,8 @@ def latest_quotes(valid: DataFrame) -> DataFrame:
 
 def latest_sentiment(parsed: DataFrame) -> DataFrame:
     """One current sentiment row per (date, stock) with the number of versions."""
-    counted = parsed.where(~F.col("malformed") & F.col("stock").isNotNull())
-    counted = counted.withColumn("_date", iso_date(F.col("date"))) \
-        .where(F.col("_date").isNotNull())
     values = F.struct("average_sentiment", "comment_count")
-    out = (counted.groupBy(F.col("_date").alias("date"), "stock")
+    out = (real_sentiment(parsed).groupBy("date", "stock")
            .agg(F.max_by(values, _version_order()).alias("v"),
                 F.max(_version_order()).alias("version"),
                 F.count(F.lit(1)).alias("versions")))
@@ -161,6 +158,33 @@ def latest_sentiment(parsed: DataFrame) -> DataFrame:
                       "versions", "version")
 
 
+def real_sentiment(parsed: DataFrame) -> DataFrame:
+    """Sentiment rows with a stock and a real date, the ``date`` as a date."""
+    return (parsed.where(~F.col("malformed") & F.col("stock").isNotNull())
+            .withColumn("date", iso_date(F.col("date"))).where(F.col("date").isNotNull()))
+
+
+def stock_days(valid_quotes: DataFrame, sentiment: DataFrame) -> DataFrame:
+    """Latest quote beside latest sentiment per (date, stock).
+
+    Both sides are stacked and grouped once, so that one aggregation state serves both
+    topics, whichever runs ahead.  ``max_by`` passes over rows of the other side, whose
+    version is null.
+    """
+    quote = F.struct("current_price", "change", "change_percent")
+    mood = F.struct("average_sentiment", "comment_count")
+    rows = (valid_quotes.where(F.col("ticker").isNotNull())
+            .select("date", F.col("ticker").alias("stock"), quote.alias("quote"),
+                    _version_order().alias("quote_version"))
+            .unionByName(sentiment.select("date", "stock", mood.alias("mood"),
+                                          _version_order().alias("mood_version")),
+                         allowMissingColumns=True))
+    latest = rows.groupBy("date", "stock").agg(
+        F.max_by("quote", "quote_version").alias("quote"),
+        F.max_by("mood", "mood_version").alias("mood"))
+    return latest.select("date", "stock", "quote.*", "mood.*")
+
+
 def quote_replay_report(valid: DataFrame) -> DataFrame:
     """Republication counts and disagreeing values per (ticker, date)."""
     keyed = valid.where(F.col("ticker").isNotNull())

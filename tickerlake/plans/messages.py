@@ -255,6 +255,13 @@ SELECT day AS date, stock,
 FROM d WHERE NOT malformed AND stock IS NOT NULL AND day IS NOT NULL GROUP BY day, stock
 """
 
+STOCK_DAY_BOARD_SQL = f"""
+WITH q AS ({QUOTE_LATEST_UPSERT_SQL}), s AS ({SENTIMENT_LATEST_UPSERT_SQL})
+SELECT coalesce(q.date, s.date) AS date, coalesce(q.ticker, s.stock) AS stock,
+       q.current_price, q.change, q.change_percent, s.average_sentiment, s.comment_count
+FROM q FULL OUTER JOIN s ON q.ticker = s.stock AND q.date = s.date
+"""
+
 QUOTES_TO_SQL_SQL = f"""
 WITH {_QUOTES_CTE}
 SELECT ticker, current_price, change, change_percent, date FROM v WHERE reason IS NULL

@@ -176,20 +176,22 @@ FROM price_bars GROUP BY ticker, date
 
 
 def missing_bar_days(spark: SparkSession, data_dir: str,
-                     year: int | None = None, month: int | None = None) -> DataFrame:
+                     year: int | None = None, month: int = 10) -> DataFrame:
     """Calendar days of one month on which a dictionary ticker had no usable bar.
 
-    Without ``year``/``month`` the month of the newest landed bar is used.
+    Without ``year``, the month of the newest landed bar's year is reported.
     """
     bars = read_price_bars(spark, data_dir)
-    if year is None or month is None:
-        latest = bars.agg(F.max("date").alias("d")).first().d
-        year, month = latest.year, latest.month
+    if year is None:
+        latest = bars.agg(F.max("date")).first()[0]
+        if latest is None:
+            raise ValueError("no bars have landed: name the year")
+        year = latest.year
     return ops.missing_bar_days(bars, _dictionary(spark, data_dir), year, month)
 
 
 MISSING_BAR_DAYS_SQL = """
-WITH m AS (SELECT date_trunc('month', max(date))::DATE AS start FROM price_bars),
+WITH m AS (SELECT make_date(year(max(date)), 10, 1) AS start FROM price_bars),
 days AS (
   SELECT CAST(d AS DATE) AS date FROM m,
          range(m.start, m.start + INTERVAL 1 MONTH, INTERVAL 1 DAY) AS r(d))

@@ -116,6 +116,22 @@ def sentiment_latest_upsert(spark: SparkSession, data_dir: str,
                                    "comment_count int, versions bigint")
 
 
+def stock_day_board(spark: SparkSession, data_dir: str,
+                    work_dir: str | None = None) -> DataFrame:
+    """Latest price change beside latest sentiment, per stock and day, from both topics."""
+    work = _work(spark, "stock_day_board", work_dir)
+    table = ChangeLogTable(f"{work}/table", ["date", "stock"])
+    _run(loaders.start_stock_day_board(
+        landed_topic_stream(spark, data_dir, "quote_messages"),
+        landed_topic_stream(spark, data_dir, "sentiment_messages"),
+        table, f"{work}/rejects", f"{work}/checkpoints", trigger=AVAILABLE_NOW))
+    return table.read(spark, ["date", "stock", "current_price", "change", "change_percent",
+                              "average_sentiment", "comment_count"],
+                      empty_schema="date date, stock string, current_price double, "
+                                   "change double, change_percent double, "
+                                   "average_sentiment double, comment_count int")
+
+
 def quotes_sql_replay_safe_load(spark: SparkSession, data_dir: str,
                                 work_dir: str | None = None) -> DataFrame:
     """Append valid quotes so that replays add no duplicate rows; return the table."""

@@ -163,6 +163,29 @@ def start_sentiment_latest_upsert(messages: DataFrame, table: ChangeLogTable,
             .foreachBatch(lambda df, batch_id: table.append_changes(df, batch_id)).start())
 
 
+def start_stock_day_board(quotes: DataFrame, sentiment: DataFrame, table: ChangeLogTable,
+                          rejects_path: str, checkpoint_dir: str,
+                          trigger: dict | None = None) -> list[StreamingQuery]:
+    """Keep one row per (date, stock) with the latest quote and the latest sentiment.
+
+    ``quotes`` and ``sentiment`` are the two topics.  Either one updates the rows it
+    touches.  Messages that give no row go to ``rejects_path`` with their topic.
+    """
+    parsed = mops.parse_sentiment(sentiment)
+    board = mops.stock_days(mops.valid_quotes(quotes), mops.real_sentiment(parsed))
+    no_row = (F.col("malformed") | F.col("stock").isNull()
+              | iso_date(F.col("date")).isNull())
+    reason = F.when(F.col("malformed"), "malformed").otherwise("no stock or real date")
+    rejects = mops.quote_rejects(quotes).withColumn("topic", F.lit("quotes")).unionByName(
+        parsed.where(no_row).select("partition", "offset", reason.alias("reason"), "raw",
+                                    F.lit("sentiment").alias("topic")))
+    main = (_writer(board, f"{checkpoint_dir}/table", trigger, mode="update")
+            .foreachBatch(lambda df, batch_id: table.append_changes(df, batch_id)).start())
+    side = (_writer(rejects, f"{checkpoint_dir}/rejects", trigger)
+            .format("parquet").option("path", rejects_path).start())
+    return [main, side]
+
+
 # Partition column of the replay-safe tables: the month of the row's date
 # ("yyyy-MM"), so each micro-batch touches few folders and reads back only
 # the months it writes.

@@ -20,6 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def _holds_no_files(error: AnalysisException) -> bool:
+    """Whether a read failed because the folder is missing or still empty."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 @dataclass
 class CatalogTable:
     name: str
@@ -112,7 +117,9 @@ class ChangeLogTable:
     def _latest_snapshot(self, spark: SparkSession):
         try:
             index = spark.read.parquet(self.index_path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if not _holds_no_files(error):
+                raise
             return None
         return index.orderBy(F.col("batch").desc()).limit(1).first()
 
@@ -135,11 +142,12 @@ class ChangeLogTable:
              empty_schema: str | None = None) -> DataFrame:
         """The merged table; with ``empty_schema``, an empty table before any write."""
         try:
-            return self._merged(spark).select(*columns)
-        except AnalysisException:
-            if empty_schema is None:
+            merged = self._merged(spark)
+        except AnalysisException as error:
+            if empty_schema is None or not _holds_no_files(error):
                 raise
-            return spark.createDataFrame([], empty_schema).select(*columns)
+            merged = spark.createDataFrame([], empty_schema)
+        return merged.select(*columns)
 
     def compact(self, spark: SparkSession, batch_id: int) -> None:
         """Write the merged view as of ``batch_id`` as the new starting snapshot."""
