@@ -71,7 +71,8 @@ def learn_profiles(docs: DataFrame, sample: int = SAMPLE) -> dict[str, list[int]
     labelled = docs.filter("lang is not null and text is not null")
     sizes = labelled.groupBy("lang").agg(F.count("*").alias("texts"))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    chosen = labelled.join(sizes, "lang").filter(draw * F.col("texts") < sample)
+    # One row per language: broadcast, so that no text is shuffled to be chosen.
+    chosen = labelled.join(F.broadcast(sizes), "lang").filter(draw * F.col("texts") < sample)
     order = Window.partitionBy("lang").orderBy(F.desc("count"), "ngram")
     top = (chosen.select("lang", "text").mapInArrow(_count, "lang string, ngram long, count long")
            .groupBy("lang", "ngram").agg(F.sum("count").alias("count"))

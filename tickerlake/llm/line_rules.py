@@ -152,7 +152,7 @@ def learn_field(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Lin
     known = labels.filter("quality is not null").select("doc_id", "quality")
     sizes = known.groupBy("quality").agg(F.count("*").alias("rows"))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    chosen = known.join(sizes, "quality").filter(draw * F.col("rows") < sample)
+    chosen = known.join(F.broadcast(sizes), "quality").filter(draw * F.col("rows") < sample)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -166,7 +166,8 @@ def learn_field(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Lin
                                               values)],
                     names=["doc_id", "quality", "features"])
 
-    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "quality")
+    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+            .select("doc_id", "text", "quality")
             .mapInArrow(features, "doc_id long, quality int, features array<boolean>")
             .filter(F.size("features") > 0).orderBy("doc_id").collect())
     width = len(SHARE_STEPS) * 5 + len(SHORT_LINES) + 2

@@ -61,7 +61,7 @@ def learn_classifier(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -
     known = labels.filter("quality is not null").select("doc_id", "quality")
     sizes = known.groupBy("quality").agg(F.count("*").alias("rows"))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    chosen = known.join(sizes, "quality").filter(draw * F.col("rows") < sample)
+    chosen = known.join(F.broadcast(sizes), "quality").filter(draw * F.col("rows") < sample)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -71,7 +71,8 @@ def learn_classifier(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -
                     pa.array(list(text_features(part.column("text"))), pa.list_(pa.float64()))],
                     names=["doc_id", "quality", "features"])
 
-    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "quality")
+    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+            .select("doc_id", "text", "quality")
             .mapInArrow(read, "doc_id long, quality int, features array<double>")
             .orderBy("doc_id").collect())
     if not rows:
