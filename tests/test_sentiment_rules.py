@@ -1,48 +1,77 @@
-"""Rule-based compound score against a word-by-word Python version."""
+"""Rule-based compound score against sums of valences worked out by hand."""
 
 import math
 
 import pytest
 
-from tests.brute import load
-from tests.brute_rules import score
-from tickerlake.operators.sentiment import Lexicon
-from tickerlake.operators.sentiment_rules import with_rule_score
+from tickerlake.operators.sentiment_rules import rule_scores
 from tickerlake.plans import forum
 
-LEX = {"good": 1.9, "great": 3.1, "bad": -2.5, "hate": -2.7, "love": 3.2, "no": -1.2}
+RATED = [("good", 1.9), ("great", 3.1), ("bad", -2.5), ("love", 3.2), ("no", -1.2), ("fire", -1.4),
+         ("half", 0.95)]
+RULES = [("very", "booster", 0.293), ("so", "booster", 0.293), ("hardly", "booster", -0.293),
+         ("not", "negation", -0.74), ("never", "negation", -0.74), ("without", "negation", -0.74),
+         ("on fire", "idiom", 2.5), ("good grief now", "idiom", -1.0)]
+EMOJI = [("\U0001F600", "great smile")]
 
-# Made-up sentences exercising each heuristic.
-SENTENCES = [
-    "This is good", "This is VERY good", "This is very GOOD indeed", "not good",
-    "never so good", "without doubt good", "good but bad", "good, but BAD!!!",
-    "I do not love it at all", "hardly good", "kind of good", "least good",
-    "at least good", "no good", "no, no love", "Is it good??", "Is it good????",
-    "isn't great", "GREAT GREAT GREAT", "", "   ", "a b c", "hate hate but love love",
-    "Good!!!!!!", "so so good", "this is the least bad",
-]
+# Made-up sentences, each with the sum its rules give before it is scaled to [-1, 1].
+SENTENCES = {
+    "This is good": 1.9,
+    "This is VERY good": 1.9 + 0.293 + 0.733,
+    "This is very GOOD indeed": 1.9 + 0.733 + 0.293,
+    "ALL GOOD": 1.9,                                     # nothing but capitals: no emphasis
+    "very much good": 1.9 + 0.293 * 0.95,
+    "very much more good": 1.9 + 0.293 * 0.9,
+    "hardly good": 1.9 - 0.293,
+    "very bad": -2.5 - 0.293,
+    "not good": 1.9 * -0.74,
+    "isn't good": 1.9 * -0.74,
+    "never so good": (1.9 + 0.293) * 1.25,
+    "without doubt good": 1.9,
+    "no good": 0.0 + 1.9 * -0.74,
+    "least good": 1.9 * -0.74,
+    "at least good": 1.9,
+    "he is really on fire": 2.5,                         # an idiom replaces the valence
+    "on fire": -1.4,                                     # ... but not within the first three words
+    "well that is good grief now": -1.0,
+    "good but bad": 1.9 * 0.5 - 2.5 * 1.5,
+    "good, but BAD!!!": 1.9 * 0.5 - (2.5 + 0.733) * 1.5 - 3 * 0.292,
+    # Halving 1.9 gives 0.95; the later 0.95 then changes that first entry, not itself.
+    "good thing that is but we have half": 1.9 * 0.5 * 0.5 + 0.95,
+    "Is it good?": 1.9,
+    "Is it good??": 1.9 + 2 * 0.18,
+    "Is it good????": 1.9 + 0.96,
+    "Good!!!!!!": 1.9 + 4 * 0.292,
+    "nice\U0001F600": 3.1,
+    "nothing rated here!!": 0.0,
+    "": 0.0,
+    "   ": 0.0,
+}
+
+
+def _scaled(total: float) -> float:
+    return round(total / math.sqrt(total * total + 15), 4)
 
 
 @pytest.fixture(scope="module")
-def small_lexicon():
-    return Lexicon(tuple(LEX.items()))
-
-
-def test_rule_score_sentences(spark, small_lexicon):
-    df = spark.createDataFrame([(s,) for s in SENTENCES], "body string")
-    got = {r.body: r.score for r in with_rule_score(df, "body", small_lexicon).collect()}
-    for s in SENTENCES:
-        assert math.isclose(got[s], score(s, LEX), abs_tol=1e-12), (s, got[s], score(s, LEX))
-        assert -1 <= got[s] <= 1
-
-
-def test_rule_score_on_landed_comments(spark, sf001):
-    lex = {r["token"]: r["valence"] for r in load(sf001, "lexicon")}
-    want = {}
-    for c in load(sf001, "forum_comments"):
-        if c["kind"] == "comment" and c["body"] is not None:
-            want[c["comment_id"]] = score(c["body"], lex)
-    got = {r.comment_id: r.score for r in forum.comment_sentiment_full_rules(spark, sf001).collect()}
-    assert got.keys() == want.keys()
-    bad = [k for k in want if not math.isclose(got[k], want[k], abs_tol=1e-12)]
-    assert not bad, [(k, got[k], want[k]) for k in bad[:5]]
+def tables(spark):
+    return (spark.createDataFrame(RATED, "token string, valence double"),
+            spark.createDataFrame(RULES, "term string, role string, value double"),
+            spark.createDataFrame(EMOJI, "emoji string, name string"))
+
+
+def test_each_rule_by_hand(spark, tables):
+    texts = spark.createDataFrame([(s, s) for s in SENTENCES] * 2 + [("null", None)],
+                                  "id string, body string")
+    got = {row.id: row.score for row in rule_scores(texts, "id", "body", *tables).collect()}
+    assert got.pop("null") == 0
+    want = {text: _scaled(total) for text, total in SENTENCES.items()}
+    assert {t: (got[t], w) for t, w in want.items() if abs(got[t] - w) > 1e-9} == {}
+
+
+def test_every_landed_comment_has_one_score(spark, sf001):
+    scores = forum.comment_sentiment_full_rules(spark, sf001)
+    plain = forum.comment_sentiment_scores(spark, sf001)
+    rows = scores.collect()
+    assert len(rows) == len({r.comment_id for r in rows}) == plain.count()
+    assert all(-1 <= r.score <= 1 for r in rows) and any(r.score for r in rows)

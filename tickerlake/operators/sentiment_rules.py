@@ -1,65 +1,27 @@
 """Rule-based compound sentiment score with the heuristics of Hutto & Gilbert.
 
 "VADER: A Parsimonious Rule-based Model for Sentiment Analysis of Social Media
-Text" (ICWSM 2014) adjusts lexicon valences with five heuristics: degree
-modifiers ("very", "barely"), capitalisation, negation in the three preceding
-words, the contrastive "but", and exclamation/question marks.  This module
-implements them over a caller-supplied lexicon as Spark higher-order array
-functions: each comment's words are an array, neighbours are read by
-position, and everything runs in the JVM per row without a shuffle.
-
-Not reproduced: the emoji-to-text translation and the multi-word idiom list
-of the published implementation.
+Text" (ICWSM 2014) adjusts the valences of rated words by what stands around them:
+degree modifiers ("very", "barely"), capitals, negation in the three preceding words,
+idioms, the contrastive "but", and exclamation and question marks.
+
+Words are joined with the table of rated words, whatever its size, and only the hits
+travel on, each with its few neighbours.  The rules then run over the hits of a text.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerlake.operators.sentiment import ALPHA, Lexicon
-from tickerlake.functions.numeric import round_half_even
+from tickerlake.operators.sentiment import normalize_score
 
-# Constants of the published scorer: degree-modifier increment/decrement,
-# capitalisation increment, negation scalar.
-B_INCR = 0.293
-B_DECR = -0.293
+# Constants of the published scorer: capitalisation increment, negation scalar.
 C_INCR = 0.733
 N_SCALAR = -0.74
 
-# Negation words of the published scorer.
-NEGATE = [
-    "aint", "arent", "cannot", "cant", "couldnt", "darent", "didnt", "doesnt",
-    "ain't", "aren't", "can't", "couldn't", "daren't", "didn't", "doesn't",
-    "dont", "hadnt", "hasnt", "havent", "isnt", "mightnt", "mustnt", "neither",
-    "don't", "hadn't", "hasn't", "haven't", "isn't", "mightn't", "mustn't",
-    "neednt", "needn't", "never", "none", "nope", "nor", "not", "nothing", "nowhere",
-    "oughtnt", "shant", "shouldnt", "uhuh", "wasnt", "werent",
-    "oughtn't", "shan't", "shouldn't", "uh-uh", "wasn't", "weren't",
-    "without", "wont", "wouldnt", "won't", "wouldn't", "rarely", "seldom", "despite",
-]
-
-# Degree modifiers of the published scorer that raise intensity (B_INCR) ...
-BOOSTERS_UP = [
-    "absolutely", "amazingly", "awfully", "completely", "considerable", "considerably",
-    "decidedly", "deeply", "effing", "enormous", "enormously", "entirely", "especially",
-    "exceptional", "exceptionally", "extreme", "extremely", "fabulously", "flipping",
-    "flippin", "frackin", "fracking", "fricking", "frickin", "frigging", "friggin",
-    "fully", "fuckin", "fucking", "fuggin", "fugging", "greatly", "hella", "highly",
-    "hugely", "incredible", "incredibly", "intensely", "major", "majorly", "more",
-    "most", "particularly", "purely", "quite", "really", "remarkably", "so",
-    "substantially", "thoroughly", "total", "totally", "tremendous", "tremendously",
-    "uber", "unbelievably", "unusually", "utter", "utterly", "very",
-]
-
-# ... and those that lower it (B_DECR).
-BOOSTERS_DOWN = [
-    "almost", "barely", "hardly", "just enough", "kind of", "kinda", "kindof",
-    "kind-of", "less", "little", "marginal", "marginally", "occasional",
-    "occasionally", "partly", "scarce", "scarcely", "slight", "slightly", "somewhat",
-    "sort of", "sorta", "sortof", "sort-of",
-]
-
 # Characters stripped from the ends of a word (Python's string.punctuation).
 _PUNCT = r"""[!"#$%&'()*+,\-./:;<=>?@\[\\\]^_`{|}~]"""
 
@@ -77,118 +39,165 @@ def _words(text: Column) -> Column:
     return F.transform(raw, keep_or_strip)
 
 
-def _booster_map() -> Column:
-    keys = BOOSTERS_UP + BOOSTERS_DOWN
-    vals = [B_INCR] * len(BOOSTERS_UP) + [B_DECR] * len(BOOSTERS_DOWN)
-    return F.map_from_arrays(F.array(*[F.lit(k) for k in keys]),
-                             F.array(*[F.lit(v) for v in vals]))
-
-
 def _let(value: Column, body) -> Column:
-    """Bind ``value`` to a lambda variable so ``body`` can use it many times
-    without copying its expression (a one-element ``aggregate``)."""
-    return F.aggregate(F.array(F.lit(0)), value, lambda acc, _unused: body(acc))
-
-
-def with_rule_score(df: DataFrame, text: str, lexicon: Lexicon,
-                    name: str = "score") -> DataFrame:
-    """Add the compound score of column ``text`` in [-1, 1], four decimals."""
-    boost = _booster_map()
-    out = df.withColumn("_w", _words(F.col(text)))
-    out = out.withColumn("_lw", F.transform("_w", lambda w: F.lower(w)))
-    out = out.withColumn("_up", F.transform(
-        "_w", lambda w: (w == F.upper(w)) & (F.upper(w) != F.lower(w))))
-    boost_words = BOOSTERS_UP + BOOSTERS_DOWN
-    out = out.withColumn("_base", F.transform("_lw", lexicon.lookup))
-    out = out.withColumn("_boost", F.transform(
-        "_lw", lambda w: F.when(w.isin(*boost_words), F.try_element_at(boost, w))))
-    out = out.withColumn("_neg", F.transform(
-        "_lw", lambda w: w.isin(*NEGATE) | w.contains("n't")))
-    n = F.size("_w")
-    caps = F.size(F.filter("_up", lambda b: b))
-    out = out.withColumn("_capdiff", (n - caps > 0) & (n - caps < n))
-
-    lw, up, capdiff = F.col("_lw"), F.col("_up"), F.col("_capdiff")
-    base_arr, boost_arr, neg_arr = F.col("_base"), F.col("_boost"), F.col("_neg")
-
-    def at(i):
-        return F.get(lw, i)
-
-    def in_lex(j):
-        return F.get(base_arr, j).isNotNull()
-
-    def token_valence(w, i):
-        def start(b):
-            v = F.when((w == F.lit("no")) & (i != n - 1) & in_lex(i + 1), F.lit(0.0)).otherwise(b)
-            preceded_by_no = (((i > 0) & (at(i - 1) == F.lit("no")))
-                              | ((i > 1) & (at(i - 2) == F.lit("no")))
-                              | ((i > 2) & (at(i - 3) == F.lit("no"))
-                                 & at(i - 1).isin("or", "nor")))
-            v = F.when(preceded_by_no, b * F.lit(N_SCALAR)).otherwise(v)
-            return _let(v, lambda v: F.when(
-                F.get(up, i) & capdiff,
-                F.when(v > 0, v + F.lit(C_INCR)).otherwise(v - F.lit(C_INCR))).otherwise(v))
-
-        def step(v, k):
-            j = i - (k + 1)
-
-            def scaled(b):
-                b = F.when(v < 0, -b).otherwise(b)
-                b = F.when(F.get(up, j) & capdiff,
-                           F.when(v > 0, b + F.lit(C_INCR)).otherwise(b - F.lit(C_INCR))) \
-                    .otherwise(b)
-                return F.when(k == 1, b * F.lit(0.95)).when(k == 2, b * F.lit(0.9)).otherwise(b)
-
-            b = F.get(boost_arr, j)
-            v1 = v + F.when(b.isNull(), F.lit(0.0)).otherwise(_let(b, scaled))
-
-            def negation(v1):
-                so_this_1 = at(i - 1).isin("so", "this")
-                neg0 = F.when(F.get(neg_arr, i - 1), v1 * F.lit(N_SCALAR)).otherwise(v1)
-                neg1 = (F.when((at(i - 2) == F.lit("never")) & so_this_1, v1 * F.lit(1.25))
-                        .when((at(i - 2) == F.lit("without")) & (at(i - 1) == F.lit("doubt")), v1)
-                        .when(F.get(neg_arr, i - 2), v1 * F.lit(N_SCALAR)).otherwise(v1))
-                neg2 = (F.when(((at(i - 3) == F.lit("never")) & at(i - 2).isin("so", "this"))
-                               | so_this_1, v1 * F.lit(1.25))
-                        .when((at(i - 3) == F.lit("without"))
-                              & ((at(i - 2) == F.lit("doubt")) | (at(i - 1) == F.lit("doubt"))),
-                              v1)
-                        .when(F.get(neg_arr, i - 3), v1 * F.lit(N_SCALAR)).otherwise(v1))
-                return F.when(k == 0, neg0).when(k == 1, neg1).otherwise(neg2)
-
-            return F.when((i > k) & ~in_lex(j), _let(v1, negation)).otherwise(v)
-
-        def finish(v3):
-            least = (i > 0) & (at(i - 1) == F.lit("least")) & ~in_lex(i - 1)
-            return F.when(least & (i > 1) & at(i - 2).isin("at", "very"), v3) \
-                .when(least, v3 * F.lit(N_SCALAR)).otherwise(v3)
-
-        b = F.get(base_arr, i)
-        v3 = F.aggregate(F.array(F.lit(0), F.lit(1), F.lit(2)), _let(b, start), step)
-        skip = (F.get(boost_arr, i).isNotNull()
-                | ((w == F.lit("kind")) & (at(i + 1) == F.lit("of")))
-                | b.isNull())
-        return F.when(skip, F.lit(0.0)).otherwise(_let(v3, finish))
-
-    out = out.withColumn("_s", F.transform("_lw", token_valence))
-    # The contrastive "but": valences before the first "but" count half,
-    # those after it one and a half times.
-    bi = F.array_position(lw, F.lit("but")) - F.lit(1)
-    weighted = F.transform("_s", lambda x, i: F.when(bi < 0, x)
-                           .when(i < bi, x * F.lit(0.5))
-                           .when(i > bi, x * F.lit(1.5)).otherwise(x))
-    total = F.aggregate(weighted, F.lit(0.0), lambda acc, x: acc + x)
-    body = F.col(text)
-    bangs = F.least(F.length(body) - F.length(F.regexp_replace(body, "!", "")), F.lit(4))
-    quest = F.length(body) - F.length(F.regexp_replace(body, r"\?", ""))
-    amp = bangs * F.lit(0.292) + F.when(quest > 1, F.when(quest <= 3, quest * F.lit(0.18))
-                                        .otherwise(F.lit(0.96))).otherwise(F.lit(0.0))
-    out = out.withColumn("_sum", total).withColumn("_amp", amp)
-    s = F.col("_sum")
-    s = F.when(s > 0, s + F.col("_amp")).when(s < 0, s - F.col("_amp")).otherwise(s)
-    out = out.withColumn("_x", s)
-    norm = F.col("_x") / F.sqrt(F.col("_x") * F.col("_x") + F.lit(ALPHA))
-    norm = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), norm))
-    return (out.withColumn(name, round_half_even(norm, 4))
-            .drop("_w", "_lw", "_up", "_base", "_boost", "_neg", "_capdiff", "_s",
-                  "_sum", "_amp", "_x"))
+    """``body`` of ``value``, which is computed once however often ``body`` uses it."""
+    return F.aggregate(F.array(F.lit(0)), value, lambda kept, _: kept, body)
+
+
+def name_emoji(text: Column, emoji_names: DataFrame) -> Column:
+    """The text with every emoji of the table as a blank and its name."""
+    return reduce(lambda out, row: F.replace(out, F.lit(row["emoji"]), F.lit(" " + row["name"])),
+                  emoji_names.select("emoji", "name").orderBy("emoji").collect(), text)
+
+
+def rated_words(texts: DataFrame, key: str, text: str, rated: DataFrame) -> DataFrame:
+    """The rated words of each text, in order: ``key, hits, capitals, but_at, emphasis``.
+
+    A hit has its place, its valence, the three words before it, itself and the two words
+    after (``near``, lower case), and whether the first four are in capitals (``caps``).
+    ``capitals`` says whether some but not all words of the text are, ``but_at`` where its
+    first "but" stands.  Texts without a rated word are left out; identical repeats of a
+    row count once.
+    """
+    upper = F.transform("words", lambda w: (w == F.upper(w)) & (F.upper(w) != F.lower(w)))
+    in_capitals = F.size(F.filter("upper", lambda up: up))
+    bangs = F.least(F.regexp_count(F.col(text), F.lit("!")), F.lit(4))
+    asks = F.regexp_count(F.col(text), F.lit(r"\?"))
+    emphasis = (bangs * F.lit(0.292)
+                + F.when(asks > 3, 0.96).when(asks > 1, asks * F.lit(0.18)).otherwise(0.0))
+    split = (texts.select(key, text, _words(F.col(text)).alias("words"))
+             .withColumns({"upper": upper, "lower": F.transform("words", F.lower)})
+             .select(key, "upper", "lower", emphasis.alias("emphasis"),
+                     in_capitals.between(1, F.size("words") - 1).alias("capitals"),
+                     F.nullif(F.array_position("lower", F.lit("but")), F.lit(0)).alias("but_at")))
+    spoken = split.select(
+        key, "emphasis", "capitals", (F.col("but_at") - 1).alias("but_at"),
+        F.explode(F.transform("lower", lambda word, at: F.struct(
+            word.alias("word"), at.alias("at"),
+            F.array(*(F.get("lower", at + step) for step in range(-3, 3))).alias("near"),
+            F.array(*(F.get("upper", at + step) for step in range(-3, 1))).alias("caps"))))
+        .alias("it"))
+    hits = spoken.join(rated.select(F.col("token"), "valence"), F.col("it.word") == F.col("token"))
+    return hits.groupBy(key).agg(
+        F.sort_array(F.collect_set(F.struct("it.at", "valence", "it.near", "it.caps"))).alias("hits"),
+        *(F.first(name).alias(name) for name in ("capitals", "but_at", "emphasis")))
+
+
+class Rules:
+    """What boosters, negations and idioms do to the valence of a word near them."""
+
+    def __init__(self, rule_words: DataFrame) -> None:
+        """``rule_words`` (term, role, value) lists function words and phrases: a short table."""
+        rows = rule_words.select("term", "role", "value").collect()
+        self.values = {role: {row["term"]: float(row["value"]) for row in rows
+                              if row["role"] == role} for role in ("booster", "negation", "idiom")}
+
+    def _value(self, role: str, term: Column) -> Column:
+        values = self.values[role]
+        if not values:
+            return F.lit(None).cast("double")
+        return F.try_element_at(F.create_map(*(F.lit(x) for item in values.items() for x in item)),
+                                term)
+
+    def _negation(self, word: Column) -> Column:
+        """What the word multiplies a valence by: 1 unless it negates."""
+        return F.coalesce(self._value("negation", word),
+                          F.when(word.contains("n't"), N_SCALAR), F.lit(1.0))
+
+    def valence(self, hits: Column, hit: Column, index: Column, capitals: Column) -> Column:
+        """Valence of one of the ``hits`` of a text, given its neighbours."""
+        def word(back: int) -> Column:
+            return F.get(hit["near"], F.lit(3 - back))
+
+        def is_rated(back: int) -> Column:
+            step = 1 if back > 0 else -1
+            return reduce(Column.__or__, (
+                F.coalesce(F.get(hits, index - k * step)["at"] == hit["at"] - back, F.lit(False))
+                for k in range(1, abs(back) + 1)))
+
+        def louder(value: Column, sign: Column, back: int) -> Column:
+            return F.when(F.get(hit["caps"], F.lit(3 - back)) & capitals,
+                          value + F.when(sign > 0, C_INCR).otherwise(-C_INCR)).otherwise(value)
+
+        def boosted(value: Column, back: int) -> Column:
+            boost = self._value("booster", word(back))
+            return value + F.coalesce(_let(
+                F.when(value < 0, -boost).otherwise(boost),
+                lambda b: louder(b, value, back) * F.lit((1.0, 0.95, 0.9)[back - 1])), F.lit(0.0))
+
+        def negated(value: Column, back: int) -> Column:
+            plain = value * self._negation(word(back))
+            if back == 1:
+                return plain
+            stressed = (word(back) == "never") & word(back - 1).isin("so", "this")
+            sure = (word(back) == "without") & (word(1) == "doubt")
+            if back == 3:
+                stressed = stressed | word(1).isin("so", "this")
+                sure = sure | ((word(3) == "without") & (word(2) == "doubt"))
+            return F.when(stressed, value * 1.25).when(sure, value).otherwise(plain)
+
+        def in_idiom(value: Column) -> Column:
+            def idiom(*back: int) -> Column:
+                phrase = reduce(lambda a, b: F.concat(a, F.lit(" "), b), map(word, back))
+                return self._value("idiom", phrase)
+            # Phrases that go on behind the word win over those that end at or before it.
+            return F.coalesce(idiom(0, -1, -2), idiom(0, -1), idiom(1, 0), idiom(2, 1, 0),
+                              idiom(2, 1), idiom(3, 2, 1), idiom(3, 2), idiom(3, 2, 1, 0), value)
+
+        def look_back(back: int):
+            def adjusted(value: Column) -> Column:
+                out = negated(value, back)
+                return _let(out, in_idiom) if back == 3 else out
+            return lambda value: F.when(word(back).isNotNull() & ~is_rated(back), _let(
+                boosted(value, back), adjusted)).otherwise(value)
+
+        after_no = F.coalesce(word(1) == "no", F.lit(False)) | F.coalesce(
+            word(2) == "no", F.lit(False)) | ((word(3) == "no") & word(1).isin("or", "nor"))
+        value = (F.when(after_no, hit["valence"] * N_SCALAR)
+                 .when((word(0) == "no") & is_rated(-1), 0.0).otherwise(hit["valence"]))
+        value = _let(value, lambda v: louder(v, v, 0))
+        for back in (1, 2, 3):
+            value = _let(value, look_back(back))
+        least = (word(1) == "least") & ~is_rated(1) & ~F.coalesce(
+            word(2).isin("at", "very"), F.lit(False))
+        silent = self._value("booster", word(0)).isNotNull() | (
+            (word(0) == "kind") & (word(-1) == "of"))
+        return F.when(silent, 0.0).otherwise(
+            value * F.when(least, N_SCALAR).otherwise(1.0))
+
+
+def contrasted(values: Column, places: Column, but_at: Column) -> Column:
+    """Valences halved before the first "but" and raised by half after it.
+
+    As in the published scorer, each value in turn changes the first entry equal to it,
+    which need not be its own.
+    """
+    def change(now: Column, index: Column) -> Column:
+        value = F.get(now, index)
+        return _let(F.array_position(now, value) - 1, lambda first: F.transform(
+            now, lambda old, at: F.when(at != first, old)
+            .when(F.get(places, at) < but_at, old * 0.5)
+            .when(F.get(places, at) > but_at, old * 1.5).otherwise(old)))
+
+    return F.when(but_at.isNull(), values).otherwise(
+        F.aggregate(F.sequence(F.lit(0), F.size(values) - 1), values, change))
+
+
+def rule_scores(texts: DataFrame, key: str, text: str, rated: DataFrame,
+                rule_words: DataFrame, emoji_names: DataFrame) -> DataFrame:
+    """``key, score`` of every text: the compound score in [-1, 1], four decimals.
+
+    ``rated`` (token, valence) may be of any size.  Null texts and texts without a rated
+    word score 0.
+    """
+    rules = Rules(rule_words)
+    named = texts.select(key, name_emoji(F.col(text), emoji_names).alias(text))
+    hits = rated_words(named, key, text, rated)
+    valued = hits.withColumn("values", F.transform(
+        "hits", lambda hit, index: rules.valence(F.col("hits"), hit, index, F.col("capitals"))))
+    total = F.aggregate(contrasted(F.col("values"), F.col("hits.at"), F.col("but_at")),
+                        F.lit(0.0), lambda a, b: a + b)
+    sums = (valued.select(key, "emphasis", total.alias("total"))
+            .select(key, (F.col("total") + F.signum("total") * F.col("emphasis")).alias("total")))
+    return (texts.select(key).distinct().join(sums, key, "left")
+            .select(key, normalize_score(F.coalesce("total", F.lit(0.0))).alias("score")))

@@ -19,12 +19,12 @@ from tickerlake.operators import mentions as mops
 from tickerlake.operators.dictionary import TickerDictionary
 from tickerlake.operators.dictionary import company_name_lookup as _company_name_lookup
 from tickerlake.operators.sentiment import (
-    Lexicon,
     lexicon_scores,
     lexicon_sums,
     normalize_score,
     weighted_sentiment,
 )
+from tickerlake.operators.sentiment_rules import rule_scores
 from tickerlake.plans.prices import DAILY_PRICE_CHANGES_SQL
 from tickerlake.sources import (
     read_forum_comments,
@@ -38,10 +38,6 @@ def _dictionary(spark: SparkSession, data_dir: str) -> TickerDictionary:
     return TickerDictionary.load(read_tickers(spark, data_dir))
 
 
-def _lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
-    return Lexicon.load(read_lexicon(spark, data_dir))
-
-
 def _real_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Real comments with a body."""
     return mops.real_comments(read_forum_comments(spark, data_dir))
@@ -576,10 +572,11 @@ def comment_thread_depth(spark: SparkSession, data_dir: str) -> DataFrame:
 def comment_sentiment_full_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compound score of every comment with the full rule-based heuristics.
 
-    Degree modifiers, capitalisation, negation, contrastive "but" and
-    punctuation adjust the valences of the lexicon table; see
-    ``tickerlake.operators.sentiment_rules``.
+    Boosters, negations, idioms, capitals, a contrastive "but" and punctuation adjust the
+    valences of the rated words; emoji count by their names.
     """
-    from tickerlake.operators.sentiment_rules import with_rule_score
-    scored = with_rule_score(_real_comments(spark, data_dir), "body", _lexicon(spark, data_dir))
-    return scored.select("comment_id", "score").distinct()
+    def table(name: str) -> DataFrame:
+        return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+
+    return rule_scores(_real_comments(spark, data_dir), "comment_id", "body",
+                       table("rated_words"), table("rule_words"), table("emoji_names"))
