@@ -13,7 +13,7 @@ from tickerlake.operators.sentiment import Lexicon
 from tickerlake.plans import forum, messages, prices, streams
 from tickerlake.sources import read_forum_posts, read_lexicon, read_tickers
 from tickerlake.streaming import stateful
-from tickerlake.streaming.sinks import ChangeLogTable
+from tickerlake.streaming.sinks import JdbcTable, UpsertTable
 from tickerlake.streaming.sources import folder_stream
 
 
@@ -35,7 +35,7 @@ def test_quotes_to_sql_equals_valid_messages_and_restart_adds_nothing(spark, sf0
     got = _rows(first, cols)
     assert len(got) == len(want)
     again = streams.quotes_to_sql(spark, sf001, work_dir=scratch_dir)
-    assert len(_rows(again, cols)) == len(want)
+    assert str(_rows(again, cols)) == str(got)
     rejects = spark.read.parquet(os.path.join(scratch_dir, "rejects"))
     assert rejects.count() == len(bm.quotes(sf001)) - len(want)
 
@@ -58,7 +58,7 @@ def test_quote_upsert_equals_batch_latest(spark, sf001, scratch_dir):
     assert len(streamed) == len(batch)
     assert all(all(_eq(a, b) for a, b in zip(x, y)) for x, y in zip(streamed, batch))
     again = _rows(streams.quote_latest_upsert(spark, sf001, work_dir=scratch_dir), cols)
-    assert len(again) == len(batch)
+    assert str(again) == str(streamed)
 
 
 def test_sentiment_upsert_equals_batch_latest(spark, sf001, scratch_dir):
@@ -112,7 +112,9 @@ def test_stream_daily_sentiment_any_order_and_batches(spark, sf001, scratch_dir)
     shutil.copy(os.path.join(comments_dir, "part-000.parquet"),
                 os.path.join(comments_dir, "part-999.parquet"))
     stream = folder_stream(spark, comments_dir, schemas.FORUM_COMMENTS, max_files_per_trigger=1)
-    table = ChangeLogTable(os.path.join(scratch_dir, "table"), ["date", "stock"])
+    table = UpsertTable(
+        os.path.join(scratch_dir, "table"), ["date", "stock"],
+        "date date, stock string, average_sentiment double, comment_count int")
     q = stateful.start_daily_sentiment_stream(
         stream, read_forum_posts(spark, sf001),
         TickerDictionary.load(read_tickers(spark, sf001)),
@@ -120,7 +122,7 @@ def test_stream_daily_sentiment_any_order_and_batches(spark, sf001, scratch_dir)
         os.path.join(scratch_dir, "checkpoint"), trigger={"availableNow": True})
     q.awaitTermination()
     cols = ["date", "stock", "average_sentiment", "comment_count"]
-    got = _rows(table.read(spark, cols), cols)
+    got = _rows(table.read(spark), cols)
     batch = forum.daily_stock_sentiment(spark, sf001, as_of=4e9, days=1e6)
     want = _rows(batch, cols)
     assert len(got) == len(want)
@@ -194,7 +196,6 @@ def test_registered_sentiment_stream_matches_sql(spark, sf001):
 def test_replay_safe_logic_for_database_tables(spark, scratch_dir):
     # A stand-in for a database table (made-up URL): rows live in a Parquet folder.
     from tickerlake.streaming.loaders import append_new_rows_jdbc
-    from tickerlake.streaming.sinks import JdbcTable
 
     class FolderTable(JdbcTable):
         def read(self, spark):
@@ -218,25 +219,79 @@ def test_replay_safe_logic_for_database_tables(spark, scratch_dir):
     assert table.read(spark).count() == 4
 
 
-def test_change_log_compaction_keeps_the_merged_view(spark, sf001, scratch_dir):
+def test_upserts_in_many_batches_leave_one_stored_row_per_key(spark, sf001, scratch_dir):
     from tickerlake.streaming import loaders
     cols = ["ticker", "date", "current_price", "change", "change_percent", "versions"]
     msgs = os.path.join(scratch_dir, "msgs")
-    _split_table(sf001, "quote_messages", msgs, parts=6)
+    _split_table(sf001, "quote_messages", msgs, parts=4)
     stream = folder_stream(spark, msgs, schemas.MESSAGE_ENVELOPE, max_files_per_trigger=1)
-    table = ChangeLogTable(os.path.join(scratch_dir, "table"), ["ticker", "date"],
-                           compact_every=2)
-    q = loaders.start_quote_latest_upsert(stream, table, os.path.join(scratch_dir, "ckpt"),
-                                          trigger={"availableNow": True})
-    q.awaitTermination()
-    assert os.path.isdir(os.path.join(scratch_dir, "table", "snapshots"))
-    got = _rows(table.read(spark, cols), cols)
+    table = UpsertTable(os.path.join(scratch_dir, "table"), ["ticker", "date"],
+                        "ticker string, date date, current_price double, change double, "
+                        "change_percent double, versions bigint")
+    loaders.start_quote_latest_upsert(stream, table, os.path.join(scratch_dir, "ckpt"),
+                                      trigger={"availableNow": True}).awaitTermination()
+    got = _rows(spark.read.parquet(table.path), cols)
     want = _rows(messages.latest_quotes(spark, sf001), cols)
     assert len(got) == len(want)
     assert all(all(_eq(a, b) for a, b in zip(x, y)) for x, y in zip(got, want))
 
 
-def test_change_log_table_before_any_write_is_empty(spark, scratch_dir):
-    table = ChangeLogTable(os.path.join(scratch_dir, "never"), ["k"])
-    df = table.read(spark, ["k", "v"], empty_schema="k string, v double")
-    assert df.count() == 0 and df.columns == ["k", "v"]
+def test_upsert_survives_a_batch_that_failed_while_replacing_months(spark, scratch_dir):
+    import datetime as dt
+    ddl = "date date, stock string, value int"
+    staging = os.path.join(scratch_dir, "staging")
+    table = UpsertTable(os.path.join(scratch_dir, "table"), ["date", "stock"], ddl)
+    table.ensure(spark)
+    assert table.read(spark).count() == 0
+    may, june = dt.date(2024, 5, 31), dt.date(2024, 6, 1)
+
+    def rows(*values):
+        return spark.createDataFrame(list(values), ddl)
+
+    table.merge(rows((may, "A", 1), (june, "A", 1), (june, "B", 1)), 0, staging)
+    change = rows((june, "A", 2), (june, "C", 2))
+    want = [(may, "A", 1), (june, "A", 2), (june, "B", 1), (june, "C", 2)]
+    for _ in range(2):  # the second time changes nothing
+        table.merge(change, 1, staging)
+        assert sorted(map(tuple, table.read(spark).collect())) == want
+    # A failed run has merged batch 2 and then lost June from the table.
+    merged = rows((june, "A", 3), (june, "B", 1), (june, "C", 2)).selectExpr("*", "'2024-06' month")
+    merged.write.parquet(os.path.join(staging, "2", "merged"))
+    lost = UpsertTable(os.path.join(scratch_dir, "lost"), ["date", "stock"], ddl)
+    lost.ensure(spark)
+    lost.merge(rows((may, "A", 1)), 0, staging)
+    lost.merge(rows((june, "A", 3)), 2, staging)
+    assert sorted(map(tuple, lost.read(spark).collect())) == [
+        (may, "A", 1), (june, "A", 3), (june, "B", 1), (june, "C", 2)]
+
+
+def test_database_loads_store_a_repeated_batch_once(spark, sf001, scratch_dir):
+    # A stand-in for a database table (made-up URL): rows live in a Parquet folder.
+    from tickerlake.streaming import loaders
+    from tickerlake.streaming.sources import landed_topic_stream
+    statements, kinds = [], "ticker string, current_price double, change double, " \
+        "change_percent double, date date, source_partition int, source_offset bigint"
+
+    class FolderTable(JdbcTable):
+        def ensure(self, spark, create_statement):
+            statements.append(create_statement.format(table="quotes"))
+            spark.createDataFrame([], kinds).write.mode("append").parquet(self.table)
+
+        def read(self, spark):
+            return spark.read.schema(kinds).parquet(self.table)
+
+        def append(self, df):
+            df.write.mode("append").parquet(self.table)
+
+    table = FolderTable("jdbc:made-up://nowhere", os.path.join(scratch_dir, "quotes"))
+    for run in ("first", "again"):  # a fresh checkpoint delivers every message once more
+        for query in loaders.start_quotes_to_sql(
+                landed_topic_stream(spark, sf001, "quote_messages"), table,
+                os.path.join(scratch_dir, run, "rejects"), os.path.join(scratch_dir, run),
+                trigger={"availableNow": True}):
+            query.awaitTermination()
+    places = {(r["partition"], r["offset"]) for r in bm.quotes(sf001) if r["reason"] is None}
+    stored = [(r.source_partition, r.source_offset) for r in table.read(spark).collect()]
+    assert len(stored) == len(places) and set(stored) == places
+    assert statements[0].startswith("CREATE TABLE IF NOT EXISTS quotes (ticker VARCHAR(10)")
+    assert "id SERIAL PRIMARY KEY" in loaders.SENTIMENT_JDBC_CREATE

@@ -41,24 +41,32 @@ def publish(messages: DataFrame, bootstrap_servers: str, topic: str,
 
 
 def publish_quotes(spark: SparkSession, data_dir: str, year: int | None = None,
-                   month: int | None = None) -> DataFrame:
+                   month: int | None = None, servers: str | None = None,
+                   topic: str = "stock-quotes") -> DataFrame:
     """Daily quote messages (no key, JSON payload) from the landed bars.
 
-    Send them with ``publish(df, servers, topic, QUOTE_PRODUCER_OPTIONS)``.
+    With broker ``servers`` they are also sent to ``topic``.
     """
     quotes = pops.daily_price_changes(read_price_bars(spark, data_dir),
                                       _dictionary(spark, data_dir), year, month)
-    return mops.encode_quotes(quotes)
+    messages = mops.encode_quotes(quotes)
+    if servers:
+        publish(messages, servers, topic, QUOTE_PRODUCER_OPTIONS)
+    return messages
 
 
 def publish_sentiment(spark: SparkSession, data_dir: str, forum: str = "stocks",
-                      as_of: float | None = None, days: float = 30) -> DataFrame:
+                      as_of: float | None = None, days: float = 30,
+                      servers: str | None = None, topic: str = "stock-sentiment") -> DataFrame:
     """Daily sentiment messages keyed by stock from posts and comments.
 
-    Send them with ``publish(df, servers, topic)``.
+    With broker ``servers`` they are also sent to ``topic``.
     """
     rows = forum_jobs.daily_stock_sentiment(spark, data_dir, forum, as_of, days)
-    return mops.encode_sentiment(rows)
+    messages = mops.encode_sentiment(rows)
+    if servers:
+        publish(messages, servers, topic)
+    return messages
 
 
 def parse_quote_messages(spark: SparkSession, data_dir: str) -> DataFrame:

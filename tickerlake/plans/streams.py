@@ -24,7 +24,7 @@ from tickerlake.session import fresh_work_dir
 from tickerlake.sources import read_forum_posts, read_lexicon, read_tickers
 from tickerlake.streaming import loaders
 from tickerlake.streaming import stateful
-from tickerlake.streaming.sinks import CatalogTable, ChangeLogTable
+from tickerlake.streaming.sinks import CatalogTable, UpsertTable
 from tickerlake.streaming.sources import landed_topic_stream, table_stream
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -92,44 +92,40 @@ def quote_latest_upsert(spark: SparkSession, data_dir: str,
                         work_dir: str | None = None) -> DataFrame:
     """Merge the quote topic into one current quote per (ticker, date)."""
     work = _work(spark, "quote_latest_upsert", work_dir)
-    table = ChangeLogTable(f"{work}/table", ["ticker", "date"])
+    table = UpsertTable(f"{work}/table", ["ticker", "date"],
+                        "ticker string, date date, current_price double, change double, "
+                        "change_percent double, versions bigint")
     stream = landed_topic_stream(spark, data_dir, "quote_messages")
     _run(loaders.start_quote_latest_upsert(stream, table, f"{work}/checkpoint",
                                            trigger=AVAILABLE_NOW))
-    return table.read(spark, ["ticker", "date", "current_price", "change", "change_percent",
-                              "versions"],
-                      empty_schema="ticker string, date date, current_price double, "
-                                   "change double, change_percent double, versions bigint")
+    return table.read(spark)
 
 
 def sentiment_latest_upsert(spark: SparkSession, data_dir: str,
                             work_dir: str | None = None) -> DataFrame:
     """Merge the sentiment topic into one current row per (date, stock)."""
     work = _work(spark, "sentiment_latest_upsert", work_dir)
-    table = ChangeLogTable(f"{work}/table", ["date", "stock"])
+    table = UpsertTable(f"{work}/table", ["date", "stock"],
+                        "date date, stock string, average_sentiment double, comment_count int, "
+                        "versions bigint")
     stream = landed_topic_stream(spark, data_dir, "sentiment_messages")
     _run(loaders.start_sentiment_latest_upsert(stream, table, f"{work}/checkpoint",
                                                trigger=AVAILABLE_NOW))
-    return table.read(spark, ["date", "stock", "average_sentiment", "comment_count",
-                              "versions"],
-                      empty_schema="date date, stock string, average_sentiment double, "
-                                   "comment_count int, versions bigint")
+    return table.read(spark)
 
 
 def stock_day_board(spark: SparkSession, data_dir: str,
                     work_dir: str | None = None) -> DataFrame:
     """Latest price change beside latest sentiment, per stock and day, from both topics."""
     work = _work(spark, "stock_day_board", work_dir)
-    table = ChangeLogTable(f"{work}/table", ["date", "stock"])
+    table = UpsertTable(f"{work}/table", ["date", "stock"],
+                        "date date, stock string, current_price double, change double, "
+                        "change_percent double, average_sentiment double, comment_count int")
     _run(loaders.start_stock_day_board(
         landed_topic_stream(spark, data_dir, "quote_messages"),
         landed_topic_stream(spark, data_dir, "sentiment_messages"),
         table, f"{work}/rejects", f"{work}/checkpoints", trigger=AVAILABLE_NOW))
-    return table.read(spark, ["date", "stock", "current_price", "change", "change_percent",
-                              "average_sentiment", "comment_count"],
-                      empty_schema="date date, stock string, current_price double, "
-                                   "change double, change_percent double, "
-                                   "average_sentiment double, comment_count int")
+    return table.read(spark)
 
 
 def quotes_sql_replay_safe_load(spark: SparkSession, data_dir: str,
@@ -177,10 +173,9 @@ def stream_daily_stock_sentiment(spark: SparkSession, data_dir: str, forum: str
     dictionary = TickerDictionary.load(read_tickers(spark, data_dir))
     lexicon = Lexicon.load(read_lexicon(spark, data_dir))
     comments = table_stream(spark, data_dir, "forum_comments", schemas.FORUM_COMMENTS)
-    table = ChangeLogTable(f"{work}/table", ["date", "stock"])
+    table = UpsertTable(f"{work}/table", ["date", "stock"],
+                        "date date, stock string, average_sentiment double, comment_count int")
     _run(stateful.start_daily_sentiment_stream(comments, read_forum_posts(spark, data_dir),
                                                dictionary, lexicon, table, f"{work}/checkpoint",
                                                forum=forum, trigger=AVAILABLE_NOW))
-    return table.read(spark, ["date", "stock", "average_sentiment", "comment_count"],
-                      empty_schema="date date, stock string, average_sentiment double, "
-                                   "comment_count int")
+    return table.read(spark)

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickerlake import schemas
 from tickerlake.functions.json import iso_date
 from tickerlake.operators import messages as mops
-from tickerlake.streaming.sinks import CatalogTable, ChangeLogTable, JdbcTable
+from tickerlake.streaming.sinks import CatalogTable, JdbcTable, UpsertTable
 
 # Column definitions of the quote serving table: the ticker may be missing
 # but never longer than ten characters; the other columns are required.
@@ -30,11 +30,18 @@ QUOTES_TABLE_DDL = ("ticker VARCHAR(10), current_price DOUBLE NOT NULL, "
 SENTIMENT_TABLE_DDL = ("date STRING, stock STRING, average_sentiment DOUBLE, "
                        "comment_count INT")
 
-# The same sentiment table in an external database, with an id the database
-# assigns.
-SENTIMENT_JDBC_CREATE = ("CREATE TABLE IF NOT EXISTS {table} (id SERIAL PRIMARY KEY, "
-                         "date TEXT, stock TEXT, average_sentiment DOUBLE PRECISION, "
-                         "comment_count INTEGER)")
+# The same tables in an external database.  Each row keeps the place of its message in the
+# topic, by which a repeated batch finds what is stored; sentiment rows get an id from the
+# database.
+QUOTES_JDBC_CREATE = (
+    "CREATE TABLE IF NOT EXISTS {table} (ticker VARCHAR(10), "
+    "current_price DOUBLE PRECISION NOT NULL, change DOUBLE PRECISION NOT NULL, "
+    "change_percent DOUBLE PRECISION NOT NULL, date DATE NOT NULL, "
+    "source_partition INTEGER, source_offset BIGINT)")
+SENTIMENT_JDBC_CREATE = (
+    "CREATE TABLE IF NOT EXISTS {table} (id SERIAL PRIMARY KEY, date TEXT, stock TEXT, "
+    "average_sentiment DOUBLE PRECISION, comment_count INTEGER, "
+    "source_partition INTEGER, source_offset BIGINT)")
 
 
 def _writer(df: DataFrame, checkpoint: str, trigger: dict | None, mode: str = "append"):
@@ -44,6 +51,28 @@ def _writer(df: DataFrame, checkpoint: str, trigger: dict | None, mode: str = "a
     return w
 
 
+def _start_table(parsed: DataFrame, rows: DataFrame, table: CatalogTable | JdbcTable,
+                 create_statement: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    """Append ``rows``, a selection of columns of ``parsed`` messages, to an SQL table."""
+    spark = parsed.sparkSession
+    if isinstance(table, CatalogTable):
+        table.ensure(spark)
+        return _writer(rows, checkpoint, trigger).toTable(table.name)
+    table.ensure(spark, create_statement)
+    placed = parsed.select(*rows.columns, F.col("partition").alias("source_partition"),
+                           F.col("offset").alias("source_offset"))
+    return (_writer(placed, checkpoint, trigger)
+            .foreachBatch(lambda df, _id: table.append_missing(df)).start())
+
+
+def start_upsert(rows: DataFrame, table: UpsertTable, checkpoint: str,
+                  trigger: dict | None) -> StreamingQuery:
+    """Merge the changed rows of a streaming aggregation into ``table``."""
+    table.ensure(rows.sparkSession)
+    return (_writer(rows, checkpoint, trigger, mode="update").foreachBatch(
+        lambda df, batch_id: table.merge(df, batch_id, f"{checkpoint}-merges")).start())
+
+
 def lake_rows(messages: DataFrame) -> DataFrame:
     """Parsed quotes with wire names plus ``Year`` and zero-padded ``Month``.
 
@@ -100,16 +129,11 @@ def start_quotes_to_sql(messages: DataFrame, table: CatalogTable | JdbcTable,
     own checkpoints.
     """
     checked = mops.validate_quotes(messages)
-    valid = mops.quote_rows(checked.where(F.col("reason").isNull()))
+    valid = checked.where(F.col("reason").isNull())
     rejects = checked.where(F.col("reason").isNotNull()) \
         .select("partition", "offset", "reason", "raw")
-    spark = messages.sparkSession
-    table.ensure(spark)
-    if isinstance(table, CatalogTable):
-        main = _writer(valid, f"{checkpoint_dir}/table", trigger).toTable(table.name)
-    else:
-        main = (_writer(valid, f"{checkpoint_dir}/table", trigger)
-                .foreachBatch(lambda df, _id: table.append(df)).start())
+    main = _start_table(valid, mops.quote_rows(valid), table, QUOTES_JDBC_CREATE,
+                        f"{checkpoint_dir}/table", trigger)
     side = (_writer(rejects, f"{checkpoint_dir}/rejects", trigger)
             .format("parquet").option("path", rejects_path).start())
     return [main, side]
@@ -126,13 +150,8 @@ def start_sentiment_to_stores(messages: DataFrame, table: CatalogTable | JdbcTab
     parsed = mops.parse_sentiment(messages)
     rows = mops.sentiment_rows(parsed.where(~F.col("malformed")))
     rejects = parsed.where(F.col("malformed")).select("partition", "offset", "raw")
-    spark = messages.sparkSession
-    table.ensure(spark)
-    if isinstance(table, CatalogTable):
-        sql = _writer(rows, f"{checkpoint_dir}/table", trigger).toTable(table.name)
-    else:
-        sql = (_writer(rows, f"{checkpoint_dir}/table", trigger)
-               .foreachBatch(lambda df, _id: table.append(df)).start())
+    sql = _start_table(parsed.where(~F.col("malformed")), rows, table, SENTIMENT_JDBC_CREATE,
+                       f"{checkpoint_dir}/table", trigger)
     lake = (_writer(rows, f"{checkpoint_dir}/parquet", trigger)
             .format("parquet").option("path", parquet_path).start())
     bad = (_writer(rejects, f"{checkpoint_dir}/rejects", trigger)
@@ -140,7 +159,7 @@ def start_sentiment_to_stores(messages: DataFrame, table: CatalogTable | JdbcTab
     return [sql, lake, bad]
 
 
-def start_quote_latest_upsert(messages: DataFrame, table: ChangeLogTable, checkpoint: str,
+def start_quote_latest_upsert(messages: DataFrame, table: UpsertTable, checkpoint: str,
                               trigger: dict | None = None) -> StreamingQuery:
     """Merge the quote topic into one current row per (ticker, date).
 
@@ -150,20 +169,18 @@ def start_quote_latest_upsert(messages: DataFrame, table: ChangeLogTable, checkp
     depend on message order or batching.
     """
     current = mops.latest_quotes(mops.valid_quotes(messages)).drop("version")
-    return (_writer(current, checkpoint, trigger, mode="update")
-            .foreachBatch(lambda df, batch_id: table.append_changes(df, batch_id)).start())
+    return start_upsert(current, table, checkpoint, trigger)
 
 
-def start_sentiment_latest_upsert(messages: DataFrame, table: ChangeLogTable,
+def start_sentiment_latest_upsert(messages: DataFrame, table: UpsertTable,
                                   checkpoint: str,
                                   trigger: dict | None = None) -> StreamingQuery:
     """Merge the sentiment topic into one current row per (date, stock)."""
     current = mops.latest_sentiment(mops.parse_sentiment(messages)).drop("version")
-    return (_writer(current, checkpoint, trigger, mode="update")
-            .foreachBatch(lambda df, batch_id: table.append_changes(df, batch_id)).start())
+    return start_upsert(current, table, checkpoint, trigger)
 
 
-def start_stock_day_board(quotes: DataFrame, sentiment: DataFrame, table: ChangeLogTable,
+def start_stock_day_board(quotes: DataFrame, sentiment: DataFrame, table: UpsertTable,
                           rejects_path: str, checkpoint_dir: str,
                           trigger: dict | None = None) -> list[StreamingQuery]:
     """Keep one row per (date, stock) with the latest quote and the latest sentiment.
@@ -179,8 +196,7 @@ def start_stock_day_board(quotes: DataFrame, sentiment: DataFrame, table: Change
     rejects = mops.quote_rejects(quotes).withColumn("topic", F.lit("quotes")).unionByName(
         parsed.where(no_row).select("partition", "offset", reason.alias("reason"), "raw",
                                     F.lit("sentiment").alias("topic")))
-    main = (_writer(board, f"{checkpoint_dir}/table", trigger, mode="update")
-            .foreachBatch(lambda df, batch_id: table.append_changes(df, batch_id)).start())
+    main = start_upsert(board, table, f"{checkpoint_dir}/table", trigger)
     side = (_writer(rejects, f"{checkpoint_dir}/rejects", trigger)
             .format("parquet").option("path", rejects_path).start())
     return [main, side]
@@ -270,7 +286,7 @@ def start_quotes_replay_safe_load(messages: DataFrame, table: str | JdbcTable,
     """
     spark = messages.sparkSession
     if isinstance(table, JdbcTable):
-        table.ensure(spark)
+        table.ensure(spark, QUOTES_JDBC_CREATE)
     else:
         _create_parquet_table(spark, table, schemas.QUOTE_ROW)
     checked = mops.validate_quotes(messages)
@@ -294,7 +310,7 @@ def start_sentiment_replay_safe_load(messages: DataFrame, table: str | JdbcTable
     """
     spark = messages.sparkSession
     if isinstance(table, JdbcTable):
-        table.ensure(spark)
+        table.ensure(spark, SENTIMENT_JDBC_CREATE)
     else:
         _create_parquet_table(spark, table, schemas.SENTIMENT_ROW)
     parsed = mops.parse_sentiment(messages)

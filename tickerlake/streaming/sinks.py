@@ -6,25 +6,18 @@
   exactly once.
 * ``JdbcTable`` -- a table in an external database, appended to from the
   executors with JDBC batch inserts.
-* ``ChangeLogTable`` -- a key-value serving table kept as an append-only log of
-  changed rows; reading it takes the newest row per key (merge on read).
+* ``UpsertTable`` -- a Parquet table of one current row per key, into which each
+  micro-batch merges the rows it changed.
 """
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _holds_no_files(error: AnalysisException) -> bool:
-    """Whether a read failed because the folder is missing or still empty."""
-    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
-
-
 @dataclass
 class CatalogTable:
     name: str
@@ -51,17 +44,16 @@ class JdbcTable:
     create_statement: str | None = None
     batch_size: int = 10000
 
-    def ensure(self, spark: SparkSession) -> None:
-        """Run ``create_statement`` (e.g. a table with a database-assigned id).
+    def ensure(self, spark: SparkSession, create_statement: str) -> None:
+        """Create the table by its own ``create_statement``, or else by the given one.
 
-        The statement is executed by the JDBC source as its session init
-        statement while it opens a one-row probe query.
+        ``{table}`` in the statement stands for the table's name.  The JDBC source runs
+        it as its session init statement while it opens a one-row probe query.
         """
-        if not self.create_statement:
-            return
+        statement = (self.create_statement or create_statement).format(table=self.table)
         (spark.read.format("jdbc").option("url", self.url)
          .option("query", "SELECT 1 AS probe")
-         .option("sessionInitStatement", self.create_statement)
+         .option("sessionInitStatement", statement)
          .options(**self.properties).load().collect())
 
     def append(self, df: DataFrame) -> None:
@@ -73,85 +65,76 @@ class JdbcTable:
             writer = writer.option("createTableColumnTypes", self.create_column_types)
         writer.save()
 
+    def append_missing(self, df: DataFrame) -> None:
+        """Append the rows whose message (source partition and offset) is not stored yet.
+
+        The partitions of a write commit one by one, so a batch that failed half-way and
+        is tried again finds part of its rows in the table.  Only the stored places
+        within the batch's range of offsets are read.
+        """
+        first, last = df.agg(F.min("source_offset"), F.max("source_offset")).first()
+        if first is None:
+            return
+        place = ["source_partition", "source_offset"]
+        stored = self.read(df.sparkSession).where(F.col("source_offset").between(first, last))
+        self.append(df.join(stored.select(*place), place, "left_anti").select(*df.columns))
+
     def read(self, spark: SparkSession) -> DataFrame:
         return (spark.read.format("jdbc").option("url", self.url)
                 .option("dbtable", self.table).options(**self.properties).load())
 
 
 @dataclass
-class ChangeLogTable:
-    """Serving table of one current row per key, stored as a change log.
-
-    Each micro-batch appends the rows whose keys changed to ``<path>/log``,
-    partitioned by the batch id.  A replayed batch appends the same rows with
-    the same id again, which changes nothing in the merged view, so writes
-    are idempotent.  Reading merges the newest row per key (merge on read).
-
-    ``compact`` (or ``compact_every`` batches) writes the merged view as a
-    snapshot and records it in ``<path>/snapshots_index``; later reads start
-    from the newest snapshot and merge only the log partitions after it, so
-    the read cost follows the table size and the recent changes, not the
-    whole history.  Old log partitions are left for a retention job.
+class UpsertTable:
+    """Parquet table of one current row per key, partitioned by the month of ``date``.
+
+    ``columns_ddl`` names its columns, ``date`` among them and among the ``keys``, which
+    are never null.
     """
 
     path: str
     keys: list[str]
-    compact_every: int = 0
-
-    BATCH = "log_batch"
-
-    @property
-    def log_path(self) -> str:
-        return f"{self.path}/log"
-
-    @property
-    def index_path(self) -> str:
-        return f"{self.path}/snapshots_index"
-
-    def append_changes(self, changes: DataFrame, batch_id: int) -> None:
-        (changes.withColumn(self.BATCH, F.lit(int(batch_id)).cast("long"))
-         .write.mode("append").partitionBy(self.BATCH).parquet(self.log_path))
-        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
-            self.compact(changes.sparkSession, int(batch_id))
-
-    def _latest_snapshot(self, spark: SparkSession):
-        try:
-            index = spark.read.parquet(self.index_path)
-        except AnalysisException as error:
-            if not _holds_no_files(error):
-                raise
-            return None
-        return index.orderBy(F.col("batch").desc()).limit(1).first()
-
-    def _merged(self, spark: SparkSession) -> DataFrame:
-        log = spark.read.parquet(self.log_path)
-        snapshot = self._latest_snapshot(spark)
-        if snapshot is None:
-            rows = log
-        else:
-            base = (spark.read.parquet(snapshot.location)
-                    .withColumn(self.BATCH, F.lit(snapshot.batch).cast("long")))
-            rows = base.unionByName(
-                log.where(F.col(self.BATCH) > F.lit(snapshot.batch)).select(*base.columns))
-        payload = [c for c in rows.columns if c not in self.keys and c != self.BATCH]
-        latest = (rows.groupBy(*self.keys)
-                  .agg(F.max_by(F.struct(*payload), self.BATCH).alias("_row")))
-        return latest.select(*self.keys, *[F.col("_row").getField(c).alias(c) for c in payload])
-
-    def read(self, spark: SparkSession, columns: list[str],
-             empty_schema: str | None = None) -> DataFrame:
-        """The merged table; with ``empty_schema``, an empty table before any write."""
-        try:
-            merged = self._merged(spark)
-        except AnalysisException as error:
-            if empty_schema is None or not _holds_no_files(error):
-                raise
-            merged = spark.createDataFrame([], empty_schema)
-        return merged.select(*columns)
-
-    def compact(self, spark: SparkSession, batch_id: int) -> None:
-        """Write the merged view as of ``batch_id`` as the new starting snapshot."""
-        location = f"{self.path}/snapshots/{int(batch_id)}-{uuid.uuid4().hex[:12]}"
-        self._merged(spark).write.parquet(location)
-        (spark.createDataFrame([(int(batch_id), location)], "batch long, location string")
-         .write.mode("append").parquet(self.index_path))
+    columns_ddl: str
+
+    MONTH = "month"
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The current rows."""
+        return self._stored(spark).drop(self.MONTH)
+
+    def _stored(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(f"{self.columns_ddl}, {self.MONTH} string").parquet(self.path)
+
+    def ensure(self, spark: SparkSession) -> None:
+        """Create the table if it is missing (existing data is kept)."""
+        (spark.createDataFrame([], f"{self.columns_ddl}, {self.MONTH} string")
+         .write.mode("append").partitionBy(self.MONTH).parquet(self.path))
+
+    def merge(self, changes: DataFrame, batch_id: int, staging: str) -> None:
+        """Replace the rows whose keys are in ``changes`` and add the new ones.
+
+        Only the months of the changes are read and written back.  The merged months are
+        written to ``staging`` first: a batch that fails while it replaces them and is
+        tried again takes them from there, not from a table that may have lost some.
+        ``staging`` belongs to one checkpoint, like the batch ids.
+        """
+        spark, folder = changes.sparkSession, f"{staging}/{batch_id}"
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        path = hadoop.Path(folder)
+        files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        repeated = files.exists(hadoop.Path(f"{folder}/merged/_SUCCESS"))
+        if not repeated:
+            fresh = changes.withColumn(self.MONTH, F.date_format("date", "yyyy-MM"))
+            # Written once, as every use would run the batch's aggregation again.
+            fresh.write.mode("overwrite").parquet(f"{folder}/changes")
+            fresh = spark.read.schema(fresh.schema).parquet(f"{folder}/changes")
+            stored = self._stored(spark).join(fresh.select(self.MONTH).distinct(), self.MONTH,
+                                              "left_semi")
+            kept = stored.join(fresh.select(*self.keys), self.keys, "left_anti")
+            (kept.unionByName(fresh).hint("rebalance", F.col(self.MONTH))
+             .write.mode("overwrite").parquet(f"{folder}/merged"))
+        (spark.read.schema(self._stored(spark).schema).parquet(f"{folder}/merged")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(self.MONTH).parquet(self.path))
+        if not repeated:  # what an earlier run has written is left to it
+            files.delete(path, True)

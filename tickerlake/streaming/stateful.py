@@ -20,7 +20,8 @@ from tickerlake.operators import mentions as mops
 from tickerlake.operators.dictionary import TickerDictionary
 from tickerlake.operators.forum import forum_key
 from tickerlake.operators.sentiment import Lexicon
-from tickerlake.streaming.sinks import ChangeLogTable
+from tickerlake.streaming.loaders import start_upsert
+from tickerlake.streaming.sinks import UpsertTable
 
 PRICE_CHANGE_SCHEMA = ("ticker string, date date, close double, previous double, "
                        "change double, change_percent double, last_seq long, version long")
@@ -39,21 +40,18 @@ def _day(number: int) -> dt.date:
 
 def carry_daily_closes(key: tuple, batches: Iterator[pd.DataFrame],
                        state: GroupState) -> Iterator[pd.DataFrame]:
-    """Advance one ticker's daily close series with the bars of a micro-batch.
-
-    State holds the ticker's daily series -- for each trading day, the close
-    of its highest ``seq`` -- so it grows with the calendar, not with the
-    number of bars.  A bar that changes a day's close (a new day, a later
-    bar of the open day, or a bar arriving late for an old day) re-emits that
-    day and the following days of its month, whose previous close it is; the
-    previous close resets at each calendar month and a zero one counts as
-    missing.  Every emission of a micro-batch carries the next ``version``,
-    so the newest version per (ticker, date) is the current quote whatever
-    the order and batching of the bars.
-
-    The bars arrive as a stream of Arrow batches; each is reduced at once to
-    its last bar per day, so memory follows the days of a micro-batch, not
-    the bars of a busy ticker.
+    """Advance one ticker's daily closes of one month with the bars of a micro-batch.
+
+    State holds, for each trading day of the month, the close of its highest ``seq``:
+    31 days at most.  A bar that changes a day's close (a new day, a later bar of the
+    open day, or one arriving late for an old day) re-emits that day and the following
+    days, whose previous close it is; a month's first day has none, and a zero one
+    counts as missing.  Every emission carries the next ``version``, so the newest
+    version per (ticker, date) is the current quote whatever the order and batching of
+    the bars.
+
+    The bars arrive as a stream of Arrow batches; each is reduced at once to its last
+    bar per day.
     """
     ticker = key[0]
     series: dict[int, tuple[int, float]] = {}
@@ -61,39 +59,30 @@ def carry_daily_closes(key: tuple, batches: Iterator[pd.DataFrame],
     if state.exists:
         days, seqs, closes, version = state.get
         series = {int(d): (int(q), float(c)) for d, q, c in zip(days, seqs, closes)}
-    changed: dict[tuple[int, int], int] = {}   # (year, month) -> earliest changed day
+    changed = []
     for chunk in batches:
         if chunk.empty:
             continue
         last = chunk.loc[chunk.groupby("date")["seq"].idxmax(), ["date", "seq", "close"]]
         for day, seq, close in last.itertuples(index=False):
             n = _day_number(day)
-            held = series.get(n)
-            if held is None or int(seq) > held[0]:
+            if n not in series or int(seq) > series[n][0]:
                 series[n] = (int(seq), float(close))
-                month = (day.year, day.month)
-                changed[month] = min(changed.get(month, n), n)
+                changed.append(n)
     if not changed:
         return
     version += 1
     ordered = sorted(series)
-    out = []
-    for (year, month), first_changed in changed.items():
-        previous_close = None
-        for n in ordered:
-            day = _day(n)
-            if (day.year, day.month) != (year, month):
-                continue
-            seq, close = series[n]
-            if n >= first_changed:
-                previous = close
-                if previous_close is not None and previous_close != 0.0:
-                    previous = previous_close
-                change = close - previous
-                pct = 0.0 if previous == 0.0 else change / previous * 100.0
-                out.append((ticker, day, close, previous, change, pct, seq, version))
-            previous_close = close
-    state.update(([int(n) for n in ordered], [series[n][0] for n in ordered],
+    out, previous_close = [], None
+    for n in ordered:
+        seq, close = series[n]
+        if n >= min(changed):
+            previous = previous_close or close
+            change = close - previous
+            pct = 0.0 if previous == 0.0 else change / previous * 100.0
+            out.append((ticker, _day(n), close, previous, change, pct, seq, version))
+        previous_close = close
+    state.update((ordered, [series[n][0] for n in ordered],
                   [series[n][1] for n in ordered], version))
     yield pd.DataFrame(out, columns=["ticker", "date", "close", "previous", "change",
                                      "change_percent", "last_seq", "version"])
@@ -115,14 +104,15 @@ def last_bar_per_day(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def price_change_stream(bars: DataFrame, dictionary: TickerDictionary) -> DataFrame:
-    """Quotes emitted as bars of dictionary tickers arrive, keyed by ticker."""
+    """Quotes emitted as bars of dictionary tickers arrive, keyed by ticker and month."""
     # Ship this module's functions to the Python workers by value, so the
     # workers need only pandas, not this package on their path.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     usable = (bars.where(F.col("ticker").isin(dictionary.symbols) & is_usable_double("close"))
               .select("ticker", "date", "seq", "close"))
     reduced = usable.mapInPandas(last_bar_per_day, BAR_SCHEMA)
-    return reduced.groupBy("ticker").applyInPandasWithState(
+    monthly = reduced.withColumn("month", F.trunc("date", "month"))
+    return monthly.groupBy("ticker", "month").applyInPandasWithState(
         carry_daily_closes, PRICE_CHANGE_SCHEMA, PRICE_STATE_SCHEMA, "append",
         GroupStateTimeout.NoTimeout)
 
@@ -155,18 +145,18 @@ def daily_sentiment_stream(comments: DataFrame, posts: DataFrame,
                            forum: str = "stocks") -> DataFrame:
     """Running mention-weighted sentiment per (date, stock) over a comment stream.
 
-    Comments are matched with the (static) posts of ``forum``, scored and
-    exploded per mentioned stock; repeated deliveries are dropped with
-    streaming de-duplication on (comment_id, stock), then a streaming
-    aggregation keeps exact integer sums per (date, stock).
+    Comments are scored and exploded per mentioned stock where they are read; only
+    these small rows are matched with the (static) posts of ``forum``.  Repeated
+    deliveries are dropped with streaming de-duplication on (comment_id, stock), then a
+    streaming aggregation keeps exact integer sums per (date, stock).
     """
     threads = (posts.where(forum_key() == F.lit(ascii_lower_text(forum)))
                .select("post_id").distinct())
-    real = mops.real_comments(comments).join(threads, "post_id", "left_semi")
-    dated = real.withColumn("date", utc_date("created_utc"))
+    dated = mops.real_comments(comments).withColumn("date", utc_date("created_utc"))
     matched = mops.with_mentions(dated, dictionary)
     scored = lexicon.with_score(matched, "body", when=F.size("_mentions") > 0)
-    rows = (mops.explode_mentions(scored, keep=["comment_id", "date", "score"])
+    rows = (mops.explode_mentions(scored, keep=["comment_id", "post_id", "date", "score"])
+            .join(threads, "post_id", "left_semi")
             .dropDuplicates(["comment_id", "stock"]))
     units = F.rint(F.col("score") * F.lit(10000.0)).cast("long")
     agg = rows.groupBy("date", "stock").agg(
@@ -180,12 +170,8 @@ def daily_sentiment_stream(comments: DataFrame, posts: DataFrame,
 
 def start_daily_sentiment_stream(comments: DataFrame, posts: DataFrame,
                                  dictionary: TickerDictionary, lexicon: Lexicon,
-                                 table: ChangeLogTable, checkpoint: str,
+                                 table: UpsertTable, checkpoint: str,
                                  forum: str = "stocks",
                                  trigger: dict | None = None) -> StreamingQuery:
     live = daily_sentiment_stream(comments, posts, dictionary, lexicon, forum)
-    w = (live.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-         .foreachBatch(lambda df, batch_id: table.append_changes(df, batch_id)))
-    if trigger:
-        w = w.trigger(**trigger)
-    return w.start()
+    return start_upsert(live, table, checkpoint, trigger)
