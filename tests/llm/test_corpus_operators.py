@@ -144,6 +144,17 @@ def test_mixture_reaches_its_targets(spark, docs, none):
     assert mixing.mix(none).count() == 0 and mixing.sampled(none).count() == 0
 
 
+def test_topics_in_any_case_and_spelling(spark):
+    # Made-up notices and addresses.
+    texts = {"legal": ["MIT LICENSE", "under licence from", "Licenced to you", "COPYRIGHT 2020 | a | b |",
+                       "ALL RIGHTS RESERVED", "Some Rights Reserved", "NO WARRANTY", "a@b.example license"],
+             "contact": ["write to a@b.example", "j.@b.example", "+1 (555) 010-9999"],
+             "tabular": ["| a | b |"], "general": ["licentious copyrights", "a @ b", "", None]}
+    rows = [(text, name) for name, some in texts.items() for text in some]
+    found = spark.createDataFrame(rows, "text string, name string")
+    assert found.filter(mixing.topic(found["text"]) != found["name"]).collect() == []
+
+
 def test_shards_are_even_and_whole(docs, rows, none):
     placed = shards.shard_by_bytes(docs.filter("length(text) < 9000 or text is null"), 4)
     assert placed.columns[:-1] == docs.columns

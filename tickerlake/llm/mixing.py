@@ -22,11 +22,12 @@ MAX_ROUNDS = 20
 DIMENSIONS = ("source", "lang", "topic")
 
 #: Topic of a text: the first of which it has a phrase and the pattern; others are general.
-#: Phrases are quick to find, so most texts never meet a pattern.
+#: Phrases are quick to find in the lower-cased text, so most texts never meet a pattern;
+#: whatever a pattern matches has one of its phrases.
 TOPICS = {
-    "legal": (("icense", "opyright", "ights reserved", "arranty"),
-              r"\b([Ll]icensed?|[Cc]opyright|[Rr]ights reserved|[Ww]arranty)\b"),
-    "contact": (("@", "+"), r"\w@[\w-]+\.\w|\+\d[\d ().-]{7,}"),
+    "legal": (("license", "licence", "copyright", "rights reserved", "warranty"),
+              r"(?i)\b(licen[sc]ed?|copyright|rights reserved|warranty)\b"),
+    "contact": (("@", "+"), r"[\w.+-]@[\w-]+\.\w|\+\d[\d ().-]{7,}"),
     "tabular": (("|",), r"\|[^|\n]*\|[^|\n]*\|"),
 }
 
@@ -35,7 +36,8 @@ def topic(text: Column) -> Column:
     """Topic of a text by ``TOPICS``; null counts as empty."""
     text = F.coalesce(text, F.lit(""))
     return F.coalesce(*(
-        F.when(reduce(Column.__or__, map(text.contains, phrases)) & text.rlike(pattern), name)
+        F.when(reduce(Column.__or__, map(F.lower(text).contains, phrases)) & text.rlike(pattern),
+               name)
         for name, (phrases, pattern) in TOPICS.items()), F.lit("general"))
 
 
