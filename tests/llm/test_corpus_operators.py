@@ -199,6 +199,14 @@ def test_packing_places_every_word_once_without_conflicts(docs, rows, none):
     assert packing.pack(none).count() == 0
 
 
+def test_equal_rows_are_spread_over_batches(spark, monkeypatch):
+    monkeypatch.setattr(packing, "BATCH_ROWS", 500)
+    same = spark.range(4950).selectExpr("cast(null as long) as doc_id", "'same text' as text",
+                                        "'a' as source")
+    sizes = Counter(row["sequence"].split("-")[0] for row in packing.pack(same).collect())
+    assert sum(sizes.values()) == 4950 and max(sizes.values()) <= 500
+
+
 def test_best_fit_takes_the_tightest_room_without_conflict():
     # Rooms left after the first two: 4 and 2. The last fits the tighter one, but its
     # source is there already.

@@ -21,6 +21,7 @@ from tickerlake.llm.store import read_table
 
 SEQUENCE_TOKENS = 4096
 BATCH_ROWS = 10_000
+LOT_ROWS = 100
 
 _PLACES = ("doc_id long, piece int, start long, length long, sequence string, "
            "at long")
@@ -92,6 +93,21 @@ def pack_batch(lengths: list[int], sources: list, groups: list,
     return placed
 
 
+def _batches(items: DataFrame, batches: int) -> DataFrame:
+    """Deal rows into batches by their hash: adds ``batch`` and ``times``.
+
+    Equal rows are counted, not listed, and go in lots of ``LOT_ROWS`` to one batch
+    after another, so that no batch grows with the number of repeats.
+    """
+    lots = items.groupBy(*items.columns).agg(F.count("*").alias("count")).select(
+        "*", F.posexplode(F.sequence(F.lit(0).cast("long"), F.col("count") - 1,
+                                     F.lit(LOT_ROWS).cast("long"))).alias("lot", "first"))
+    return lots.select(
+        *items.columns, F.least(F.col("count") - F.col("first"), F.lit(LOT_ROWS)).alias("times"),
+        F.pmod(F.pmod(F.xxhash64(*items.columns), F.lit(batches)) + F.col("lot"), F.lit(batches))
+        .alias("batch"))
+
+
 def pack(docs: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Place every document in sequences of ``capacity`` words.
 
@@ -104,10 +120,9 @@ def pack(docs: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     plain = F.lower(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
     items = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"),
                         word_count(F.col("text")).alias("length"), F.xxhash64(plain).alias("copies"))
-    batches = docs.count() // BATCH_ROWS + 1
 
     def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["doc_id", "copies", "source"], ignore_index=True)
+        rows = rows.loc[rows.index.repeat(rows["times"])].sort_values(["doc_id", "copies", "source"], ignore_index=True)
         placed = pd.DataFrame(
             pack_batch(rows["length"].tolist(), rows["source"].tolist(), rows["copies"].tolist(),
                        capacity), columns=["row", "piece", "start", "length", "sequence", "at"])
@@ -115,8 +130,8 @@ def pack(docs: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
         placed["sequence"] = f"{key[0]}-" + placed["sequence"].astype(str)
         return placed[["doc_id", "piece", "start", "length", "sequence", "at"]]
 
-    batch = F.pmod(F.xxhash64("doc_id", "copies", "length"), F.lit(batches)).alias("batch")
-    return items.withColumn("batch", batch).groupBy("batch").applyInPandas(run, _PLACES)
+    return _batches(items, docs.count() // BATCH_ROWS + 1).groupBy("batch").applyInPandas(
+        run, _PLACES)
 
 
 def corpus_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
