@@ -144,6 +144,19 @@ def test_mixture_reaches_its_targets(spark, docs, none):
     assert mixing.mix(none).count() == 0 and mixing.sampled(none).count() == 0
 
 
+def test_small_chances_reach_their_targets(spark):
+    cells = spark.createDataFrame(
+        [("a", "en", 600.0), ("a", "fr", 100.0), ("b", "en", 100.0), ("b", "fr", 200.0)],
+        "source string, lang string, tokens double")
+    targets = {"source": spark.createDataFrame([("a", 0.2), ("b", 0.8)], "source string, share double"),
+               "lang": spark.createDataFrame([("en", 0.7), ("fr", 0.3)], "lang string, share double")}
+    fitted = mixing.rake(cells, targets, Workspace(spark, "test"), keep_share=0.01)
+    rows = cells.join(fitted, ["source", "lang"]).collect()
+    for value, goal in (("a", 2), ("b", 8)):
+        total = sum(r["tokens"] * r["chance"] for r in rows if r["source"] == value)
+        assert total == pytest.approx(goal, rel=0.01)
+
+
 def test_topics_in_any_case_and_spelling(spark):
     # Made-up notices and addresses.
     texts = {"legal": ["MIT LICENSE", "under licence from", "Licenced to you", "COPYRIGHT 2020 | a | b |",

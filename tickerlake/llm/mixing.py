@@ -69,7 +69,7 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], work: Workspace,
     ``targets`` maps each name to its (value, share).  The sample is to hold
     ``keep_share`` of all tokens, split by the shares; a value with fewer tokens than
     its target is kept whole.  Ends when a round moves no chance by more than
-    ``TOLERANCE``, or after ``MAX_ROUNDS``.
+    ``TOLERANCE`` of itself, or after ``MAX_ROUNDS``.
     """
     names = tuple(targets)
     total = cells.agg(F.coalesce(F.sum("tokens"), F.lit(0.0))).first()[0]
@@ -88,7 +88,7 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], work: Workspace,
                       .withColumn(f"{name}_factor", F.col(f"{name}_factor") * F.col("ratio"))
                       .drop("ratio"))
         fitted = work.keep(fitted, f"round-{step}")
-        moved = fitted.agg(F.max(F.abs(_chance(names) - F.col("before")))).first()[0]
+        moved = fitted.agg(F.max(F.abs(_chance(names) / F.col("before") - 1))).first()[0]
         if moved is None or moved <= TOLERANCE:
             break
     return fitted.select(*names, _chance(names).alias("chance"))
