@@ -212,6 +212,17 @@ def test_packing_places_every_word_once_without_conflicts(docs, rows, none):
     assert packing.pack(none).count() == 0
 
 
+def test_near_copies_are_packed_apart(spark, none):
+    words = [f"word{i}" for i in range(100)]
+    rows = [(None if i > 3 else i, " ".join(words[:-1] + [f"end{i}"]), f"s{i}") for i in range(6)]
+    rows += [(10, "quite another text", "s10"), (11, "", "s11"), (12, None, "s12")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    placed = packing.pack(docs, shingle_words=5).collect()
+    assert len(placed) == len(rows)
+    assert len({row["sequence"] for row in placed if row["length"] == 100}) == 6
+    assert packing.pack(none, shingle_words=5).count() == 0
+
+
 def test_equal_rows_are_spread_over_batches(spark, monkeypatch):
     monkeypatch.setattr(packing, "BATCH_ROWS", 500)
     same = spark.range(4950).selectExpr("cast(null as long) as doc_id", "'same text' as text",

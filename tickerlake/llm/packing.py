@@ -17,11 +17,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerlake.llm.near_copies import near_copies
 from tickerlake.llm.store import read_table
 
 SEQUENCE_TOKENS = 4096
 BATCH_ROWS = 10_000
 LOT_ROWS = 100
+#: Words per shingle when near copies are looked for.
+SHINGLE_WORDS = 5
 
 _PLACES = ("doc_id long, piece int, start long, length long, sequence string, "
            "at long")
@@ -62,16 +65,18 @@ class _Open:
         return None
 
 
-def pack_batch(lengths: list[int], sources: list, groups: list,
-               capacity: int) -> list[tuple[int, int, int, int, int, int]]:
+def pack_batch(lengths: list[int], sources: list, groups: list, capacity: int,
+               clusters: list | None = None) -> list[tuple[int, int, int, int, int, int]]:
     """Best fit of one batch: (row, piece, start, length, sequence, at).
 
     A longer document fills whole sequences first; its rest is packed like others.
+    Rows of one group or of one cluster are kept apart.
     """
     bit = {("source", value): 1 << i for i, value in enumerate(dict.fromkeys(sources))}
-    for group, count in Counter(groups).items():
-        if count > 1:
-            bit["group", group] = 1 << len(bit)
+    for kind, values in (("group", groups), ("cluster", clusters or [])):
+        for value, count in Counter(values).items():
+            if count > 1:
+                bit[kind, value] = 1 << len(bit)
     open_, placed, sequences = _Open(), [], 0
     rests = []
     for row, length in enumerate(lengths):
@@ -83,6 +88,8 @@ def pack_batch(lengths: list[int], sources: list, groups: list,
             rests.append((length % capacity, row, full))
     for length, row, piece in sorted(rests, key=lambda rest: (-rest[0], rest[1])):
         bits = bit["source", sources[row]] | bit.get(("group", groups[row]), 0)
+        if clusters:
+            bits |= bit.get(("cluster", clusters[row]), 0)
         found = open_.take(length, bits)
         if found is None:
             found = capacity, 0, sequences
@@ -108,24 +115,42 @@ def _batches(items: DataFrame, batches: int) -> DataFrame:
         .alias("batch"))
 
 
-def pack(docs: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def _row_id() -> Column:
+    """The id of a document; a hash of the text stands in for a null."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
+
+
+def _clusters(docs: DataFrame, size: int) -> DataFrame:
+    """Cluster of near copies of each document: ``row_id`` and ``cluster``."""
+    rows = docs.select(_row_id().alias("doc_id"), "text")
+    return near_copies(rows, size).groupBy(F.col("doc_id").alias("row_id")).agg(
+        F.min("component_id").alias("cluster"))
+
+
+def pack(docs: DataFrame, capacity: int = SEQUENCE_TOKENS,
+         shingle_words: int | None = None) -> DataFrame:
     """Place every document in sequences of ``capacity`` words.
 
     Returns ``doc_id, piece, start, length, sequence, at``: words ``start`` to
     ``start + length`` of the document lie at word ``at`` of the sequence.  Documents
     longer than a sequence come in several pieces.  Copies are texts that agree after
-    lower-casing and collapsing white space.  Null sources count as one source; null
-    and empty texts take a place of length 0.
+    lower-casing and collapsing white space; with ``shingle_words``, also near copies by
+    shingles of so many words.  Null sources count as one source; null and empty texts
+    take a place of length 0.
     """
     plain = F.lower(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
     items = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"),
-                        word_count(F.col("text")).alias("length"), F.xxhash64(plain).alias("copies"))
+                        word_count(F.col("text")).alias("length"), F.xxhash64(plain).alias("copies"),
+                        *([_row_id().alias("row_id")] if shingle_words else []))
+    if shingle_words:
+        items = items.join(_clusters(docs, shingle_words), "row_id").drop("row_id")
 
     def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.loc[rows.index.repeat(rows["times"])].sort_values(["doc_id", "copies", "source"], ignore_index=True)
         placed = pd.DataFrame(
             pack_batch(rows["length"].tolist(), rows["source"].tolist(), rows["copies"].tolist(),
-                       capacity), columns=["row", "piece", "start", "length", "sequence", "at"])
+                       capacity, rows["cluster"].tolist() if shingle_words else None),
+            columns=["row", "piece", "start", "length", "sequence", "at"])
         placed["doc_id"] = rows["doc_id"].take(placed["row"]).array
         placed["sequence"] = f"{key[0]}-" + placed["sequence"].astype(str)
         return placed[["doc_id", "piece", "start", "length", "sequence", "at"]]
@@ -136,4 +161,5 @@ def pack(docs: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
 
 def corpus_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place of every document in the packed training sequences."""
-    return pack(read_table(spark, data_dir, "documents").select("doc_id", "text", "source"))
+    return pack(read_table(spark, data_dir, "documents").select("doc_id", "text", "source"),
+                shingle_words=SHINGLE_WORDS)
