@@ -268,6 +268,16 @@ def test_base_spans_match_plain_patterns():
     assert personal_data.base_spans(texts[3]) == [("phone", 0, 17)]
 
 
+def test_secrets_with_late_or_no_digits_are_proposed():
+    # Made-up credentials.
+    late, plain = "abcdefghij" * 5 + "12", "correcthorsebattery"
+    for text, value in ((f'token = "{late}"', late), (f"password: {plain}", plain)):
+        start = text.index(value)
+        assert [s[:3] for s in personal_data.proposals(text, [])] == [
+            ("secret", start, start + len(value))]
+    assert personal_data.proposals("an internationalisation of words", []) == []
+
+
 def test_weak_labels_add_secrets(spark, docs, none):
     # Made-up credentials.
     rng = random.Random(1)

@@ -39,7 +39,7 @@ _HAS_DIGIT = re.compile("[0-9]")
 _PROPOSALS = (
     ("phone", re.compile(r"(?<![0-9+(])\(?[0-9]{3}\)?[ .-]{1,2}[0-9]{3}[ .-][0-9]{4}(?![0-9])")),
     ("id", re.compile(r"(?<![0-9-])[0-9]{3}[- ][0-9]{2}[- ][0-9]{4}(?![0-9-])")),
-    ("secret", re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,40}[0-9])[A-Za-z0-9+/_-]{12,}")),
+    ("secret", re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{12,}")),
 )
 
 #: Words that announce personal data of a kind.
@@ -49,6 +49,8 @@ CUES = {
     "secret": {"password", "passwd", "pwd", "secret", "token", "key", "apikey", "api_key",
                "access_key", "credential", "auth"},
 }
+#: Words after which a value without digits can be a secret as well.
+_PASSWORD_CUES = {"password", "passwd", "pwd"}
 _CUE = re.compile(r"([A-Za-z_]{2,20})[\s:=\"'#.]{0,4}$")
 
 
@@ -108,15 +110,23 @@ def _votes(kind: str, text: str, start: int, end: int) -> str:
     return pattern + gazetteer + context
 
 
+def _may_be_secret(text: str, start: int, end: int) -> bool:
+    """Whether a run of characters has a digit or follows a word for a password."""
+    if _HAS_DIGIT.search(text, start, end):
+        return True
+    cue = _CUE.search(text, max(0, start - 26), start)
+    return bool(cue) and cue[1].lower() in _PASSWORD_CUES
+
+
 def proposals(text: str, base: list[tuple[str, int, int]]) -> list[tuple[str, int, int, str]]:
     """Further spans as (kind, start, end, features), none over a base or earlier span."""
-    if not _HAS_DIGIT.search(text):
-        return []
     taken, found = sorted(span[1:] for span in base), []
     for kind, pattern in _PROPOSALS:
         free = []
         for match in pattern.finditer(text):
             start, end = match.span()
+            if kind == "secret" and not _may_be_secret(text, start, end):
+                continue
             near = bisect_left(taken, (end, 0))
             if not near or taken[near - 1][1] <= start:
                 free.append((start, end))
