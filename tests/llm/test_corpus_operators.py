@@ -264,6 +264,8 @@ def test_base_spans_match_plain_patterns():
             if max(map(int, m[0].split("."))) <= 255]
         found = [(a, kind, b) for kind, a, b in personal_data.base_spans(text)]
         assert sorted(s for s in found if s[1] in ("email", "ip")) == sorted(expected)
+    assert personal_data.base_spans("1.2.3." + "0" * 5000) == [("ip", 0, 5006)]
+    assert personal_data.base_spans("1.2.3.256" + "0" * 5000) == []
     assert personal_data.base_spans(texts[2]) == [("card", 0, 19)]
     assert personal_data.base_spans(texts[3]) == [("phone", 0, 17)]
 

@@ -81,7 +81,8 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
     found = [("email", *span) for span in _emails(text)] if "@" in text else []
     if _HAS_DIGIT.search(text):
         for match in _IP.finditer(text):
-            if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in match[0].split(".")):
+            parts = [part.lstrip("0") for part in match[0].split(".")]
+            if all(len(part) <= 3 and int(part or "0") <= 255 for part in parts):
                 found.append(("ip", *match.span()))
         for match in _CARD.finditer(text):
             digits = match[0].replace(" ", "").replace("-", "")
