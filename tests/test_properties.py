@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from tickerlake.operators import messages as mops
 from tickerlake.operators.sentiment import Lexicon
-from tickerlake.operators.sentiment_rules import with_rule_score
+from tickerlake.operators.sentiment_rules import rule_scores
 from tickerlake.plans import forum
 
 SETTINGS = settings(max_examples=15, deadline=None,
@@ -45,10 +45,16 @@ words = st.sampled_from(["good", "bad", "GOOD", "not", "very", "but", "never", "
 @given(st.lists(st.lists(words, max_size=30).map(" ".join), min_size=1, max_size=30))
 def test_scores_are_bounded(spark, texts):
     lexicon = Lexicon((("good", 1.9), ("bad", -2.5), ("hate", -3.4), ("love", 3.4)))
-    df = spark.createDataFrame([(t,) for t in texts], "body string")
-    df = lexicon.with_score(df, "body", name="lexicon_score")
-    for r in with_rule_score(df, "body", lexicon).collect():
-        assert -1 <= r.score <= 1 and -1 < r.lexicon_score < 1
+    df = spark.createDataFrame(list(enumerate(texts)), "id long, body string")
+    for r in lexicon.with_score(df, "body").collect():
+        assert -1 < r.score < 1
+    rated = spark.createDataFrame(lexicon.entries, "token string, valence double")
+    rules = spark.createDataFrame(
+        [("very", "booster", 0.293), ("not", "negation", -0.74), ("kind of", "idiom", 0.5)],
+        "term string, role string, value double")
+    emoji = spark.createDataFrame([], "emoji string, name string")
+    scores = rule_scores(df, "id", "body", rated, rules, emoji).collect()
+    assert len(scores) == len(texts) and all(-1 <= r.score <= 1 for r in scores)
 
 
 def test_daily_sentiment_independent_of_partitioning(spark, sf001):

@@ -3,7 +3,11 @@
 import json
 import os
 
-from tickerlake.operators.dictionary import TickerDictionary
+from pyspark.sql import functions as F
+
+from tickerlake.__main__ import jobs
+from tickerlake.functions.time import as_utc
+from tickerlake.operators.dictionary import TickerDictionary, company_name_lookup
 from tickerlake.operators.prices import order_quotes
 from tickerlake.operators.profile import table_preview, table_profile
 from tickerlake.session import object_store_conf
@@ -77,3 +81,25 @@ def test_landed_tables_in_other_formats_give_the_same_quotes(spark, sf001, scrat
          .save(path))
         again = read_landed(spark, path, schemas.PRICE_BARS, fmt)
         assert sorted(pops.daily_price_changes(again, d).collect()) == want
+
+
+def test_one_row_per_company_name_whatever_its_case(spark):
+    tickers = spark.createDataFrame([(0, "A", "ΟΔΟΣ"), (1, "B", "οδοσ"), (2, "C", "οδος")],
+                                    "ord int, ticker string, company string")
+    assert [tuple(row) for row in company_name_lookup(tickers).collect()] == [("οδοσ", "A", 0)]
+
+
+def test_times_without_a_zone_are_utc(spark):
+    frame = spark.sql("SELECT TIMESTAMP_NTZ'2024-07-01 12:00:00' AS t")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        row = frame.select(F.unix_timestamp(as_utc("t")).alias("s"), as_utc("t").alias("t"))
+        assert row.schema["t"].dataType.simpleString() == "timestamp"
+        assert row.first().s == 1719835200
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_command_line_knows_every_job():
+    assert {"mention_surges", "sentiment_backtest", "daily_closes", "quotes_to_lake"} <= set(jobs())

@@ -13,10 +13,10 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from tickerlake.plans import forum, messages, prices, streams
+from tickerlake.plans import forum, messages, opinions, prices, streams
 from tickerlake.session import build_session
 
-JOB_MODULES = (prices, forum, messages, streams)
+JOB_MODULES = (prices, forum, opinions, messages, streams)
 
 
 def jobs() -> dict:

@@ -20,6 +20,14 @@ def utc_date(epoch_seconds: Column | str) -> Column:
     return F.date_from_unix_date(days)
 
 
+def as_utc(time: Column | str) -> Column:
+    """The instant of a zoneless UTC time, whatever zone the session has."""
+    t = _c(time)
+    minutes = (F.unix_date(t.cast("date")).cast("long") * 24 + F.hour(t)) * 60 + F.minute(t)
+    micros = F.extract(F.lit("SECOND"), t) * 1_000_000
+    return F.timestamp_micros(minutes * 60_000_000 + micros.cast("long"))
+
+
 def month_start(date: Column | str) -> Column:
     return F.trunc(_c(date), "month")
 

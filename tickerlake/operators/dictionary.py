@@ -15,10 +15,10 @@ def company_name_lookup(tickers: DataFrame) -> DataFrame:
 
     ``company_key`` is the lower-cased name; the ticker and ord are those of
     the entry with the smallest ord, so a name shared by several tickers
-    resolves to the earliest one.
+    resolves to the earliest one.  A final sigma counts as any other sigma.
     """
     return (tickers
-            .groupBy(F.lower("company").alias("company_key"))
+            .groupBy(fold_case("company").alias("company_key"))
             .agg(F.min_by("ticker", "ord").alias("ticker"),
                  F.min("ord").alias("ord")))
 

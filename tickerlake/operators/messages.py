@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tickerlake import schemas
 from tickerlake.functions.json import is_json_object, iso_date, parse_payload, strict_fields
+from tickerlake.functions.time import as_utc
 
 QUOTE_MAX_TICKER_LENGTH = 10
 
@@ -192,8 +193,8 @@ def quote_replay_report(valid: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("messages"),
                  F.count_distinct("current_price", "change", "change_percent")
                  .alias("distinct_values"),
-                 F.min("timestamp").alias("first_seen"),
-                 F.max("timestamp").alias("last_seen")))
+                 as_utc(F.min("timestamp")).alias("first_seen"),
+                 as_utc(F.max("timestamp")).alias("last_seen")))
 
 
 def sentiment_revision_report(parsed: DataFrame) -> DataFrame:
