@@ -18,7 +18,8 @@ def model():
 
 # Made-up texts with every kind of white space, marks at word ends and odd letters.
 TEXTS = [None, "", " \t\n", "It's 12 o'clock,\x0bisn't it?\x0c  Yes!", "a b c\u0085d",
-         "x́ ́y İstanbul ΣΣ", "<|endoftext|>end <|startoftext|>", "\x1cq\x1fr",
+         "x́ ́y İstanbul ΣΣ", "<|endoftext|>end <|startoftext|>",
+         "WE'LL (see) #Über-ÇA! --a--b 3.5% *** ÿ×Ø= x\u00adº", "\x1cq\x1fr", "a\x01b \x01 c",
          "word " * 3000, "z" * 30_000, *("some words of text " * n for n in range(1, 60)),
          *["again and again"] * 50]
 

@@ -18,8 +18,10 @@ tokenised once and cross the network never.
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from bisect import bisect_right, insort
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +41,7 @@ STEP_TOKENS = 65_536
 #: Tokens packed at once by a task, beyond a single document.
 LOT_TOKENS = 1 << 22
 #: Pieces of text whose ids a task remembers.
-KNOWN_PIECES = 500_000
+KNOWN_PIECES = 1_000_000
 #: Sequence numbers of each task begin at a multiple of this.
 TASK_SPAN = 1 << 40
 
@@ -47,30 +49,64 @@ _PLACES = ("start long, length long, ids binary, doc_tokens long, sequence_id lo
            "offset long, window int, step long")
 
 
+def _packed(ids: list[int]) -> bytes:
+    return array("I", ids).tobytes()
+
+
+class _Memory(dict):
+    """Values of a function, computed once for each key."""
+
+    def __init__(self, function: Callable) -> None:
+        self.function = function
+
+    def __missing__(self, key):
+        value = self[key] = self.function(key)
+        return value
+
+
 class Encoder:
     """Ids of whole texts as little-endian 32-bit numbers.
 
-    The tokenizer must treat white space as a boundary that leaves no token.  Texts can
-    then be encoded between white space, and each distinct piece only once.
+    For tokenizers that drop white space and part letters from marks.  Texts can then be
+    encoded between white space, each distinct piece only once.  A piece of Latin letters
+    with marks around them goes straight to the vocabulary, part by part, spelt as the
+    tokenizer spells each of its characters.
     """
 
+    LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+    MARKS = "-.,;:!?\"()*$%&#=/+"
+    PLAIN = re.compile(f"([{MARKS}]*)([{LETTERS}]*)([{MARKS}]*)")
+
     def __init__(self, model: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
         from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_str(model)
-        self.known: dict[bytes, bytes] = {}
+        self.tokenizer = tokenizer = Tokenizer.from_str(model)
+        plain = [chr(code) for code in range(33, 256) if self.PLAIN.fullmatch(chr(code))]
+        self.spelt = str.maketrans({char: tokenizer.pre_tokenizer.pre_tokenize_str(
+            tokenizer.normalizer.normalize_str(char))[0][0] for char in plain})
+        self.parts, self.pieces = _Memory(self._part), _Memory(self._piece)
+        probe = "Plain WORDS,  (and)\nmarks...?! " + " ".join(plain)
+        if self([probe.encode()])[0] != self._whole(probe):
+            raise ValueError("the tokenizer does not part texts at white space and marks")
+
+    def _whole(self, text: str) -> bytes:
+        return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _part(self, part: str) -> bytes:
+        """Ids of a run of letters or of marks, which may be empty."""
+        return _packed([it.id for it in self.tokenizer.model.tokenize(part.translate(self.spelt))])
+
+    def _piece(self, piece: bytes) -> bytes:
+        """Ids of what stands between white space."""
+        text = piece.decode()
+        plain = self.PLAIN.fullmatch(text)
+        return b"".join(map(self.parts.__getitem__, plain.groups())) if plain else self._whole(text)
 
     def __call__(self, texts: list[bytes]) -> list[bytes]:
-        pieces = [text.split() for text in texts]
-        wanted = set().union(*pieces)
-        if len(self.known) > KNOWN_PIECES:
-            self.known.clear()
-        new = list(wanted - self.known.keys())
-        found = self.tokenizer.encode_batch([piece.decode() for piece in new],
-                                            add_special_tokens=False)
-        self.known.update((piece, np.array(it.ids, dtype="<u4").tobytes())
-                          for piece, it in zip(new, found))
-        return [b"".join(map(self.known.__getitem__, text)) for text in pieces]
+        if len(self.pieces) > KNOWN_PIECES:
+            self.parts.clear()
+            self.pieces.clear()
+        return [b"".join(map(self.pieces.__getitem__, text.split())) for text in texts]
 
 
 class _Rests:
