@@ -1,10 +1,10 @@
 """Forum jobs: mentions, sentiment and activity over landed posts and comments.
 
 Plan shape of the sentiment jobs: the post selection and comment filters
-reach the scans; mentions are extracted where the comments are read, and the
-tokens of mentioning comments are joined with the lexicon; only the small
-(comment, stock) rows are then de-duplicated (repeated deliveries), joined with
-the selected threads and aggregated, so no comment body crosses the network.
+reach the scans; the words of comments are joined with the ticker dictionary and
+with the lexicon where they are read; only the small (comment, stock) rows are
+then de-duplicated (repeated deliveries), joined with the selected threads and
+aggregated, so no comment body crosses the network.
 """
 
 from __future__ import annotations
@@ -47,18 +47,15 @@ def _as_of(posts: DataFrame, as_of: float | None) -> float:
     return float(as_of) if as_of is not None else fops.snapshot_as_of(posts)
 
 
-def scored_mentions(comments: DataFrame, dictionary: TickerDictionary,
+def scored_mentions(comments: DataFrame, tickers: DataFrame,
                     lexicon: DataFrame, keep: list[str]) -> DataFrame:
     """Distinct (comment, stock) rows with ``mentions`` and the comment's ``score``.
 
     ``comments`` must already be restricted to real comments with a body, and
-    ``keep`` must name ``comment_id``.  Only comments with a mention are scored,
-    once each.
+    ``keep`` must name ``comment_id``.
     """
-    matched = mops.with_mentions(comments, dictionary).where(F.size("_mentions") > 0)
-    rows = (mops.explode_mentions(matched, keep=keep)
-            .withColumn("mentions", F.col("mentions").cast("int")).distinct())
-    sums = lexicon_sums(matched, "comment_id", "body", lexicon)
+    rows = mops.mention_rows(comments, tickers, keep)
+    sums = lexicon_sums(comments, "comment_id", "body", lexicon)
     return (rows.join(sums, "comment_id", "left")
             .withColumn("score", normalize_score(F.coalesce("_s", F.lit(0.0)))).drop("_s"))
 
@@ -69,7 +66,7 @@ def _selected_mentions(spark: SparkSession, data_dir: str, forum: str, as_of: fl
     posts = read_forum_posts(spark, data_dir)
     selected = fops.recent_posts(posts, forum, _as_of(posts, as_of), days)
     comments = _real_comments(spark, data_dir).withColumns(keep)
-    rows = scored_mentions(comments, _dictionary(spark, data_dir), read_lexicon(spark, data_dir),
+    rows = scored_mentions(comments, read_tickers(spark, data_dir), read_lexicon(spark, data_dir),
                            keep=["comment_id", *({"post_id": None} | keep)])
     return fops.comments_of_posts(rows, selected)
 
@@ -305,8 +302,7 @@ FROM p WHERE y IS NOT NULL GROUP BY stock
 
 def comment_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which dictionary stocks each comment mentions, and how often."""
-    return mops.comment_mentions(_real_comments(spark, data_dir),
-                                 _dictionary(spark, data_dir))
+    return mops.comment_mentions(_real_comments(spark, data_dir), read_tickers(spark, data_dir))
 
 
 def comment_sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -350,7 +346,7 @@ def daily_stock_sentiment_by_forum(spark: SparkSession, data_dir: str,
     posts = read_forum_posts(spark, data_dir)
     selected = fops.post_forums(fops.recent_posts(posts, None, _as_of(posts, as_of), days))
     dated = _real_comments(spark, data_dir).withColumn("date", utc_date("created_utc"))
-    rows = scored_mentions(dated, _dictionary(spark, data_dir), read_lexicon(spark, data_dir),
+    rows = scored_mentions(dated, read_tickers(spark, data_dir), read_lexicon(spark, data_dir),
                            keep=["comment_id", "post_id", "date"])
     return weighted_sentiment(rows.join(selected, "post_id"),
                               ["forum", "date", "stock"]).drop("mentions")
@@ -378,9 +374,7 @@ def thread_stock_sentiment(spark: SparkSession, data_dir: str, forum: str = "sto
 
 def _all_mention_rows(spark: SparkSession, data_dir: str, keep: list[str]) -> DataFrame:
     dated = _real_comments(spark, data_dir).withColumn("date", utc_date("created_utc"))
-    rows = mops.explode_mentions(mops.with_mentions(dated, _dictionary(spark, data_dir)),
-                                 keep=keep)
-    return rows.withColumn("mentions", F.col("mentions").cast("int")).distinct()
+    return mops.mention_rows(dated, read_tickers(spark, data_dir), keep)
 
 
 def daily_mention_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -407,13 +401,8 @@ def distinct_commenters_per_stock_day(spark: SparkSession, data_dir: str,
 
 def mention_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Comments mentioning both of two stocks, per UTC day (lower ord first)."""
-    dictionary = _dictionary(spark, data_dir)
-    comments = _real_comments(spark, data_dir)
-    matched = mops.with_mentions(comments.withColumn("date", utc_date("created_utc")),
-                                 dictionary)
-    pairs = (matched.select("comment_id", "date",
-                            F.inline(mops.stock_pairs(F.col("_mentions"), dictionary)))
-             .distinct())
+    keys = ["comment_id", "date"]
+    pairs = mops.stock_pairs(_all_mention_rows(spark, data_dir, keys), read_tickers(spark, data_dir), keys)
     return pairs.groupBy("date", "stock_a", "stock_b").agg(F.count(F.lit(1)).alias("comments"))
 
 
@@ -441,7 +430,7 @@ def sentiment_score_quantiles(spark: SparkSession, data_dir: str,
     ``percentile_approx`` keeps a mergeable sketch per group, built map-side,
     so a dominant stock does not gather its scores in one task.
     """
-    rows = scored_mentions(_real_comments(spark, data_dir), _dictionary(spark, data_dir),
+    rows = scored_mentions(_real_comments(spark, data_dir), read_tickers(spark, data_dir),
                            read_lexicon(spark, data_dir), keep=["comment_id"])
     q = F.percentile_approx("score", [0.25, 0.5, 0.75], accuracy)
     out = rows.groupBy("stock").agg(F.count(F.lit(1)).alias("comments"), q.alias("_q"))
@@ -478,8 +467,7 @@ def lookback_excluded_mentions(spark: SparkSession, data_dir: str, forum: str =
                             & (fops.forum_key() == F.lit(ascii_lower_text(forum))))
     comments = _real_comments(spark, data_dir).where(F.col("created_utc") >= F.lit(start))
     dated = comments.withColumn("date", utc_date("created_utc"))
-    rows = mops.explode_mentions(mops.with_mentions(dated, _dictionary(spark, data_dir)),
-                                 keep=["comment_id", "post_id", "date"]).distinct()
+    rows = mops.mention_rows(dated, read_tickers(spark, data_dir), ["comment_id", "post_id", "date"])
     rows = fops.comments_of_posts(rows, old_posts)
     return (rows.groupBy("date", "stock")
             .agg(F.count(F.lit(1)).alias("comments"),
