@@ -157,6 +157,23 @@ def test_small_chances_reach_their_targets(spark):
         assert total == pytest.approx(goal, rel=0.01)
 
 
+def test_every_target_of_a_corpus_is_met(spark, sf001):
+    """Also those of values with too few tokens for their share, which others make up for."""
+    rows = mixing.corpus_mixture(spark, sf001).select(*mixing.DIMENSIONS, "tokens", "chance").collect()
+    total = sum(r.tokens for r in rows)
+    for name in mixing.DIMENSIONS:
+        there, got = Counter(), Counter()
+        for r in rows:
+            there[r[name]] += r.tokens
+            got[r[name]] += r.tokens * r.chance
+        low, high = 0.0, 1e9  # the common scale of the shares, found by halving
+        for _ in range(200):
+            scale = (low + high) / 2
+            goal = {v: min(n, scale * n ** mixing.TEMPER) for v, n in there.items()}
+            low, high = (scale, high) if sum(goal.values()) < total * mixing.KEEP_SHARE else (low, scale)
+        assert all(got[v] == pytest.approx(goal[v], rel=0.01) for v in goal), name
+
+
 def test_topics_in_any_case_and_spelling(spark):
     # Made-up notices and addresses.
     texts = {"legal": ["MIT LICENSE", "under licence from", "Licenced to you", "COPYRIGHT 2020 | a | b |",

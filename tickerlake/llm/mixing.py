@@ -62,32 +62,51 @@ def _chance(names: tuple[str, ...]) -> Column:
     return F.least(F.lit(1.0), reduce(lambda a, b: a * b, (F.col(f"{n}_factor") for n in names)))
 
 
+def reachable_goals(values: DataFrame, total: float) -> DataFrame:
+    """Goals that add up to ``total`` for values with a ``share`` and the tokens ``there``.
+
+    A value with too few tokens for its share gives all it has; what it lacks is spread
+    over the others by their shares.  Each turn finds further values that fall short.
+    """
+    scale = total
+    while True:
+        short = F.col("there") < F.col("share") * scale
+        sums = values.agg(F.sum(F.when(short, F.col("there"))).alias("there"),
+                          F.sum(F.when(~short, F.col("share"))).alias("share")).first()
+        next_scale = (total - (sums["there"] or 0.0)) / sums["share"] if sums["share"] else scale
+        if next_scale <= scale * (1 + 1e-9):
+            return values.withColumn("goal", F.least(F.col("share") * scale, "there"))
+        scale = next_scale
+
+
 def rake(cells: DataFrame, targets: dict[str, DataFrame], work: Workspace,
          keep_share: float = KEEP_SHARE) -> DataFrame:
     """Fit a sampling chance to each cell (the target names, ``tokens``).
 
     ``targets`` maps each name to its (value, share).  The sample is to hold
-    ``keep_share`` of all tokens, split by the shares; a value with fewer tokens than
-    its target is kept whole.  Ends when a round moves no chance by more than
-    ``TOLERANCE`` of itself, or after ``MAX_ROUNDS``.
+    ``keep_share`` of all tokens, split by the shares as far as there are tokens for
+    them.  Ends when a round moves no chance by more than ``TOLERANCE`` of itself.
+    Targets that contradict each other never settle; after ``MAX_ROUNDS`` the last chances
+    stand, which meet the last target best.
     """
     names = tuple(targets)
     total = cells.agg(F.coalesce(F.sum("tokens"), F.lit(0.0))).first()[0]
-    goals = {name: work.keep(
-        cells.groupBy(name).agg(F.sum("tokens").alias("there")).join(share, name)
-        .select(name, F.least(F.col("share") * total * keep_share, "there").alias("goal"),
-                "there"), f"goal-{name}") for name, share in targets.items()}
     fitted = cells.select(*names, "tokens", *(F.lit(1.0).alias(f"{n}_factor") for n in names))
+    for name, share in targets.items():
+        values = work.keep(cells.groupBy(name).agg(F.sum("tokens").alias("there")).join(share, name),
+                           f"values-{name}")
+        goals = reachable_goals(values, total * keep_share)
+        fitted = fitted.join(goals.select(name, F.col("goal").alias(f"{name}_goal")), name)
+    fitted = work.keep(fitted, "start")
     for step in range(MAX_ROUNDS):
         fitted = fitted.withColumn("before", _chance(names))
         for name in names:
-            now = (fitted.groupBy(name).agg(F.sum(F.col("tokens") * _chance(names)).alias("now"))
-                   .join(goals[name], name)
-                   .select(name, (F.col("goal") / F.col("now")).alias("ratio")))
-            fitted = (fitted.join(now, name)
-                      .withColumn(f"{name}_factor", F.col(f"{name}_factor") * F.col("ratio"))
-                      .drop("ratio"))
-        fitted = work.keep(fitted, f"round-{step}")
+            # Merged, as hundreds of small broadcasts would pile up on the driver.
+            ratio = fitted.groupBy(name).agg(
+                (F.max(f"{name}_goal") / F.sum(F.col("tokens") * _chance(names))).alias("ratio"))
+            fitted = work.keep(fitted.join(ratio.hint("merge"), name).withColumn(
+                f"{name}_factor", F.col(f"{name}_factor") * F.col("ratio")).drop("ratio"),
+                f"round-{step}-{name}")
         moved = fitted.agg(F.max(F.abs(_chance(names) / F.col("before") - 1))).first()[0]
         if moved is None or moved <= TOLERANCE:
             break
