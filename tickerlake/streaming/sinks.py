@@ -4,8 +4,8 @@
   created with column types and constraints when missing.  Streams write to
   it through Spark's file sink, whose commit log makes each micro-batch land
   exactly once.
-* ``JdbcTable`` -- a table in an external database, appended to from the
-  executors with JDBC batch inserts.
+* ``JdbcTable`` -- a table in an external database; executors write each batch to a
+  staging table, from which one transaction adds it.
 * ``UpsertTable`` -- a Parquet table of one current row per key, into which each
   micro-batch merges the rows it changed.
 """
@@ -44,33 +44,72 @@ class JdbcTable:
     create_statement: str | None = None
     batch_size: int = 10000
 
+    @property
+    def staging(self) -> str:
+        """Table that takes a batch before its rows are moved; one writer at a time uses it."""
+        return f"{self.table}_staging"
+
+    def connect(self, spark: SparkSession):
+        """A connection of the Spark driver's JVM to the database."""
+        jvm = spark._jvm
+        if "driver" in self.properties:
+            jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(
+                self.properties["driver"])
+        settings = jvm.java.util.Properties()
+        for key, value in self.properties.items():
+            settings.setProperty(key, value)
+        return jvm.java.sql.DriverManager.getConnection(self.url, settings)
+
+    def transact(self, spark: SparkSession, statements: list[str]) -> None:
+        """Run all statements in one transaction; if one fails, none has an effect."""
+        connection = self.connect(spark)
+        try:
+            connection.setAutoCommit(False)
+            for statement in statements:
+                connection.createStatement().execute(statement)
+            connection.commit()
+        except Exception:
+            connection.rollback()
+            raise
+        finally:
+            connection.close()
+
     def ensure(self, spark: SparkSession, create_statement: str) -> None:
         """Create the table by its own ``create_statement``, or else by the given one.
 
-        ``{table}`` in the statement stands for the table's name.  The JDBC source runs
-        it as its session init statement while it opens a one-row probe query.
+        ``{table}`` in the statement stands for the table's name.
         """
-        statement = (self.create_statement or create_statement).format(table=self.table)
-        (spark.read.format("jdbc").option("url", self.url)
-         .option("query", "SELECT 1 AS probe")
-         .option("sessionInitStatement", statement)
-         .options(**self.properties).load().collect())
+        self.transact(spark, [(self.create_statement or create_statement).format(table=self.table)])
 
-    def append(self, df: DataFrame) -> None:
-        writer = (df.write.format("jdbc").mode("append")
-                  .option("url", self.url).option("dbtable", self.table)
+    def fill_staging(self, df: DataFrame) -> None:
+        """Write the rows to the staging table in place of what it held."""
+        writer = (df.write.format("jdbc").mode("overwrite")
+                  .option("url", self.url).option("dbtable", self.staging)
                   .option("batchsize", str(self.batch_size))
                   .options(**self.properties))
         if self.create_column_types:
             writer = writer.option("createTableColumnTypes", self.create_column_types)
         writer.save()
 
+    def append(self, df: DataFrame) -> None:
+        """Add the rows at once: readers see all of them or none.
+
+        The executors' writes commit one by one, so they go to the staging table; a single
+        transaction moves the rows from there.  What a broken run leaves is replaced by
+        the next one.
+        """
+        self.fill_staging(df)
+        columns = ", ".join(df.columns)
+        self.transact(df.sparkSession, [
+            f"INSERT INTO {self.table} ({columns}) SELECT {columns} FROM {self.staging}",
+            f"DROP TABLE {self.staging}"])
+
     def append_missing(self, df: DataFrame) -> None:
         """Append the rows whose message (source partition and offset) is not stored yet.
 
-        The partitions of a write commit one by one, so a batch that failed half-way and
-        is tried again finds part of its rows in the table.  Only the stored places
-        within the batch's range of offsets are read.
+        A batch can be stored and yet be tried again, when the stream stops before it
+        notes the batch as done.  Only the stored places within the batch's range of
+        offsets are read.
         """
         first, last = df.agg(F.min("source_offset"), F.max("source_offset")).first()
         if first is None:
