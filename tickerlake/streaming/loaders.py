@@ -10,6 +10,8 @@ a bounded catch-up run); None keeps the default micro-batch trigger.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -113,9 +115,23 @@ def start_quotes_to_lake(messages: DataFrame, lake_path: str, checkpoint_dir: st
     return queries
 
 
-def read_lake(spark, lake_path: str) -> DataFrame:
-    """The quote lake read back whole with its fixed schema (partitions as text)."""
-    return spark.read.schema(schemas.QUOTE_LAKE).parquet(lake_path)
+def read_lake(spark, lake_path: str, first: dt.date | None = None,
+              last: dt.date | None = None) -> DataFrame:
+    """The quote lake with its fixed schema (partitions as text).
+
+    With ``first`` or ``last``, only quotes of the days from the one to the other, both
+    included; only the folders of their months are opened.  Quotes without a real date
+    are then left out.
+    """
+    lake = spark.read.schema(schemas.QUOTE_LAKE).parquet(lake_path)
+    month = F.concat_ws("-", "Year", "Month")
+    if first or last:
+        lake = lake.where(F.col("Year").isNotNull())
+    if first:
+        lake = lake.where((month >= first.isoformat()[:7]) & (F.col("Date") >= first.isoformat()))
+    if last:
+        lake = lake.where((month <= last.isoformat()[:7]) & (F.col("Date") <= last.isoformat()))
+    return lake
 
 
 def start_quotes_to_sql(messages: DataFrame, table: CatalogTable | JdbcTable,
