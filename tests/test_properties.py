@@ -6,7 +6,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from tickerlake.operators import messages as mops
-from tickerlake.operators.sentiment import Lexicon
+from tickerlake.operators.sentiment import lexicon_scores
 from tickerlake.operators.sentiment_rules import rule_scores
 from tickerlake.plans import forum
 
@@ -44,11 +44,11 @@ words = st.sampled_from(["good", "bad", "GOOD", "not", "very", "but", "never", "
 @SETTINGS
 @given(st.lists(st.lists(words, max_size=30).map(" ".join), min_size=1, max_size=30))
 def test_scores_are_bounded(spark, texts):
-    lexicon = Lexicon((("good", 1.9), ("bad", -2.5), ("hate", -3.4), ("love", 3.4)))
     df = spark.createDataFrame(list(enumerate(texts)), "id long, body string")
-    for r in lexicon.with_score(df, "body").collect():
-        assert -1 < r.score < 1
-    rated = spark.createDataFrame(lexicon.entries, "token string, valence double")
+    rated = spark.createDataFrame([("good", 1.9), ("bad", -2.5), ("hate", -3.4), ("love", 3.4)],
+                                  "token string, valence double")
+    plain = lexicon_scores(df, "id", "body", rated).collect()
+    assert len(plain) == len(texts) and all(-1 < r.score < 1 for r in plain)
     rules = spark.createDataFrame(
         [("very", "booster", 0.293), ("not", "negation", -0.74), ("kind of", "idiom", 0.5)],
         "term string, role string, value double")

@@ -9,12 +9,12 @@ import pytest
 from tests import brute_messages as bm
 from tickerlake import schemas
 from tickerlake.operators.dictionary import TickerDictionary
-from tickerlake.operators.sentiment import Lexicon
 from tickerlake.plans import forum, messages, prices, streams
 from tickerlake.sources import read_forum_posts, read_lexicon, read_tickers
 from tickerlake.streaming import stateful
 from tickerlake.streaming.sinks import JdbcTable, UpsertTable
 from tickerlake.streaming.sources import folder_stream
+from tickerlake.streaming.supervision import run_together
 
 
 def _eq(a, b):
@@ -93,6 +93,11 @@ def test_sentiment_replay_safe_load(spark, sf001, scratch_dir):
     assert rows.count() == len(distinct)
 
 
+def _disk_state(checkpoint: str) -> bool:
+    """Whether the checkpoint holds the changes of a RocksDB state store."""
+    return any(name.endswith(".changelog") for _, _, names in os.walk(checkpoint) for name in names)
+
+
 def _split_table(src: str, name: str, out_dir: str, parts: int, reverse: bool = False):
     table = pq.read_table(os.path.join(src, f"{name}.parquet"))
     n = table.num_rows
@@ -112,15 +117,21 @@ def test_stream_daily_sentiment_any_order_and_batches(spark, sf001, scratch_dir)
     shutil.copy(os.path.join(comments_dir, "part-000.parquet"),
                 os.path.join(comments_dir, "part-999.parquet"))
     stream = folder_stream(spark, comments_dir, schemas.FORUM_COMMENTS, max_files_per_trigger=1)
+    scored = os.path.join(scratch_dir, "scored")
+    # Made-up tokens lengthen the lexicon; they stand in no comment.
+    lexicon = read_lexicon(spark, sf001).select("token", "valence").unionByName(
+        spark.range(10_000).selectExpr("concat('zzq', id) token", "1D valence"))
+    run_together(spark, stateful.start_scored_mentions(
+        stream, read_forum_posts(spark, sf001), read_tickers(spark, sf001), lexicon, scored,
+        os.path.join(scratch_dir, "scoring"), trigger={"availableNow": True}))
     table = UpsertTable(
         os.path.join(scratch_dir, "table"), ["date", "stock"],
         "date date, stock string, average_sentiment double, comment_count int")
-    q = stateful.start_daily_sentiment_stream(
-        stream, read_forum_posts(spark, sf001),
-        TickerDictionary.load(read_tickers(spark, sf001)),
-        Lexicon.load(read_lexicon(spark, sf001)), table,
-        os.path.join(scratch_dir, "checkpoint"), trigger={"availableNow": True})
-    q.awaitTermination()
+    files = folder_stream(spark, scored, stateful.SCORED_MENTIONS, max_files_per_trigger=3)
+    checkpoint = os.path.join(scratch_dir, "checkpoint")
+    run_together(spark, stateful.start_daily_sentiment_stream(
+        files, table, checkpoint, trigger={"availableNow": True}))
+    assert _disk_state(checkpoint)
     cols = ["date", "stock", "average_sentiment", "comment_count"]
     got = _rows(table.read(spark), cols)
     batch = forum.daily_stock_sentiment(spark, sf001, as_of=4e9, days=1e6)
@@ -142,6 +153,7 @@ def _price_stream_result(spark, sf001, scratch_dir, parts):
                                            os.path.join(scratch_dir, "checkpoint"),
                                            trigger={"availableNow": True})
     q.awaitTermination()
+    assert _disk_state(os.path.join(scratch_dir, "checkpoint"))
     emitted = spark.read.schema(stateful.PRICE_CHANGE_SCHEMA).parquet(
         os.path.join(scratch_dir, "emitted"))
     return stateful.latest_price_changes(emitted)

@@ -7,13 +7,12 @@ to even.  Tokens are maximal runs of ASCII letters, lower-cased.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.functions.numeric import round_half_even
 from tickerlake.functions.text import lexicon_tokens
+from tickerlake.operators.mentions import mention_rows
 
 # Normalisation constant of the compound score: s / sqrt(s^2 + ALPHA).
 ALPHA = 15.0
@@ -23,57 +22,6 @@ def normalize_score(s: Column) -> Column:
     return round_half_even(s / F.sqrt(s * s + F.lit(ALPHA)), 4)
 
 
-@dataclass(frozen=True)
-class Lexicon:
-    """A lexicon as literals, for expressions that cannot join a table."""
-
-    entries: tuple[tuple[str, float], ...]
-
-    @classmethod
-    def load(cls, lexicon: DataFrame) -> "Lexicon":
-        rows = lexicon.select("token", "valence").collect()
-        return cls(tuple((r.token, float(r.valence)) for r in rows))
-
-    def valence_map(self) -> Column:
-        if not self.entries:
-            return F.create_map().cast("map<string,double>")
-        return F.map_from_arrays(F.array(*[F.lit(t) for t, _ in self.entries]),
-                                 F.array(*[F.lit(v) for _, v in self.entries]))
-
-    def lookup(self, token: Column) -> Column:
-        """Valence of ``token``, or null when it is not in the lexicon.
-
-        A hashed set test comes first, so most tokens (not in the lexicon)
-        never reach the map lookup.
-        """
-        if not self.entries:
-            return F.lit(None).cast("double")
-        return F.when(token.isin(*[t for t, _ in self.entries]),
-                      F.try_element_at(self.valence_map(), token))
-
-    def raw_sum(self, text: Column) -> Column:
-        """Sum of valences over the tokens of ``text``, left to right."""
-        return F.aggregate(
-            lexicon_tokens(text), F.lit(0.0),
-            lambda acc, tok: acc + F.coalesce(self.lookup(tok), F.lit(0.0)))
-
-    def with_score(self, df: DataFrame, text: str, when: Column | None = None,
-                   name: str = "score") -> DataFrame:
-        """Add the score of column ``text`` (only where ``when`` holds, else null).
-
-        The raw sum is projected first and normalised in a second projection:
-        the normalisation uses the sum three times, and Spark keeps an
-        expensive expression that is used more than once in its own
-        projection instead of inlining it, so each text is tokenised once.
-        """
-        raw = self.raw_sum(F.col(text))
-        if when is not None:
-            raw = F.when(when, raw)
-        return (df.withColumn("_raw_score", raw)
-                .withColumn(name, normalize_score(F.col("_raw_score")))
-                .drop("_raw_score"))
-
-
 def lexicon_sums(texts: DataFrame, key: str, text: str, lexicon: DataFrame) -> DataFrame:
     """Sum of valences ``_s`` per ``key``, for texts with a token of the lexicon.
 
@@ -94,6 +42,19 @@ def lexicon_scores(texts: DataFrame, key: str, text: str, lexicon: DataFrame) ->
             .select(key, normalize_score(F.coalesce("_s", F.lit(0.0))).alias("score")))
 
 
+def scored_mentions(comments: DataFrame, tickers: DataFrame,
+                    lexicon: DataFrame, keep: list[str]) -> DataFrame:
+    """Distinct (comment, stock) rows with ``mentions`` and the comment's ``score``.
+
+    ``comments`` must already be restricted to real comments with a body, and
+    ``keep`` must name ``comment_id``.
+    """
+    rows = mention_rows(comments, tickers, keep)
+    sums = lexicon_sums(comments, "comment_id", "body", lexicon)
+    return (rows.join(sums, "comment_id", "left")
+            .withColumn("score", normalize_score(F.coalesce("_s", F.lit(0.0)))).drop("_s"))
+
+
 def weighted_sentiment(rows: DataFrame, keys: list[str],
                        extra: list[Column] | None = None) -> DataFrame:
     """Mention-weighted average score and comment count per group.

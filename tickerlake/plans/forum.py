@@ -20,8 +20,7 @@ from tickerlake.operators.dictionary import TickerDictionary
 from tickerlake.operators.dictionary import company_name_lookup as _company_name_lookup
 from tickerlake.operators.sentiment import (
     lexicon_scores,
-    lexicon_sums,
-    normalize_score,
+    scored_mentions,
     weighted_sentiment,
 )
 from tickerlake.operators.sentiment_rules import rule_scores
@@ -47,19 +46,6 @@ def _as_of(posts: DataFrame, as_of: float | None) -> float:
     return float(as_of) if as_of is not None else fops.snapshot_as_of(posts)
 
 
-def scored_mentions(comments: DataFrame, tickers: DataFrame,
-                    lexicon: DataFrame, keep: list[str]) -> DataFrame:
-    """Distinct (comment, stock) rows with ``mentions`` and the comment's ``score``.
-
-    ``comments`` must already be restricted to real comments with a body, and
-    ``keep`` must name ``comment_id``.
-    """
-    rows = mops.mention_rows(comments, tickers, keep)
-    sums = lexicon_sums(comments, "comment_id", "body", lexicon)
-    return (rows.join(sums, "comment_id", "left")
-            .withColumn("score", normalize_score(F.coalesce("_s", F.lit(0.0)))).drop("_s"))
-
-
 def _selected_mentions(spark: SparkSession, data_dir: str, forum: str, as_of: float | None,
                        days: float, keep: dict[str, Column]) -> DataFrame:
     """``scored_mentions`` of the comments of recent posts, with the columns ``keep``."""

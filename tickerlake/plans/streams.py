@@ -19,24 +19,17 @@ from pyspark.sql import functions as F
 from tickerlake import schemas
 from tickerlake.operators.dictionary import TickerDictionary
 from tickerlake.operators.profile import table_profile
-from tickerlake.operators.sentiment import Lexicon
 from tickerlake.session import fresh_work_dir
 from tickerlake.sources import read_forum_posts, read_lexicon, read_tickers
 from tickerlake.streaming import loaders
 from tickerlake.streaming import stateful
 from tickerlake.streaming.sinks import CatalogTable, UpsertTable
-from tickerlake.streaming.sources import landed_topic_stream, table_stream
+from tickerlake.streaming.sources import folder_stream, landed_topic_stream, table_stream
+from tickerlake.streaming.supervision import run_together
 
 AVAILABLE_NOW = {"availableNow": True}
 
 
-def _run(queries) -> None:
-    for q in queries if isinstance(queries, list) else [queries]:
-        q.awaitTermination()
-        if q.exception() is not None:
-            raise q.exception()
-
-
 def _work(spark: SparkSession, label: str, work_dir: str | None) -> str:
     return work_dir.rstrip("/") if work_dir else fresh_work_dir(spark, label)
 
@@ -49,8 +42,9 @@ def quotes_to_lake(spark: SparkSession, data_dir: str, work_dir: str | None = No
     """Build the Parquet quote lake (by Year/Month) from the quote topic; read it back."""
     work = _work(spark, "quotes_to_lake", work_dir)
     stream = landed_topic_stream(spark, data_dir, "quote_messages")
-    _run(loaders.start_quotes_to_lake(stream, f"{work}/lake", f"{work}/checkpoints",
-                                      rejects_path=f"{work}/rejects", trigger=AVAILABLE_NOW))
+    run_together(spark, *loaders.start_quotes_to_lake(
+        stream, f"{work}/lake", f"{work}/checkpoints", rejects_path=f"{work}/rejects",
+        trigger=AVAILABLE_NOW))
     return loaders.read_lake(spark, f"{work}/lake")
 
 
@@ -65,8 +59,8 @@ def quotes_to_sql(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     work = _work(spark, "quotes_to_sql", work_dir)
     table = CatalogTable(_table_name("stock_quotes"), f"{work}/table", loaders.QUOTES_TABLE_DDL)
     stream = landed_topic_stream(spark, data_dir, "quote_messages")
-    _run(loaders.start_quotes_to_sql(stream, table, f"{work}/rejects", f"{work}/checkpoints",
-                                     trigger=AVAILABLE_NOW))
+    run_together(spark, *loaders.start_quotes_to_sql(
+        stream, table, f"{work}/rejects", f"{work}/checkpoints", trigger=AVAILABLE_NOW))
     return table.read(spark).select(
         F.col("ticker").cast("string").alias("ticker"), "current_price", "change",
         "change_percent", "date")
@@ -83,8 +77,9 @@ def sentiment_to_stores(spark: SparkSession, data_dir: str,
     table = CatalogTable(_table_name("stock_sentiment"), f"{work}/table",
                          loaders.SENTIMENT_TABLE_DDL)
     stream = landed_topic_stream(spark, data_dir, "sentiment_messages")
-    _run(loaders.start_sentiment_to_stores(stream, table, f"{work}/parquet", f"{work}/rejects",
-                                           f"{work}/checkpoints", trigger=AVAILABLE_NOW))
+    run_together(spark, *loaders.start_sentiment_to_stores(
+        stream, table, f"{work}/parquet", f"{work}/rejects", f"{work}/checkpoints",
+        trigger=AVAILABLE_NOW))
     return table.read(spark).select("date", "stock", "average_sentiment", "comment_count")
 
 
@@ -96,8 +91,8 @@ def quote_latest_upsert(spark: SparkSession, data_dir: str,
                         "ticker string, date date, current_price double, change double, "
                         "change_percent double, versions bigint")
     stream = landed_topic_stream(spark, data_dir, "quote_messages")
-    _run(loaders.start_quote_latest_upsert(stream, table, f"{work}/checkpoint",
-                                           trigger=AVAILABLE_NOW))
+    run_together(spark, loaders.start_quote_latest_upsert(
+        stream, table, f"{work}/checkpoint", trigger=AVAILABLE_NOW))
     return table.read(spark)
 
 
@@ -109,8 +104,8 @@ def sentiment_latest_upsert(spark: SparkSession, data_dir: str,
                         "date date, stock string, average_sentiment double, comment_count int, "
                         "versions bigint")
     stream = landed_topic_stream(spark, data_dir, "sentiment_messages")
-    _run(loaders.start_sentiment_latest_upsert(stream, table, f"{work}/checkpoint",
-                                               trigger=AVAILABLE_NOW))
+    run_together(spark, loaders.start_sentiment_latest_upsert(
+        stream, table, f"{work}/checkpoint", trigger=AVAILABLE_NOW))
     return table.read(spark)
 
 
@@ -121,7 +116,7 @@ def stock_day_board(spark: SparkSession, data_dir: str,
     table = UpsertTable(f"{work}/table", ["date", "stock"],
                         "date date, stock string, current_price double, change double, "
                         "change_percent double, average_sentiment double, comment_count int")
-    _run(loaders.start_stock_day_board(
+    run_together(spark, *loaders.start_stock_day_board(
         landed_topic_stream(spark, data_dir, "quote_messages"),
         landed_topic_stream(spark, data_dir, "sentiment_messages"),
         table, f"{work}/rejects", f"{work}/checkpoints", trigger=AVAILABLE_NOW))
@@ -133,8 +128,8 @@ def quotes_sql_replay_safe_load(spark: SparkSession, data_dir: str,
     """Append valid quotes so that replays add no duplicate rows; return the table."""
     work = _work(spark, "quotes_replay_safe", work_dir)
     stream = landed_topic_stream(spark, data_dir, "quote_messages")
-    _run(loaders.start_quotes_replay_safe_load(stream, f"{work}/table", f"{work}/rejects",
-                                               f"{work}/checkpoints", trigger=AVAILABLE_NOW))
+    run_together(spark, *loaders.start_quotes_replay_safe_load(
+        stream, f"{work}/table", f"{work}/rejects", f"{work}/checkpoints", trigger=AVAILABLE_NOW))
     return loaders.read_parquet_table(spark, f"{work}/table", schemas.QUOTE_ROW)
 
 
@@ -143,8 +138,8 @@ def sentiment_replay_safe_load(spark: SparkSession, data_dir: str,
     """Append sentiment rows so that replays add nothing; return the table."""
     work = _work(spark, "sentiment_replay_safe", work_dir)
     stream = landed_topic_stream(spark, data_dir, "sentiment_messages")
-    _run(loaders.start_sentiment_replay_safe_load(stream, f"{work}/table",
-                                                  f"{work}/checkpoints", trigger=AVAILABLE_NOW))
+    run_together(spark, loaders.start_sentiment_replay_safe_load(
+        stream, f"{work}/table", f"{work}/checkpoints", trigger=AVAILABLE_NOW))
     return loaders.read_parquet_table(spark, f"{work}/table", schemas.SENTIMENT_ROW)
 
 
@@ -160,22 +155,28 @@ def stream_price_change(spark: SparkSession, data_dir: str,
     work = _work(spark, "stream_price_change", work_dir)
     dictionary = TickerDictionary.load(read_tickers(spark, data_dir))
     bars = table_stream(spark, data_dir, "price_bars", schemas.PRICE_BARS)
-    _run(stateful.start_price_change_stream(bars, dictionary, f"{work}/emitted",
-                                            f"{work}/checkpoint", trigger=AVAILABLE_NOW))
+    run_together(spark, stateful.start_price_change_stream(
+        bars, dictionary, f"{work}/emitted", f"{work}/checkpoint", trigger=AVAILABLE_NOW))
     emitted = spark.read.schema(stateful.PRICE_CHANGE_SCHEMA).parquet(f"{work}/emitted")
     return stateful.latest_price_changes(emitted)
 
 
 def stream_daily_stock_sentiment(spark: SparkSession, data_dir: str, forum: str = "stocks",
                                  work_dir: str | None = None) -> DataFrame:
-    """Daily stock sentiment maintained as comments stream in (no look-back)."""
+    """Daily stock sentiment maintained as comments stream in (no look-back).
+
+    One stream scores the comments, a second one keeps the sums of what the first has
+    stored.  Here they run one after the other; left running, both run side by side.
+    """
     work = _work(spark, "stream_daily_sentiment", work_dir)
-    dictionary = TickerDictionary.load(read_tickers(spark, data_dir))
-    lexicon = Lexicon.load(read_lexicon(spark, data_dir))
     comments = table_stream(spark, data_dir, "forum_comments", schemas.FORUM_COMMENTS)
+    run_together(spark, stateful.start_scored_mentions(
+        comments, read_forum_posts(spark, data_dir), read_tickers(spark, data_dir),
+        read_lexicon(spark, data_dir), f"{work}/scored", f"{work}/checkpoints/scored",
+        forum=forum, trigger=AVAILABLE_NOW))
     table = UpsertTable(f"{work}/table", ["date", "stock"],
                         "date date, stock string, average_sentiment double, comment_count int")
-    _run(stateful.start_daily_sentiment_stream(comments, read_forum_posts(spark, data_dir),
-                                               dictionary, lexicon, table, f"{work}/checkpoint",
-                                               forum=forum, trigger=AVAILABLE_NOW))
+    scored = folder_stream(spark, f"{work}/scored", stateful.SCORED_MENTIONS)
+    run_together(spark, stateful.start_daily_sentiment_stream(
+        scored, table, f"{work}/checkpoints/table", trigger=AVAILABLE_NOW))
     return table.read(spark)

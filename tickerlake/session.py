@@ -58,6 +58,23 @@ def fresh_work_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def keep_stream_state_on_disk(spark: SparkSession) -> None:
+    """Let streaming queries started from now on keep their state in RocksDB.
+
+    Its files lie on the executors' disks, so state may outgrow their memory, and a
+    checkpoint stores only what a micro-batch changed.  Settings that the session already
+    has stay; a restarted query goes on with the store of its checkpoint.
+    """
+    store = "spark.sql.streaming.stateStore"
+    for key, value in {
+        f"{store}.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        f"{store}.rocksdb.changelogCheckpointing.enabled": "true",
+    }.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 def object_store_conf(endpoint: str, access_key: str, secret_key: str,
                       path_style: bool = True) -> dict[str, str]:
     """Session settings for an S3-compatible store (``s3a://`` paths).

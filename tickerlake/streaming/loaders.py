@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickerlake import schemas
 from tickerlake.functions.json import iso_date
 from tickerlake.operators import messages as mops
+from tickerlake.session import keep_stream_state_on_disk
 from tickerlake.streaming.sinks import CatalogTable, JdbcTable, UpsertTable
 
 # Column definitions of the quote serving table: the ticker may be missing
@@ -71,6 +72,7 @@ def start_upsert(rows: DataFrame, table: UpsertTable, checkpoint: str,
                   trigger: dict | None) -> StreamingQuery:
     """Merge the changed rows of a streaming aggregation into ``table``."""
     table.ensure(rows.sparkSession)
+    keep_stream_state_on_disk(rows.sparkSession)
     return (_writer(rows, checkpoint, trigger, mode="update").foreachBatch(
         lambda df, batch_id: table.merge(df, batch_id, f"{checkpoint}-merges")).start())
 

@@ -43,7 +43,7 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, schema: StructTy
     return reader.parquet(f"{base}/[{name[0]}]{name[1:]}.parquet")
 
 
-def folder_stream(spark: SparkSession, path: str, schema: StructType,
+def folder_stream(spark: SparkSession, path: str, schema: StructType | str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """A folder of Parquet files as a stream; new files are new input."""
     reader = spark.readStream.schema(schema)

@@ -16,10 +16,11 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from tickerlake.functions.numeric import is_usable_double, round_half_even
 from tickerlake.functions.text import ascii_lower_text
 from tickerlake.functions.time import utc_date
-from tickerlake.operators import mentions as mops
 from tickerlake.operators.dictionary import TickerDictionary
 from tickerlake.operators.forum import forum_key
-from tickerlake.operators.sentiment import Lexicon
+from tickerlake.operators.mentions import real_comments
+from tickerlake.operators.sentiment import scored_mentions, weighted_sentiment
+from tickerlake.session import keep_stream_state_on_disk
 from tickerlake.streaming.loaders import start_upsert
 from tickerlake.streaming.sinks import UpsertTable
 
@@ -120,6 +121,7 @@ def price_change_stream(bars: DataFrame, dictionary: TickerDictionary) -> DataFr
 def start_price_change_stream(bars: DataFrame, dictionary: TickerDictionary,
                               output_path: str, checkpoint: str,
                               trigger: dict | None = None) -> StreamingQuery:
+    keep_stream_state_on_disk(bars.sparkSession)
     w = (price_change_stream(bars, dictionary).writeStream.outputMode("append")
          .format("parquet").option("path", output_path)
          .option("checkpointLocation", checkpoint))
@@ -140,38 +142,46 @@ def latest_price_changes(emitted: DataFrame) -> DataFrame:
                          F.col("q.last_seq").alias("last_seq"))
 
 
-def daily_sentiment_stream(comments: DataFrame, posts: DataFrame,
-                           dictionary: TickerDictionary, lexicon: Lexicon,
-                           forum: str = "stocks") -> DataFrame:
-    """Running mention-weighted sentiment per (date, stock) over a comment stream.
+SCORED_MENTIONS = "comment_id long, date date, stock string, mentions int, score double"
 
-    Comments are scored and exploded per mentioned stock where they are read; only
-    these small rows are matched with the (static) posts of ``forum``.  Repeated
-    deliveries are dropped with streaming de-duplication on (comment_id, stock), then a
-    streaming aggregation keeps exact integer sums per (date, stock).
+
+def start_scored_mentions(comments: DataFrame, posts: DataFrame, tickers: DataFrame,
+                          lexicon: DataFrame, path: str, checkpoint: str,
+                          forum: str = "stocks", trigger: dict | None = None) -> StreamingQuery:
+    """Append the scored mentions of arriving comments in threads of ``forum`` to ``path``.
+
+    Within a micro-batch the comments are an ordinary table, so their words are joined
+    with the lexicon and the ticker dictionary, of any length.  Comments delivered again,
+    and batches tried again, repeat their rows.
     """
+    columns = [name.split()[0] for name in SCORED_MENTIONS.split(", ")]
     threads = (posts.where(forum_key() == F.lit(ascii_lower_text(forum)))
                .select("post_id").distinct())
-    dated = mops.real_comments(comments).withColumn("date", utc_date("created_utc"))
-    matched = mops.with_mentions(dated, dictionary)
-    scored = lexicon.with_score(matched, "body", when=F.size("_mentions") > 0)
-    rows = (mops.explode_mentions(scored, keep=["comment_id", "post_id", "date", "score"])
-            .join(threads, "post_id", "left_semi")
-            .dropDuplicates(["comment_id", "stock"]))
-    units = F.rint(F.col("score") * F.lit(10000.0)).cast("long")
-    agg = rows.groupBy("date", "stock").agg(
-        F.sum(units * F.col("mentions")).alias("_units"),
-        F.sum("mentions").alias("_mentions"),
-        F.count(F.lit(1)).alias("_comments"))
-    avg = F.col("_units").cast("double") / (F.col("_mentions").cast("double") * F.lit(10000.0))
-    return agg.select("date", "stock", avg.alias("average_sentiment"),
-                      F.col("_comments").cast("int").alias("comment_count"))
-
-
-def start_daily_sentiment_stream(comments: DataFrame, posts: DataFrame,
-                                 dictionary: TickerDictionary, lexicon: Lexicon,
-                                 table: UpsertTable, checkpoint: str,
-                                 forum: str = "stocks",
+
+    def append_scored(batch: DataFrame, _id: int) -> None:
+        dated = real_comments(batch).withColumn("date", utc_date("created_utc"))
+        rows = scored_mentions(dated, tickers, lexicon, ["comment_id", "post_id", "date"])
+        (rows.join(threads, "post_id", "left_semi").select(*columns)
+         .write.mode("append").parquet(path))
+
+    comments.sparkSession.createDataFrame([], SCORED_MENTIONS).write.mode("append").parquet(path)
+    w = comments.writeStream.option("checkpointLocation", checkpoint).foreachBatch(append_scored)
+    if trigger:
+        w = w.trigger(**trigger)
+    return w.start()
+
+
+def daily_sentiment_stream(scored: DataFrame) -> DataFrame:
+    """Running mention-weighted sentiment per (date, stock) over a stream of scored mentions.
+
+    Repeated rows are dropped with streaming de-duplication on (comment_id, stock), then
+    a streaming aggregation keeps exact integer sums per (date, stock).
+    """
+    rows = scored.dropDuplicates(["comment_id", "stock"])
+    return weighted_sentiment(rows, ["date", "stock"]).drop("mentions")
+
+
+def start_daily_sentiment_stream(scored: DataFrame, table: UpsertTable, checkpoint: str,
                                  trigger: dict | None = None) -> StreamingQuery:
-    live = daily_sentiment_stream(comments, posts, dictionary, lexicon, forum)
-    return start_upsert(live, table, checkpoint, trigger)
+    """Keep ``table`` at the daily sentiment of what ``start_scored_mentions`` has stored."""
+    return start_upsert(daily_sentiment_stream(scored), table, checkpoint, trigger)
