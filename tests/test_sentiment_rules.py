@@ -3,8 +3,9 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
-from tickerlake.operators.sentiment_rules import rule_scores
+from tickerlake.operators.sentiment_rules import _bare_words, _words, rule_scores
 from tickerlake.plans import forum
 
 RATED = [("good", 1.9), ("great", 3.1), ("bad", -2.5), ("love", 3.2), ("no", -1.2), ("fire", -1.4),
@@ -75,3 +76,13 @@ def test_every_landed_comment_has_one_score(spark, sf001):
     rows = scores.collect()
     assert len(rows) == len({r.comment_id for r in rows}) == plain.count()
     assert all(-1 <= r.score <= 1 for r in rows) and any(r.score for r in rows)
+
+
+def test_words_keep_their_end_punctuation_when_little_else_is_left(spark):
+    # Made-up texts with odd ends of words, and what is left of each word.
+    texts = {'  (great!) ...ok... :) d\'oh! --a-b--\u00a0"end" ':
+             ["great", "...ok...", ":)", "d'oh", "a-b", "end"],
+             "x" * 50_000 + "!": ["x" * 50_000], "!" * 50_000: ["!" * 50_000]}
+    df = spark.createDataFrame([(text,) for text in texts], "body string")
+    for row in df.select("body", _words(_bare_words(F.col("body"))).alias("words")).collect():
+        assert row.words == texts[row.body]

@@ -5,8 +5,8 @@ Text" (ICWSM 2014) adjusts the valences of rated words by what stands around the
 degree modifiers ("very", "barely"), capitals, negation in the three preceding words,
 idioms, the contrastive "but", and exclamation and question marks.
 
-Words are joined with the table of rated words, whatever its size, and only the hits
-travel on, each with its few neighbours.  The rules then run over the hits of a text.
+Words are joined with the table of rated words, whatever its size.  The places of the hits
+then meet their text again, where the rules read the few words around each.
 """
 
 from __future__ import annotations
@@ -26,17 +26,15 @@ N_SCALAR = -0.74
 _PUNCT = r"""[!"#$%&'()*+,\-./:;<=>?@\[\\\]^_`{|}~]"""
 
 
-def _words(text: Column) -> Column:
-    """Whitespace-separated words, end punctuation stripped unless that leaves
-    two characters or fewer."""
-    raw = F.filter(F.split(text, r"(?U)\s+"), lambda w: w != F.lit(""))
+def _bare_words(text: Column) -> Column:
+    """The text with end punctuation taken off each word that keeps three characters or more."""
+    word = rf"(?U)(?<!\S){_PUNCT}*+((?!{_PUNCT})\S\S\S+(?<!{_PUNCT})){_PUNCT}*+(?!\S)"
+    return F.regexp_replace(text, word, "$1")
 
-    def keep_or_strip(w: Column) -> Column:
-        stripped = F.regexp_replace(w, f"^{_PUNCT}+|{_PUNCT}+$", "")
-        return F.aggregate(F.array(stripped), w,
-                           lambda word, s: F.when(F.length(s) <= 2, word).otherwise(s))
 
-    return F.transform(raw, keep_or_strip)
+def _words(text: Column) -> Column:
+    """Whitespace-separated words."""
+    return F.split(F.regexp_replace(text, r"(?U)^\s+|\s+$", ""), r"(?U)\s+")
 
 
 def _let(value: Column, body) -> Column:
@@ -57,30 +55,32 @@ def rated_words(texts: DataFrame, key: str, text: str, rated: DataFrame) -> Data
     after (``near``, lower case), and whether the first four are in capitals (``caps``).
     ``capitals`` says whether some but not all words of the text are, ``but_at`` where its
     first "but" stands.  Texts without a rated word are left out; identical repeats of a
-    row count once.
+    row give identical rows.
     """
-    upper = F.transform("words", lambda w: (w == F.upper(w)) & (F.upper(w) != F.lower(w)))
-    in_capitals = F.size(F.filter("upper", lambda up: up))
+    bare = texts.select(key, text, _bare_words(F.col(text)).alias("bare"))
+    lower = _words(F.lower("bare"))
+    spoken = bare.select(key, F.posexplode(lower).alias("at", "word"))
+    places = (spoken.join(rated.select("token", "valence"), F.col("word") == F.col("token"))
+              .groupBy(key).agg(F.sort_array(F.collect_set(F.struct("at", "valence"))).alias("places")))
+    # Only now, for the hits alone, are neighbours read.
     bangs = F.least(F.regexp_count(F.col(text), F.lit("!")), F.lit(4))
     asks = F.regexp_count(F.col(text), F.lit(r"\?"))
     emphasis = (bangs * F.lit(0.292)
                 + F.when(asks > 3, 0.96).when(asks > 1, asks * F.lit(0.18)).otherwise(0.0))
-    split = (texts.select(key, text, _words(F.col(text)).alias("words"))
-             .withColumns({"upper": upper, "lower": F.transform("words", F.lower)})
-             .select(key, "upper", "lower", emphasis.alias("emphasis"),
-                     in_capitals.between(1, F.size("words") - 1).alias("capitals"),
-                     F.nullif(F.array_position("lower", F.lit("but")), F.lit(0)).alias("but_at")))
-    spoken = split.select(
-        key, "emphasis", "capitals", (F.col("but_at") - 1).alias("but_at"),
-        F.explode(F.transform("lower", lambda word, at: F.struct(
-            word.alias("word"), at.alias("at"),
-            F.array(*(F.get("lower", at + step) for step in range(-3, 3))).alias("near"),
-            F.array(*(F.get("upper", at + step) for step in range(-3, 1))).alias("caps"))))
-        .alias("it"))
-    hits = spoken.join(rated.select(F.col("token"), "valence"), F.col("it.word") == F.col("token"))
-    return hits.groupBy(key).agg(
-        F.sort_array(F.collect_set(F.struct("it.at", "valence", "it.near", "it.caps"))).alias("hits"),
-        *(F.first(name).alias(name) for name in ("capitals", "but_at", "emphasis")))
+    split = (bare.join(places, key)
+             .select(key, "places", emphasis.alias("emphasis"), _words(F.col("bare")).alias("words"),
+                     lower.alias("lower"), _words(F.upper("bare")).alias("raised"))
+             .withColumn("upper", F.transform("words", lambda word, at: (
+                 word == F.get("raised", at)) & (word != F.get("lower", at)))))
+    in_capitals = F.size(F.filter("upper", lambda up: up))
+    hits = F.transform("places", lambda hit: F.struct(
+        hit["at"].alias("at"), hit["valence"].alias("valence"),
+        F.array(*(F.get("lower", hit["at"] + step) for step in range(-3, 3))).alias("near"),
+        F.array(*(F.get("upper", hit["at"] + step) for step in range(-3, 1))).alias("caps")))
+    return split.select(
+        key, hits.alias("hits"), "emphasis",
+        in_capitals.between(1, F.size("words") - 1).alias("capitals"),
+        (F.nullif(F.array_position("lower", F.lit("but")), F.lit(0)) - 1).alias("but_at"))
 
 
 class Rules:
@@ -198,6 +198,7 @@ def rule_scores(texts: DataFrame, key: str, text: str, rated: DataFrame,
     total = F.aggregate(contrasted(F.col("values"), F.col("hits.at"), F.col("but_at")),
                         F.lit(0.0), lambda a, b: a + b)
     sums = (valued.select(key, "emphasis", total.alias("total"))
-            .select(key, (F.col("total") + F.signum("total") * F.col("emphasis")).alias("total")))
+            .select(key, (F.col("total") + F.signum("total") * F.col("emphasis")).alias("total"))
+            .distinct())
     return (texts.select(key).distinct().join(sums, key, "left")
             .select(key, normalize_score(F.coalesce("total", F.lit(0.0))).alias("score")))
