@@ -4,9 +4,10 @@ import datetime as dt
 import json
 import os
 
+import pyarrow as pa
 import pytest
 
-from tickerlake.operators.comment_trees import comments_of, deep_json, flatten_comment_trees
+from tickerlake.operators.comment_trees import _walk, comments_of, deep_json, flatten_comment_trees
 from tickerlake.sources.bar_files import bar_rejects, load_bar_files, load_report, loaded_bars
 
 GOOD = ['{"ticker": "QRVX ", "date": "2024-01-02", "seq": 1, "open": 1, "close": 2.5, "volume": 7}',
@@ -70,6 +71,15 @@ def test_threads_of_any_depth(spark):
     assert rows[9 + levels].depth == levels
 
 
+def test_short_threads_leave_together():
+    documents = [json.dumps(_comment(i, None, [_comment(-i, i, [])])) for i in range(1, 1201)]
+    batches = [pa.RecordBatch.from_pydict({"value": documents[at:at + 400]}) for at in (0, 400, 800)]
+    found = list(_walk(iter(batches)))
+    assert len(found) <= 3
+    assert sorted(i for batch in found for i in batch["comment_id"].to_pylist()) == [
+        i for i in range(-1200, 1201) if i]
+
+
 @pytest.mark.parametrize("text", ['{"a": 1', '{"a" 1}', "[1,]", "[1 2]", '{"a": 1}}', "", "{,}", "[nul]"])
 def test_broken_documents_are_refused(text):
     for read in (deep_json, comments_of):

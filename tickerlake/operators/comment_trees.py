@@ -25,6 +25,7 @@ COMMENT_ROW = ("comment_id long, post_id long, parent_id long, depth int, create
 _FIELDS = {"comment_id": pa.int64(), "post_id": pa.int64(), "parent_id": pa.int64(),
            "depth": pa.int32(), "created_utc": pa.float64(), "author": pa.string(),
            "body": pa.string()}
+_BATCH_ROWS = 1000
 _TOKEN = re.compile(r'[ \t\r\n]*([][{},:]|"(?:[^"\\]|\\.)*"|[^][{},:"\s]+)[ \t\r\n]*', re.DOTALL)
 
 
@@ -79,11 +80,16 @@ def comments_of(document: str) -> list[dict]:
 
 def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema(list(_FIELDS.items()))
+    found = []                   # of several documents, as most hold few comments
     for batch in batches:
         for document in batch.column(0):
             if document.is_valid:
-                yield pa.RecordBatch.from_pylist(
-                    [c for c in comments_of(document.as_py()) if c.get("kind") == "comment"], schema)
+                found += [c for c in comments_of(document.as_py()) if c.get("kind") == "comment"]
+            if len(found) >= _BATCH_ROWS:
+                yield pa.RecordBatch.from_pylist(found, schema)
+                found = []
+    if found:
+        yield pa.RecordBatch.from_pylist(found, schema)
 
 
 def flatten_comment_trees(documents: DataFrame, column: str = "value") -> DataFrame:
