@@ -1,11 +1,12 @@
 """Rule-based compound score against sums of valences worked out by hand."""
 
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from tickerlake.operators.sentiment_rules import _bare_words, _words, rule_scores
+from tickerlake.operators.sentiment_rules import _bare_words, _words, contrasted, rule_scores
 from tickerlake.plans import forum
 
 RATED = [("good", 1.9), ("great", 3.1), ("bad", -2.5), ("love", 3.2), ("no", -1.2), ("fire", -1.4),
@@ -70,6 +71,26 @@ def test_each_rule_by_hand(spark, tables):
     assert {t: (got[t], w) for t, w in want.items() if abs(got[t] - w) > 1e-9} == {}
 
 
+def test_each_value_around_but_changes_the_first_equal_one():
+    draw = random.Random(5)
+    values = [draw.choice([1.9, 0.95, 0.475, 1.425, -2.5, 0.0]) for _ in range(1000)]
+    places = list(range(0, 2000, 2))
+    for but_at in (0, 700, 701, 1999):
+        want = list(values)
+        for index in range(len(want)):
+            first = want.index(want[index])
+            if places[first] != but_at:
+                want[first] *= 0.5 if places[first] < but_at else 1.5
+        assert contrasted(values, places, but_at) == want
+
+
+def test_long_text_with_but_takes_time_by_its_length(spark, tables):
+    # Made up: thousands of rated words on both sides of a "but".
+    text = "good half " * 3000 + "but " + "great good " * 3000
+    texts = spark.createDataFrame([(1, text)], "id long, body string")
+    assert [tuple(row) for row in rule_scores(texts, "id", "body", *tables).collect()] == [(1, 1.0)]
+
+
 def test_every_landed_comment_has_one_score(spark, sf001):
     scores = forum.comment_sentiment_full_rules(spark, sf001)
     plain = forum.comment_sentiment_scores(spark, sf001)

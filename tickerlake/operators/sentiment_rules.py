@@ -11,8 +11,12 @@ then meet their text again, where the rules read the few words around each.
 
 from __future__ import annotations
 
+import sys
+from collections import defaultdict
 from functools import reduce
+from heapq import heappop, heappush
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -166,21 +170,22 @@ class Rules:
             value * F.when(least, N_SCALAR).otherwise(1.0))
 
 
-def contrasted(values: Column, places: Column, but_at: Column) -> Column:
+def contrasted(values, places, but_at):
     """Valences halved before the first "but" and raised by half after it.
 
     As in the published scorer, each value in turn changes the first entry equal to it,
     which need not be its own.
     """
-    def change(now: Column, index: Column) -> Column:
-        value = F.get(now, index)
-        return _let(F.array_position(now, value) - 1, lambda first: F.transform(
-            now, lambda old, at: F.when(at != first, old)
-            .when(F.get(places, at) < but_at, old * 0.5)
-            .when(F.get(places, at) > but_at, old * 1.5).otherwise(old)))
-
-    return F.when(but_at.isNull(), values).otherwise(
-        F.aggregate(F.sequence(F.lit(0), F.size(values) - 1), values, change))
+    if values is None:
+        return None
+    out, where = list(values), defaultdict(list)     # the entries so far that have a value
+    for index, value in enumerate(values):
+        heappush(where[value], index)
+        first = heappop(where[value])
+        if places[first] != but_at:
+            out[first] = value * (0.5 if places[first] < but_at else 1.5)
+        heappush(where[out[first]], first)
+    return out
 
 
 def rule_scores(texts: DataFrame, key: str, text: str, rated: DataFrame,
@@ -195,8 +200,10 @@ def rule_scores(texts: DataFrame, key: str, text: str, rated: DataFrame,
     hits = rated_words(named, key, text, rated)
     valued = hits.withColumn("values", F.transform(
         "hits", lambda hit, index: rules.valence(F.col("hits"), hit, index, F.col("capitals"))))
-    total = F.aggregate(contrasted(F.col("values"), F.col("hits.at"), F.col("but_at")),
-                        F.lit(0.0), lambda a, b: a + b)
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])  # workers need not have it
+    around_but = F.udf(contrasted, "array<double>")(*(
+        F.when(F.col("but_at").isNotNull(), F.col(c)) for c in ("values", "hits.at", "but_at")))
+    total = F.aggregate(F.coalesce(around_but, "values"), F.lit(0.0), lambda a, b: a + b)
     sums = (valued.select(key, "emphasis", total.alias("total"))
             .select(key, (F.col("total") + F.signum("total") * F.col("emphasis")).alias("total"))
             .distinct())
